@@ -38,6 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .prefix import prior_max
 from ..schema import (
     EXPIRED,
     INVALID_MATURITY_DATE,
@@ -165,41 +166,16 @@ def decide(
     """
     d = date_column(process_date)
     if chunk is None:
-        chunk = [F.floor(F.unix_seconds(F.col("updated_at")) / F.lit(DEFAULT_CHUNK_SECONDS))]
-    chunk_names = [f"_chunk{i}" for i in range(len(chunk))]
-    base = tagged.select(
-        "*",
-        F.when(_eligible(d), F.col("version")).alias("_ev"),
-        *[F.when(F.col("src") == 1, c).alias(n) for c, n in zip(chunk, chunk_names)],
-    )
-    chunk_key = ["src"] + chunk_names
-
-    per_chunk = base.groupBy(*keys, *chunk_key).agg(
-        F.max("_ev").alias("_cmax"), F.sum("src").cast("long").alias("_cn")
-    )
-    before = Window.partitionBy(*keys).orderBy(*chunk_key).rowsBetween(Window.unboundedPreceding, -1)
-    # The window sees the stored chunk (src = 0) first, so its version is part
-    # of every carried maximum; only event chunks are kept afterwards.
-    carry = (
-        per_chunk.select(
-            *keys,
-            "src",
-            *chunk_names,
-            F.max("_cmax").over(before).alias("_carry_max"),
-            F.coalesce(F.sum("_cn").over(before), F.lit(0)).cast("long").alias("_carry_n"),
-        )
-        .where(F.col("src") == 1)
-        .drop("src")
-    )
-    events = base.where(F.col("src") == 1).join(carry, on=[*keys, *chunk_names], how="inner")
-
-    inside = Window.partitionBy(*keys, *chunk_names).orderBy(*[F.col(c) for c in order])
-    prior_inside = F.max("_ev").over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    prior = F.greatest(F.col("_carry_max"), prior_inside)
-    labelled = events.select(
-        "*",
-        prior.alias("prior_version"),
-        (F.col("_carry_n") + F.row_number().over(inside)).alias("seq_in_key"),
+        chunk = [minute_bucket("updated_at")]
+    labelled = prior_max(
+        tagged,
+        keys=keys,
+        chunk=chunk,
+        order=[F.col(c) for c in order],
+        value=F.when(_eligible(d), F.col("version")),
+        emit=F.col("src") == 1,
+        out_max="prior_version",
+        out_pos="seq_in_key",
     )
     decision = (
         F.when(F.col("maturity_date") < d, F.lit(INVALID_MATURITY_DATE))
@@ -208,10 +184,30 @@ def decide(
         .when(F.col("version") == F.col("prior_version"), F.lit(REPLACE))
         .otherwise(F.lit(UPGRADE))
     )
-    internal = {"_ev", "_carry_max", "_carry_n", *chunk_names}
-    return labelled.select(
-        *[c for c in labelled.columns if c not in internal], decision.alias("decision")
-    )
+    return labelled.withColumn("decision", decision)
+
+
+def minute_bucket(ts: str, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
+    """Fixed-width time bucket of a timestamp column, the default chunk."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(seconds))
+
+
+def positions(
+    events: DataFrame,
+    keys: Sequence[str] = ("trade_id",),
+    order: Sequence[str] = DEFAULT_ORDER,
+    chunk: Sequence[Column] | None = None,
+) -> DataFrame:
+    """1-based processing position (``seq_in_key``) of every event within its key."""
+    return prior_max(
+        events,
+        keys=keys,
+        chunk=chunk if chunk is not None else [minute_bucket("updated_at")],
+        order=[F.col(c) for c in order],
+        value=F.lit(None).cast("long"),
+        out_max="_unused",
+        out_pos="seq_in_key",
+    ).drop("_unused")
 
 
 def rejected(decisions: DataFrame) -> DataFrame:

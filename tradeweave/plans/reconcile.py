@@ -120,8 +120,7 @@ def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     task.
     """
     events = rc.tag_events(tables.trade_events(spark, tables_dir), "ingest_seq")
-    dec = rc.decide(events, process_date="9999-12-31")
-    return dec.select(
+    return rc.positions(events).select(
         F.col("seq").alias("ingest_seq"), "trade_id", "updated_at", "version",
         F.col("seq_in_key").alias("seq_in_trade"),
     )
