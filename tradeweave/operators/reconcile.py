@@ -85,19 +85,29 @@ def latest_stored(snapshot: DataFrame, seq: str = "snap_seq") -> DataFrame:
     )
 
 
-def tag_events(events: DataFrame, seq: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Events as tagged rows (``src`` = 1)."""
+def _seq(seq) -> Column:
+    if isinstance(seq, Column):
+        return seq
+    return F.col(seq).cast("long")
+
+
+def tag_events(events: DataFrame, seq, extra: Sequence[str] = ()) -> DataFrame:
+    """Events as tagged rows (``src`` = 1).
+
+    ``seq`` is the arrival order: a column name (cast to bigint) or any
+    orderable column expression, such as a (file, line) struct.
+    """
     return events.select(
         *[F.col(c) for c in extra],
         F.lit(1).alias("src"),
-        F.col(seq).cast("long").alias("seq"),
+        _seq(seq).alias("seq"),
         *[F.col(c) for c in TRADE_COLUMNS],
     )
 
 
-def tag_stored(stored: DataFrame, seq: str | None, extra: Sequence[str] = ()) -> DataFrame:
-    """Stored rows as tagged rows (``src`` = 0)."""
-    seq_col = F.col(seq).cast("long") if seq else F.lit(None).cast("long")
+def tag_stored(stored: DataFrame, seq, extra: Sequence[str] = (), seq_type: str = "long") -> DataFrame:
+    """Stored rows as tagged rows (``src`` = 0); ``seq`` may be None."""
+    seq_col = _seq(seq) if seq is not None else F.lit(None).cast(seq_type)
     return stored.select(
         *[F.col(c) for c in extra],
         F.lit(0).alias("src"),
