@@ -220,3 +220,4 @@ def approx_distinct_trades_per_window(
     rows = runtime.read_batches(spark, f"{root}/out", schema)
     latest = rows.groupBy("window_start").agg(F.max(F.struct("batch", "n_rows", "n_trades_est")).alias("_l"))
     return latest.select("window_start", F.col("_l.n_rows").alias("n_rows"), F.col("_l.n_trades_est").alias("n_trades_est"))
+
