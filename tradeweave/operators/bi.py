@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_has_notional = F.col("quantity").isNotNull() & F.col("price").isNotNull()
+
+
+def _has_notional() -> F.Column:
+    return F.col("quantity").isNotNull() & F.col("price").isNotNull()
 
 
 def exposure(book: DataFrame) -> DataFrame:
     """Live trades and gross notional per (portfolio, counterparty)."""
     live = book.where(F.col("status") == "VALID")
-    gross = F.sum(F.when(_has_notional, F.abs(F.col("quantity").cast("double") * F.col("price"))))
+    gross = F.sum(F.when(_has_notional(), F.abs(F.col("quantity").cast("double") * F.col("price"))))
     return live.groupBy("portfolio", "counterparty").agg(
         F.count(F.lit(1)).alias("n_trades"), gross.alias("gross_notional")
     )
@@ -20,7 +23,7 @@ def exposure(book: DataFrame) -> DataFrame:
 def maturity_ladder(book: DataFrame) -> DataFrame:
     """Trades and signed notional by maturity month and instrument."""
     rows = book.where(F.col("maturity_date").isNotNull())
-    notional = F.sum(F.when(_has_notional, F.col("quantity").cast("double") * F.col("price")))
+    notional = F.sum(F.when(_has_notional(), F.col("quantity").cast("double") * F.col("price")))
     return rows.groupBy(F.date_format("maturity_date", "yyyy-MM").alias("maturity_month"), "instrument").agg(
         F.count(F.lit(1)).alias("n_trades"), notional.alias("notional")
     )
@@ -28,7 +31,7 @@ def maturity_ladder(book: DataFrame) -> DataFrame:
 
 def top_counterparties(book: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` counterparties by gross notional of live trades (ties by name)."""
-    live = book.where((F.col("status") == "VALID") & F.col("counterparty").isNotNull() & _has_notional)
+    live = book.where((F.col("status") == "VALID") & F.col("counterparty").isNotNull() & _has_notional())
     g = live.groupBy("counterparty").agg(
         F.sum(F.abs(F.col("quantity").cast("double") * F.col("price"))).alias("gross_notional"),
         F.count(F.lit(1)).alias("n_trades"),

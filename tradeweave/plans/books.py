@@ -129,3 +129,73 @@ SELECT trade_id, count(*) AS n_rows, arg_max(version, snap_seq) AS last_version,
        arg_max(version, snap_seq) < max(version) AS regressed
 FROM trade_snapshot GROUP BY trade_id HAVING count(*) > 1
 """
+
+MARK_EXPIRY_SQL = """
+SELECT trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date, maturity_date,
+       updated_at, CASE WHEN maturity_date < DATE '2026-03-09' THEN 'EXPIRED' ELSE 'VALID' END AS status
+FROM (""" + LATEST_STORED_SQL + """)
+"""
+
+LOOKUP_SNAPSHOT_SQL = """
+SELECT e.ingest_seq, e.trade_id, e.version, s.version AS stored_version, s.maturity_date AS stored_maturity_date,
+       s.snap_seq AS stored_snap_seq
+FROM trade_events e LEFT JOIN (""" + LATEST_STORED_SQL + """) s ON e.trade_id = s.trade_id
+"""
+
+KEY_AND_TAG_SQL = """
+SELECT 0 AS src, snap_seq AS seq, trade_id, portfolio, counterparty, instrument, quantity, price, version,
+       trade_date, maturity_date, updated_at, status FROM (""" + LATEST_STORED_SQL + """)
+UNION ALL
+SELECT 1, ingest_seq, trade_id, portfolio, counterparty, instrument, quantity, price, version,
+       trade_date, maturity_date, updated_at, status FROM trade_events
+"""
+
+BOOK_SNAPSHOT_DRIFT_SQL = """
+WITH s AS (""" + LATEST_STORED_SQL + """),
+j AS (
+  SELECT coalesce(s.trade_id, b.trade_id) AS trade_id, s.trade_id IS NOT NULL AS in_snapshot,
+         b.trade_id IS NOT NULL AS in_book, s.version AS snapshot_version, b.version AS book_version,
+         CASE WHEN s.trade_id IS NOT NULL AND b.trade_id IS NOT NULL THEN
+           CAST((s.portfolio IS DISTINCT FROM b.portfolio) AS INT) + CAST((s.counterparty IS DISTINCT FROM b.counterparty) AS INT)
+           + CAST((s.instrument IS DISTINCT FROM b.instrument) AS INT) + CAST((s.quantity IS DISTINCT FROM b.quantity) AS INT)
+           + CAST((s.price IS DISTINCT FROM b.price) AS INT) + CAST((s.version IS DISTINCT FROM b.version) AS INT)
+           + CAST((s.trade_date IS DISTINCT FROM b.trade_date) AS INT) + CAST((s.maturity_date IS DISTINCT FROM b.maturity_date) AS INT)
+           + CAST((s.updated_at IS DISTINCT FROM b.updated_at) AS INT) + CAST((s.status IS DISTINCT FROM b.status) AS INT)
+         END AS n_diff
+  FROM s FULL OUTER JOIN trade_book b ON s.trade_id = b.trade_id
+)
+SELECT * FROM j WHERE NOT (in_snapshot AND in_book) OR n_diff > 0
+"""
+
+EXPIRE_SWEEP_SQL = """
+SELECT trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date, maturity_date, updated_at,
+       CASE WHEN maturity_date IS NULL THEN status WHEN maturity_date < DATE '2026-03-09' THEN 'EXPIRED'
+            ELSE 'VALID' END AS status
+FROM trade_book
+"""
+
+MERGE_CHANGE_LOG_SQL = """
+WITH s AS (""" + LATEST_STAGED_SQL + """)
+SELECT coalesce(t.trade_id, s.trade_id) AS trade_id,
+       CASE WHEN t.trade_id IS NULL THEN 'INSERT' WHEN s.trade_id IS NULL THEN 'KEEP'
+            WHEN s.version >= t.version THEN 'UPDATE' ELSE 'SKIP' END AS action,
+       t.version AS old_version,
+       CASE WHEN t.trade_id IS NULL OR s.version >= t.version THEN s.version ELSE t.version END AS new_version
+FROM trade_book t FULL OUTER JOIN s ON t.trade_id = s.trade_id
+"""
+
+MATURITY_LADDER_SQL = """
+SELECT strftime(maturity_date, '%Y-%m') AS maturity_month, instrument, count(*) AS n_trades,
+       sum(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL THEN quantity * price END) AS notional
+FROM trade_book WHERE maturity_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_COUNTERPARTIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY gross_notional DESC, counterparty) AS INT) AS rank, counterparty,
+       gross_notional, n_trades
+FROM (SELECT counterparty, sum(abs(quantity * price)) AS gross_notional, count(*) AS n_trades
+      FROM trade_book
+      WHERE status = 'VALID' AND counterparty IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+      GROUP BY counterparty)
+QUALIFY rank <= 10
+"""

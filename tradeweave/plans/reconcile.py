@@ -192,3 +192,81 @@ SELECT r.trade_id, portfolio, counterparty, instrument, quantity, price, version
        updated_at, CASE WHEN maturity_date < DATE '2026-03-09' THEN 'EXPIRED' ELSE 'VALID' END AS status
 FROM ranked r JOIN touched t ON r.trade_id = t.trade_id WHERE rn = 1
 """
+
+LABELLED_SQL = "WITH " + STORED_SQL + """,
+labelled AS (
+  SELECT *,
+         max(CASE WHEN src = 0 OR maturity_date >= DATE '2026-03-09' THEN version END) OVER (
+           PARTITION BY trade_id ORDER BY src, updated_at, version, seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_version
+  FROM tagged
+),
+decided AS (
+  SELECT *, CASE WHEN maturity_date < DATE '2026-03-09' THEN 'INVALID_MATURITY_DATE'
+                 WHEN version < prior_version THEN 'LOWER_VERSION'
+                 WHEN prior_version IS NULL THEN 'NEW'
+                 WHEN version = prior_version THEN 'REPLACE'
+                 ELSE 'UPGRADE' END AS decision
+  FROM labelled WHERE src = 1
+)"""
+
+RECONCILE_ALL_SQL = "WITH " + STORED_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_id
+                               ORDER BY version DESC, src DESC, updated_at DESC, seq DESC) AS rn
+  FROM tagged WHERE src = 0 OR maturity_date >= DATE '2026-03-09'
+)
+SELECT trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date, maturity_date,
+       updated_at, CASE WHEN maturity_date < DATE '2026-03-09' THEN 'EXPIRED' ELSE 'VALID' END AS status
+FROM ranked WHERE rn = 1
+"""
+
+RECONCILE_WITHOUT_SNAPSHOT_SQL = """
+SELECT trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date, maturity_date,
+       updated_at, 'VALID' AS status
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_id
+                                   ORDER BY version DESC, updated_at DESC, ingest_seq DESC) AS rn
+      FROM trade_events WHERE maturity_date >= DATE '2026-03-09')
+WHERE rn = 1
+"""
+
+RUNNING_VERSION_SQL = LABELLED_SQL + """
+SELECT seq AS ingest_seq, trade_id, version, prior_version FROM decided
+"""
+
+REJECTION_AUDIT_SQL = LABELLED_SQL + """
+SELECT trade_id, version, decision AS reason, TIMESTAMP '2026-03-09 12:00:00' AS rejected_at,
+       struct_pack(trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date,
+                   maturity_date, updated_at, status) AS payload
+FROM decided WHERE decision IN ('INVALID_MATURITY_DATE', 'LOWER_VERSION')
+"""
+
+REJECT_LOWER_VERSION_SQL = REJECTION_AUDIT_SQL.replace(
+    "decision IN ('INVALID_MATURITY_DATE', 'LOWER_VERSION')", "decision = 'LOWER_VERSION'"
+)
+
+REJECT_PAST_MATURITY_SQL = """
+SELECT trade_id, version, 'INVALID_MATURITY_DATE' AS reason, TIMESTAMP '2026-03-09 12:00:00' AS rejected_at,
+       struct_pack(trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date,
+                   maturity_date, updated_at, status) AS payload
+FROM trade_events WHERE maturity_date < DATE '2026-03-09'
+"""
+
+ACCEPT_OR_REPLACE_SQL = LABELLED_SQL + """
+SELECT seq AS ingest_seq, decision, trade_id, portfolio, counterparty, instrument, quantity, price, version,
+       trade_date, maturity_date, updated_at, 'VALID' AS status
+FROM decided WHERE decision IN ('NEW', 'REPLACE', 'UPGRADE')
+"""
+
+SPLIT_OUTPUTS_SQL = LABELLED_SQL + """
+SELECT 'valid' AS output, trade_id, version, NULL AS reason FROM (""" + RECONCILE_TOUCHED_SQL + """)
+UNION ALL
+SELECT 'rejected', trade_id, version, decision FROM decided
+WHERE decision IN ('INVALID_MATURITY_DATE', 'LOWER_VERSION')
+"""
+
+ORDER_EVENTS_SQL = """
+SELECT ingest_seq, trade_id, updated_at, version,
+       row_number() OVER (PARTITION BY trade_id ORDER BY updated_at, version, ingest_seq) AS seq_in_trade
+FROM trade_events
+"""

@@ -10,6 +10,7 @@ from ..operators.prefix import next_value
 from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION
 from ..sources import tables
 from . import PROCESS_DATE
+from . import reconcile as reconcile_sql
 from .reconcile import decisions, reconcile_all_trades, rejection_audit
 
 
@@ -132,3 +133,87 @@ def expired_trades_report(spark: SparkSession, tables_dir: str, process_date=PRO
 
 
 __all__ = ["rejection_audit"]
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+DEDUPE_REDELIVERED_SQL = """
+SELECT DISTINCT ingest_seq, trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date,
+       maturity_date, updated_at, status, publish_ts FROM trade_events
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT ingest_seq, any_value(trade_id) AS trade_id, count(*) AS n_copies FROM trade_events
+GROUP BY ingest_seq HAVING count(*) > 1
+"""
+
+OUT_OF_ORDER_SQL = """
+SELECT ingest_seq, trade_id, version, updated_at, max_prior_updated_at FROM (
+  SELECT *, max(updated_at) OVER (PARTITION BY trade_id ORDER BY ingest_seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_updated_at
+  FROM (SELECT DISTINCT ingest_seq, trade_id, version, updated_at FROM trade_events))
+WHERE updated_at < max_prior_updated_at
+"""
+
+TIE_GROUPS_SQL = """
+SELECT trade_id, updated_at, version, count(DISTINCT ingest_seq) AS n_events, count(DISTINCT price) AS n_prices,
+       max(ingest_seq) AS winner_ingest_seq
+FROM trade_events GROUP BY trade_id, updated_at, version HAVING count(DISTINCT ingest_seq) >= 2
+"""
+
+LATE_EVENTS_SQL = """
+SELECT DISTINCT ingest_seq, trade_id, updated_at, publish_ts,
+       CAST(floor((epoch_us(publish_ts) - epoch_us(updated_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM trade_events WHERE epoch_us(publish_ts) - epoch_us(updated_at) > 300000000
+"""
+
+HOT_TRADES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_events DESC, trade_id) AS INT) AS rank, trade_id, n_events, n_versions
+FROM (SELECT trade_id, count(*) AS n_events, count(DISTINCT version) AS n_versions FROM trade_events GROUP BY trade_id)
+QUALIFY rank <= 20
+"""
+
+DAILY_EVENT_VOLUME_SQL = """
+SELECT CAST(updated_at AS DATE) AS event_date, instrument, count(*) AS n_rows, count(DISTINCT ingest_seq) AS n_events,
+       count(DISTINCT trade_id) AS n_trades, max(version) AS max_version
+FROM trade_events GROUP BY 1, 2
+"""
+
+GROUP_BY_TRADE_SQL = """
+SELECT trade_id, count(*) AS n_events, list(version ORDER BY updated_at, version, ingest_seq) AS versions,
+       min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at
+FROM trade_events GROUP BY trade_id
+"""
+
+REJECTION_SUMMARY_SQL = reconcile_sql.LABELLED_SQL + """
+SELECT decision AS reason, portfolio, count(*) AS n_rejected, count(DISTINCT trade_id) AS n_trades,
+       count(DISTINCT seq) AS n_events
+FROM decided WHERE decision IN ('INVALID_MATURITY_DATE', 'LOWER_VERSION') GROUP BY 1, 2
+"""
+
+TRADE_ACTIVITY_SQL = reconcile_sql.LABELLED_SQL + """,
+final AS (""" + reconcile_sql.RECONCILE_TOUCHED_SQL + """)
+SELECT d.trade_id, count(*) AS n_events,
+       count(*) FILTER (WHERE decision IN ('NEW', 'REPLACE', 'UPGRADE')) AS n_accepted,
+       count(*) FILTER (WHERE decision = 'LOWER_VERSION') AS n_lower_version,
+       count(*) FILTER (WHERE decision = 'INVALID_MATURITY_DATE') AS n_invalid_maturity,
+       min(d.updated_at) AS first_updated_at, max(d.updated_at) AS last_updated_at, any_value(f.version) AS final_version
+FROM decided d LEFT JOIN final f ON d.trade_id = f.trade_id GROUP BY d.trade_id
+"""
+
+TRADE_VERSION_HISTORY_SQL = reconcile_sql.LABELLED_SQL + """
+SELECT ingest_seq, trade_id, version, price, valid_from,
+       lead(valid_from) OVER (PARTITION BY trade_id ORDER BY valid_from, version, ingest_seq) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY trade_id ORDER BY valid_from, version, ingest_seq) IS NULL AS is_current
+FROM (SELECT DISTINCT seq AS ingest_seq, trade_id, version, price, updated_at AS valid_from FROM decided
+      WHERE decision IN ('NEW', 'REPLACE', 'UPGRADE'))
+"""
+
+EXPIRED_TRADES_SQL = """
+SELECT trade_id, portfolio, counterparty, version, maturity_date,
+       CAST(DATE '2026-03-09' - maturity_date AS INT) AS days_past
+FROM (""" + reconcile_sql.RECONCILE_ALL_SQL + """) WHERE status = 'EXPIRED'
+"""
+
+APPROX_PRICE_QUANTILES_EXACT_SQL = """
+SELECT instrument, count(*) AS n FROM trade_events GROUP BY instrument
+"""
