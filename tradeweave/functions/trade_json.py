@@ -80,6 +80,16 @@ def with_raw_fields(df: DataFrame) -> DataFrame:
     return df.select("*", *cols)
 
 
+def _json_integer(c: str) -> Column:
+    """True when the field is a JSON integer.
+
+    A variant stores ``7`` as BIGINT but both a huge integer and ``7.0`` as a
+    scale-0 DECIMAL, so the written token tells those two apart.
+    """
+    t = F.col(f"_t_{c}")
+    return (t == "BIGINT") | (t.rlike(_INTEGER_TYPE) & _number_token(c).rlike(INTEGER_TEXT))
+
+
 def _typed_columns() -> dict[str, Column]:
     t = lambda c: F.col(f"_t_{c}")
     s = lambda c: F.col(f"_s_{c}")
@@ -95,7 +105,7 @@ def _typed_columns() -> dict[str, Column]:
         return F.when(numeric, s(c).try_cast("double"))
 
     return {
-        "trade_id": F.when(is_string("trade_id") | t("trade_id").rlike(_INTEGER_TYPE), s("trade_id")),
+        "trade_id": F.when(is_string("trade_id") | _json_integer("trade_id"), s("trade_id")),
         "portfolio": F.when(is_string("portfolio"), s("portfolio")),
         "counterparty": F.when(is_string("counterparty"), s("counterparty")),
         "instrument": F.when(is_string("instrument"), s("instrument")),
@@ -128,7 +138,7 @@ def decode_trades(df: DataFrame, text: Column) -> DataFrame:
         "parse_ok",
         "_trimmed",
         missing.alias("_missing"),
-        F.col("_t_trade_id").rlike(_INTEGER_TYPE).alias("trade_id_is_int"),
+        _json_integer("trade_id").alias("trade_id_is_int"),
         *[expr.alias(f"_v_{c}") for c, expr in _typed_columns().items()],
     )
     bad = F.lit(False)
@@ -163,15 +173,33 @@ def fence(df: DataFrame, column: str) -> DataFrame:
     return df.select(*others, F.explode(F.array(F.col(column))).alias(column))
 
 
+def _number_token(key: str) -> Column:
+    """The number written after a top-level ``"key":`` exactly as sent.
+
+    A variant keeps a number's value, not its spelling (``103.0`` reads back
+    as ``103``), so fractional numbers are taken from the text. An escaped
+    key inside a string value cannot match, because its quotes are escaped.
+    """
+    pattern = '"' + key + r'"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+    return F.regexp_extract(F.col("_trimmed"), pattern, 1)
+
+
 def raw_fields(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``parse_ok`` and the 11 trade keys as raw text (null when absent, null or unparsed)."""
+    """Add ``parse_ok`` and the 11 trade keys as raw text (null when absent, null or unparsed).
+
+    Strings come without quotes, integers and booleans as written, fractional
+    numbers as written, objects and arrays as JSON text.
+    """
     parsed = with_raw_fields(parse_object(df, text))
     keep = [c for c in df.columns if c not in TRADE_COLUMNS]
-    return parsed.select(
-        *keep,
-        "parse_ok",
-        *[F.when(F.col("parse_ok"), F.col(f"_s_{c}")).alias(c) for c in TRADE_COLUMNS],
-    )
+
+    def raw(c: str) -> Column:
+        fractional = F.col(f"_t_{c}").rlike(r"^(DOUBLE|FLOAT|DECIMAL\(.*)$")
+        token = _number_token(c)
+        text_form = F.when(fractional & (token != ""), token).otherwise(F.col(f"_s_{c}"))
+        return F.when(F.col("parse_ok"), text_form).alias(c)
+
+    return parsed.select(*keep, "parse_ok", *[raw(c) for c in TRADE_COLUMNS])
 
 
 def object_keys(df: DataFrame, text: Column) -> DataFrame:
