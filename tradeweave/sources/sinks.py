@@ -59,9 +59,15 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows as JSON lines (one part file per partition) in the wire formats."""
-    df.write.mode(mode).options(**JSON_OPTIONS).json(path)
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
+    """Write rows as JSON lines in the wire formats, spread over ``files`` part files.
+
+    By default one file per core of the cluster. An explicit partition count
+    is kept by adaptive execution, which would otherwise merge a small result
+    into a single file; a large result is spread evenly across the writers.
+    """
+    n = files or max(2, df.sparkSession.sparkContext.defaultParallelism)
+    df.repartition(n).write.mode(mode).options(**JSON_OPTIONS).json(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
