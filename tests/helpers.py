@@ -13,7 +13,7 @@ def norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

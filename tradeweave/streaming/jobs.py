@@ -29,10 +29,12 @@ def window_start(ts: str) -> F.Column:
     return F.window(F.col(ts), WINDOW).start
 
 
-def ingest_messages(spark: SparkSession, source: str, root: str | None = None, once: bool = False) -> DataFrame:
+def ingest_messages(
+    spark: SparkSession, source: str, root: str | None = None, once: bool = False, max_files: int | None = None
+) -> DataFrame:
     """Consume the message stream into exactly-once batch folders; returns everything committed."""
     root = root or fresh_dir(spark, "message-stream")
-    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA)
+    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
     runtime.run(stream, runtime.append_sink(f"{root}/out"), f"{root}/checkpoint", once=once)
     return runtime.read_batches(spark, f"{root}/out", MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())
 
@@ -42,10 +44,12 @@ def scan_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_messages(spark, table_path(tables_dir, "trade_messages"))
 
 
-def ingest_landing(spark: SparkSession, source: str, root: str | None = None, once: bool = False) -> DataFrame:
+def ingest_landing(
+    spark: SparkSession, source: str, root: str | None = None, once: bool = False, max_files: int | None = None
+) -> DataFrame:
     """Landed event lines ingested incrementally: valid lines typed, invalid ones quarantined."""
     root = root or fresh_dir(spark, "landing-stream")
-    stream = runtime.read_stream(spark, source, LANDING_SCHEMA).where(
+    stream = runtime.read_stream(spark, source, LANDING_SCHEMA, max_files).where(
         F.col("file_name").startswith(landing.EVENTS_PREFIX)
     )
 
@@ -72,7 +76,12 @@ def stream_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_messages(
-    spark: SparkSession, source: str, delay: str = "1 hour", root: str | None = None, once: bool = False
+    spark: SparkSession,
+    source: str,
+    delay: str = "1 hour",
+    root: str | None = None,
+    once: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Drop redelivered messages; dedupe state is bounded by a publish-time watermark.
 
@@ -81,7 +90,7 @@ def dedupe_messages(
     """
     root = root or fresh_dir(spark, "dedupe-stream")
     stream = (
-        runtime.read_stream(spark, source, MESSAGE_SCHEMA)
+        runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
         .withWatermark("publish_ts", delay)
         .dropDuplicates(["msg_id", "publish_ts"])
     )
@@ -105,13 +114,15 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def route_messages(spark: SparkSession, source: str, root: str | None = None, once: bool = False) -> str:
+def route_messages(
+    spark: SparkSession, source: str, root: str | None = None, once: bool = False, max_files: int | None = None
+) -> str:
     """Decode the message stream: valid trades and the dead-letter output, per micro-batch.
 
     Returns the output root with ``valid/`` and ``dead_letter/`` batch folders.
     """
     root = root or fresh_dir(spark, "message-routing")
-    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA)
+    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decoded(batch).persist()

@@ -88,6 +88,7 @@ def windowed(
     root: str | None = None,
     once: bool = False,
     finish: bool = True,
+    max_files: int | None = None,
 ) -> str:
     """Run the windowed streaming reconciliation; returns its output root with
     ``valid/``, ``rejected/``, ``dead_letter/`` and ``landed/`` batch folders."""
@@ -122,7 +123,7 @@ def windowed(
         row = spark.createDataFrame([(seen, watermark if watermark is not None else prev_wm)], MARK_SCHEMA)
         runtime.write_once(row, mark)
 
-    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA)
+    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decoded(batch).persist()
