@@ -128,7 +128,13 @@ def settle(
     scope: str = "touched",
     status_date=None,
 ) -> DataFrame:
-    """The final current row of each key.
+    """The final current row of each key, in one aggregation.
+
+    Stored rows (``src`` = 0) may repeat per key; the one with the greatest
+    ``seq`` is the stored row (the last line listed wins), so a raw snapshot
+    needs no separate de-duplication pass. The final row is the best eligible
+    event by (version, processing order) when its version reaches the stored
+    version, else the stored row.
 
     ``scope="touched"`` keeps keys that have events (a key whose events were
     all rejected re-emits its stored row); ``scope="all"`` also keeps keys that
@@ -138,19 +144,26 @@ def settle(
     if scope not in ("touched", "all"):
         raise ValueError(f"scope must be 'touched' or 'all', not {scope!r}")
     d = date_column(process_date)
-    rank = [F.col("version"), F.col("src")] + [F.col(c) for c in order]
     row = F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("row")
-    best = F.max(F.when(_eligible(d), F.struct(*rank, row))).alias("_best")
-    grouped = tagged.groupBy(*keys).agg(best, F.max("src").alias("_touched"))
+    is_event = F.col("src") == 1
+    stored = F.max(F.when(~is_event, F.struct(F.col("seq"), row))).alias("_st")
+    best = F.max(
+        F.when(is_event & (F.col("maturity_date") >= d), F.struct(F.col("version"), *[F.col(c) for c in order], row))
+    ).alias("_ev")
+    grouped = tagged.groupBy(*keys).agg(stored, best, F.max("src").alias("_touched"))
     if scope == "touched":
         grouped = grouped.where(F.col("_touched") == 1)
-    grouped = grouped.where(F.col("_best").isNotNull())
+    take_event = F.col("_ev").isNotNull() & (
+        F.col("_st").isNull() | (F.col("_ev.row.version") >= F.col("_st.row.version"))
+    )
+    final = F.when(take_event, F.col("_ev.row")).otherwise(F.col("_st.row"))
+    grouped = grouped.select("*", final.alias("_final")).where(F.col("_final").isNotNull())
     extra = [k for k in keys if k not in TRADE_COLUMNS]
     sd = d if status_date is None else date_column(status_date)
     cols = [
-        expiry_status(F.col("_best.row.maturity_date"), sd).alias(c)
+        expiry_status(F.col("_final.maturity_date"), sd).alias(c)
         if c == "status"
-        else F.col(f"_best.row.{c}").alias(c)
+        else F.col(f"_final.{c}").alias(c)
         for c in TRADE_COLUMNS
     ]
     return grouped.select(*[F.col(k) for k in extra], *cols)

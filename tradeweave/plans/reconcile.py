@@ -18,6 +18,13 @@ def tagged_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.unionByName(stored)
 
 
+def raw_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events (src 1) and every snapshot line (src 0); the final-state aggregation
+    picks the last line per trade itself."""
+    events = rc.tag_events(tables.trade_events(spark, tables_dir), "ingest_seq")
+    return events.unionByName(rc.tag_stored(tables.trade_snapshot(spark, tables_dir), "snap_seq"))
+
+
 def decisions(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
     """Every event row with its prior version, position and decision."""
     return rc.decide(tagged_inputs(spark, tables_dir), process_date=process_date)
@@ -25,12 +32,12 @@ def decisions(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -
 
 def reconcile_trades(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
     """Current state of every trade touched by events (the stored row if all were rejected)."""
-    return rc.settle(tagged_inputs(spark, tables_dir), process_date=process_date, scope="touched")
+    return rc.settle(raw_inputs(spark, tables_dir), process_date=process_date, scope="touched")
 
 
 def reconcile_all_trades(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
     """Current state of every trade with events or a stored row; untouched ones are expired by maturity."""
-    return rc.settle(tagged_inputs(spark, tables_dir), process_date=process_date, scope="all")
+    return rc.settle(raw_inputs(spark, tables_dir), process_date=process_date, scope="all")
 
 
 def reconcile_without_snapshot(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
