@@ -25,3 +25,22 @@ def test_matches_reference_sql(spark, tables_dir, name):
     want = duck_rows(duck(tables_dir), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_chunked_scans_match_reference_sql(spark, tables_dir):
+    """Every trade scanned in chunks gives the same decisions, history and order."""
+    from pyspark.sql import functions as F
+
+    from tradeweave.operators import prefix, reconcile as rc
+    from tradeweave.plans import reconcile, reports
+
+    dec = rc.decide(reconcile.tagged_inputs(spark, tables_dir), process_date="2026-03-09", hot_rows=0)
+    got = dec.select(F.col("seq").alias("ingest_seq"), "trade_id", "version", "updated_at", "prior_version",
+                     "decision", F.col("seq_in_key").alias("seq_in_trade"))
+    assert rows(got) == duck_rows(duck(tables_dir), reconcile.DECISIONS_SQL)
+    old = prefix.HOT_KEY_ROWS
+    try:
+        prefix.HOT_KEY_ROWS = 1
+        assert rows(reports.out_of_order_events(spark, tables_dir)) == duck_rows(duck(tables_dir), reports.OUT_OF_ORDER_SQL)
+    finally:
+        prefix.HOT_KEY_ROWS = old

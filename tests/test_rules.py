@@ -115,10 +115,11 @@ def test_chunks_do_not_change_results(spark):
     events = []
     for i in range(300):
         minute = rnd.randrange(0, 600)
-        events.append(trade("HOT", rnd.randrange(1, 30), rnd.choice(["05-01", "05-20"]),
+        tid = "HOT" if i % 3 else f"T{i % 7}"
+        events.append(trade(tid, rnd.randrange(1, 30), rnd.choice(["05-01", "05-20"]),
                             f"05-02 {minute // 60:02d}:{minute % 60:02d}", i))
     tagged = frames(spark, [trade("HOT", 10, "05-20", "05-01 09:00", -1)], events)
-    fine = rc.decide(tagged, process_date=D, chunk=[rc.minute_bucket("updated_at", 60)])
-    whole = rc.decide(tagged, process_date=D, chunk=[F.lit(0)])
     cols = ["seq", "prior_version", "seq_in_key", "decision"]
-    assert sorted(fine.select(*cols).collect()) == sorted(whole.select(*cols).collect())
+    whole = sorted(rc.decide(tagged, process_date=D, hot_rows=None).select(*cols).collect())
+    assert sorted(rc.decide(tagged, process_date=D, hot_rows=0).select(*cols).collect()) == whole
+    assert sorted(rc.decide(tagged, process_date=D, hot_rows=100).select(*cols).collect()) == whole

@@ -1,12 +1,13 @@
 """Skew-safe ordered scans within a key.
 
 A window partitioned by trade sorts a trade's whole history in one task; one
-trade may hold a large share of all rows. These helpers split each key's rows
-into chunks that are contiguous in the scan order (for example a time bucket or
-an arrival-sequence bucket), aggregate each chunk, carry the aggregates across
-the chunks of the key with a window over the much smaller chunk table, and
-finish with a window inside each chunk. Results equal a single window over the
-whole key.
+trade may hold a large share of all rows. These helpers find such hot keys
+with a bounded count and scan only them in chunks that are contiguous in the
+scan order (a time bucket or an arrival-sequence bucket): each chunk is
+aggregated, the aggregates are carried across the chunks of the key with a
+window over the much smaller chunk table, and a window inside each chunk
+finishes the scan. Ordinary keys take one window partition each, which needs a
+single shuffle. Results equal a single window over the whole key.
 """
 
 from __future__ import annotations
@@ -17,6 +18,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A key with at least this many rows is scanned in chunks; smaller keys are
+# scanned with one window partition each.
+HOT_KEY_ROWS = 1_000_000
+# Bound on the number of hot keys, so that their list is small enough to
+# broadcast; keys beyond it are scanned whole, which is slower but still exact.
+MAX_HOT_KEYS = 10_000
+# Parameter value meaning "use HOT_KEY_ROWS as set when the scan is planned".
+AUTO = "auto"
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS):
+    """The keys holding at least ``min_rows`` rows, at most ``max_keys`` of them.
+
+    Counting is a partial aggregation (one small row per key and partition is
+    shuffled) and the result is bounded by ``max_keys``.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(min_rows))
+    return counts.orderBy(F.col("_n").desc()).limit(max_keys).select(*keys).collect()
+
+
+def _split_hot(df: DataFrame, keys: Sequence[str], hot_rows, max_hot: int):
+    """(ordinary rows, hot rows); hot rows is None when no key is hot."""
+    if hot_rows == AUTO:
+        hot_rows = HOT_KEY_ROWS
+    if hot_rows is None:
+        return df, None
+    if hot_rows <= 0:
+        return None, df
+    hot = hot_keys(df, keys, hot_rows, max_hot)
+    if not hot:
+        return df, None
+    schema = df.select(*keys).schema
+    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, schema))
+    return df.join(hot_df, list(keys), "left_anti"), df.join(hot_df, list(keys), "left_semi")
+
+
 def prior_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -26,23 +63,48 @@ def prior_max(
     emit: Column | None = None,
     out_max: str = "prior_max",
     out_pos: str = "pos_in_key",
+    hot_rows: int | str | None = AUTO,
+    max_hot: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Running maximum of ``value`` over the strictly earlier rows of each key.
 
-    ``chunk`` expressions must be non-decreasing along ``order`` within a key.
-    Rows where ``emit`` is false only contribute (they must form chunks that
-    sort before every emitted row, e.g. a stored row with null chunk values).
-    Emitted rows get ``out_max`` (null when no earlier value) and ``out_pos``,
-    their 1-based position among the emitted rows of the key.
+    Rows where ``emit`` is false only contribute (they must sort before every
+    emitted row of their key, e.g. a stored row). Emitted rows get ``out_max``
+    (null when no earlier value) and ``out_pos``, their 1-based position among
+    the emitted rows of the key.
+
+    Keys with at least ``hot_rows`` rows are scanned in chunks (``chunk``
+    expressions must be non-decreasing along ``order`` within a key); other
+    keys use one window partition each. ``hot_rows=0`` chunks every key and
+    ``hot_rows=None`` chunks none.
     """
-    names = [f"_pchunk{i}" for i in range(len(chunk))]
     emit_col = F.lit(True) if emit is None else emit
-    base = df.select(
+    base = df.select("*", value.alias("_pval"), emit_col.cast("boolean").alias("_pemit"))
+    ordinary, hot = _split_hot(base, keys, hot_rows, max_hot)
+    parts = []
+    if ordinary is not None:
+        parts.append(_prior_max_whole(ordinary, keys, order, out_max, out_pos))
+    if hot is not None:
+        parts.append(_prior_max_chunked(hot, keys, chunk, order, out_max, out_pos))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.drop("_pval", "_pemit")
+
+
+def _prior_max_whole(base: DataFrame, keys, order, out_max: str, out_pos: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col("_pemit").asc(), *order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labelled = base.select(
         "*",
-        value.alias("_pval"),
-        emit_col.cast("boolean").alias("_pemit"),
-        *[F.when(emit_col, c).alias(n) for c, n in zip(chunk, names)],
+        F.max("_pval").over(before).alias(out_max),
+        F.sum(F.col("_pemit").cast("long")).over(upto).alias(out_pos),
     )
+    return labelled.where(F.col("_pemit"))
+
+
+def _prior_max_chunked(base: DataFrame, keys, chunk, order, out_max: str, out_pos: str) -> DataFrame:
+    names = [f"_pchunk{i}" for i in range(len(chunk))]
+    base = base.select("*", *[F.when(F.col("_pemit"), c).alias(n) for c, n in zip(chunk, names)])
     per_chunk = base.groupBy(*keys, "_pemit", *names).agg(
         F.max("_pval").alias("_cmax"), F.count(F.lit(1)).alias("_cn")
     )
@@ -72,8 +134,7 @@ def prior_max(
         ).alias(out_max),
         (F.col("_carry_n") + F.row_number().over(inside)).alias(out_pos),
     )
-    internal = {"_pval", "_pemit", "_carry_max", "_carry_n", *names}
-    return labelled.select(*[c for c in labelled.columns if c not in internal])
+    return labelled.drop("_carry_max", "_carry_n", *names)
 
 
 def next_value(
@@ -83,17 +144,31 @@ def next_value(
     order: Sequence[Column],
     value: Column,
     out: str = "next_value",
+    hot_rows: int | str | None = AUTO,
+    max_hot: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """``value`` of the next row of the same key in ``order`` (null for the last).
 
-    Inside a chunk this is ``lead``; the last row of a chunk takes the first
-    value of the next chunk of the key, found with ``lead`` over the chunk table.
+    Hot keys (see ``prior_max``) are handled in chunks: inside a chunk this is
+    ``lead``, and the last row of a chunk takes the first value of the key's
+    next chunk, found with ``lead`` over the chunk table.
     """
+    base = df.select("*", value.alias("_nval"))
+    ordinary, hot = _split_hot(base, keys, hot_rows, max_hot)
+    parts = []
+    if ordinary is not None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        parts.append(ordinary.select("*", F.lead("_nval").over(w).alias(out)))
+    if hot is not None:
+        parts.append(_next_value_chunked(hot, keys, chunk, order, out))
+    res = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return res.drop("_nval")
+
+
+def _next_value_chunked(base: DataFrame, keys, chunk, order, out: str) -> DataFrame:
     names = [f"_nchunk{i}" for i in range(len(chunk))]
-    base = df.select("*", value.alias("_nval"), *[c.alias(n) for c, n in zip(chunk, names)])
-    first = base.groupBy(*keys, *names).agg(
-        F.min(F.struct(*order, F.col("_nval").alias("v"))).alias("_first")
-    )
+    base = base.select("*", *[c.alias(n) for c, n in zip(chunk, names)])
+    first = base.groupBy(*keys, *names).agg(F.min(F.struct(*order, F.col("_nval").alias("v"))).alias("_first"))
     following = Window.partitionBy(*keys).orderBy(*[F.col(n) for n in names])
     nxt = first.select(*keys, *names, F.lead(F.col("_first.v")).over(following).alias("_next_chunk_first"))
     rows = base.join(nxt, on=[*keys, *names], how="inner")
@@ -103,5 +178,4 @@ def next_value(
         "*",
         F.when(last_in_chunk, F.col("_next_chunk_first")).otherwise(F.lead("_nval").over(inside)).alias(out),
     )
-    internal = {"_nval", "_next_chunk_first", *names}
-    return labelled.select(*[c for c in labelled.columns if c not in internal])
+    return labelled.drop("_next_chunk_first", *names)

@@ -38,7 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .prefix import prior_max
+from .prefix import AUTO, prior_max
 from ..schema import (
     EXPIRED,
     INVALID_MATURITY_DATE,
@@ -175,6 +175,7 @@ def decide(
     process_date="2026-03-09",
     order: Sequence[str] = DEFAULT_ORDER,
     chunk: Sequence[Column] | None = None,
+    hot_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """Label every event row with the decision the rules take on it.
 
@@ -182,10 +183,11 @@ def decide(
     force just before the event, null when none), ``seq_in_key`` (1-based
     position in processing order within its key) and ``decision``.
 
-    ``chunk`` lists expressions that are non-decreasing along ``order`` within a
-    key (a prefix of the order, coarsened); by default one-minute buckets of
-    ``updated_at``. Chunks bound the window partitions of a heavily amended
-    trade while the carried maxima keep the result exact.
+    Keys with at least ``hot_rows`` rows are scanned in ``chunk``s:
+    expressions non-decreasing along ``order`` within a key (a prefix of the
+    order, coarsened), by default one-minute buckets of ``updated_at``. Chunks
+    bound the window partitions of a heavily amended trade while the carried
+    maxima keep the result exact.
     """
     d = date_column(process_date)
     if chunk is None:
@@ -199,6 +201,7 @@ def decide(
         emit=F.col("src") == 1,
         out_max="prior_version",
         out_pos="seq_in_key",
+        hot_rows=hot_rows,
     )
     decision = (
         F.when(F.col("maturity_date") < d, F.lit(INVALID_MATURITY_DATE))
@@ -220,6 +223,7 @@ def positions(
     keys: Sequence[str] = ("trade_id",),
     order: Sequence[str] = DEFAULT_ORDER,
     chunk: Sequence[Column] | None = None,
+    hot_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """1-based processing position (``seq_in_key``) of every event within its key."""
     return prior_max(
@@ -230,6 +234,7 @@ def positions(
         value=F.lit(None).cast("long"),
         out_max="_unused",
         out_pos="seq_in_key",
+        hot_rows=hot_rows,
     ).drop("_unused")
 
 
