@@ -121,6 +121,15 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than there are cores before
+    the per-row decode; an input already split that widely is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_trades(df: DataFrame, text: Column) -> DataFrame:
     """Add the 11 typed trade columns, ``reason`` (null for a valid trade) and
     ``trade_id_is_int`` to ``df``; the input columns are kept.
@@ -129,7 +138,7 @@ def decode_trades(df: DataFrame, text: Column) -> DataFrame:
     so that each expression is generated once and stays small enough for
     whole-stage code generation.
     """
-    parsed = with_raw_fields(parse_object(df, text))
+    parsed = with_raw_fields(parse_object(spread(df), text))
     missing = F.lit(False)
     for c in MANDATORY_COLUMNS:
         missing = missing | F.col(f"_t_{c}").isNull() | (F.col(f"_t_{c}") == "VOID")
@@ -190,7 +199,7 @@ def raw_fields(df: DataFrame, text: Column) -> DataFrame:
     Strings come without quotes, integers and booleans as written, fractional
     numbers as written, objects and arrays as JSON text.
     """
-    parsed = with_raw_fields(parse_object(df, text))
+    parsed = with_raw_fields(parse_object(spread(df), text))
     keep = [c for c in df.columns if c not in TRADE_COLUMNS]
 
     def raw(c: str) -> Column:

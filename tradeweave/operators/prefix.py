@@ -46,7 +46,10 @@ def _split_hot(df: DataFrame, keys: Sequence[str], hot_rows, max_hot: int):
         return df, None
     if hot_rows <= 0:
         return None, df
-    hot = hot_keys(df, keys, hot_rows, max_hot)
+    # Only emitted rows count towards hotness; contributor rows are one per key
+    # (a stored row), and filtering them out lets the optimizer drop their
+    # branch from the counting job.
+    hot = hot_keys(df.where(F.col("_pemit")) if "_pemit" in df.columns else df, keys, hot_rows, max_hot)
     if not hot:
         return df, None
     schema = df.select(*keys).schema

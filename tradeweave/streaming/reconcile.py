@@ -57,13 +57,15 @@ def _window_end(col: str = "window_start") -> F.Column:
 def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts):
     """Each (window, trade) reconciled on its own, seeded by the trade's stored row.
 
-    Returns (valid rows with window bounds, audit rows with window start).
+    Returns (valid rows with window bounds, audit rows with window start, the
+    persisted decision frame both come from; unpersist it after writing).
     """
     keys = ["window_start", "trade_id"]
     events = rc.tag_events(landed, "msg_id", extra=["window_start"])
     groups = landed.select(*keys).distinct()
     seeds = rc.tag_stored(groups.join(stored, "trade_id"), None, extra=["window_start"])
-    dec = rc.decide(events.unionByName(seeds), keys=keys, process_date=process_date)
+    # Both outputs are routed from one decision frame, kept for the two writes.
+    dec = rc.decide(events.unionByName(seeds), keys=keys, process_date=process_date).persist()
     valid = rc.settle_from_decisions(dec, seeds, keys=keys, process_date=process_date).select(
         "window_start", _window_end().alias("window_end"), *TRADE_COLUMNS
     )
@@ -75,7 +77,7 @@ def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts)
         audit.run_timestamp(run_ts).alias("rejected_at"),
         audit.payload(),
     )
-    return valid, rejected
+    return valid, rejected, dec
 
 
 def windowed(
@@ -117,9 +119,10 @@ def windowed(
             pending = pending.where(_window_end() > F.lit(prev_wm))
         if watermark is not None:
             pending = pending.where(_window_end() <= F.lit(watermark))
-            valid, rejected = reconcile_closed(pending, stored, process_date, run_ts)
+            valid, rejected, dec = reconcile_closed(pending, stored, process_date, run_ts)
             runtime.write_once(valid, runtime.batch_folder(f"{root}/valid", tag))
             runtime.write_once(rejected, runtime.batch_folder(f"{root}/rejected", tag))
+            dec.unpersist()
         row = spark.createDataFrame([(seen, watermark if watermark is not None else prev_wm)], MARK_SCHEMA)
         runtime.write_once(row, mark)
 
@@ -188,11 +191,12 @@ def carry_state(
             return
         prev = latest_book_path(spark, root, before=batch_id)
         book = spark.read.parquet(prev)
-        events = batch.withColumn("window_start", window_start("publish_ts"))
+        events = batch.withColumn("window_start", window_start("publish_ts")).persist()
         decisions, new_book = reconcile_windows(events, book, process_date)
         rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
         runtime.write_once(rejected, runtime.batch_folder(f"{root}/audit", batch_id))
         runtime.write_once(new_book, target)
+        events.unpersist()
 
     stream = runtime.read_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger)
     runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
