@@ -19,8 +19,16 @@ FIRST_DAY = "2026-03-02"
 LAST_DAY = PROCESS_DATE
 
 
-def _run_exists(spark: SparkSession, table: str, run_id: int) -> bool:
-    return bool(spark.table(table).where(F.col("run_id") == F.lit(run_id)).limit(1).count())
+def _run_exists(spark: SparkSession, table: str, run_id: int, on_date=None) -> bool:
+    """Whether ``table`` already holds rows of ``run_id``.
+
+    ``on_date`` narrows the look-up to one ``rejected_date`` partition of an
+    audit table, so the check reads one partition instead of the whole log.
+    """
+    rows = spark.table(table).where(F.col("run_id") == F.lit(run_id))
+    if on_date is not None:
+        rows = rows.where(F.col("rejected_date") == on_date)
+    return bool(rows.limit(1).count())
 
 
 def _insert(df: DataFrame, table: str) -> None:
@@ -71,7 +79,7 @@ def stage_then_merge(
     merged = merge.merge(spark.table(book_table).select(*TRADE_COLUMNS), source)
     sinks.replace_table(merged, book_table, book_root or fresh_dir(spark, f"{book_table}-versions"))
 
-    if not _run_exists(spark, audit_table, run_id):
+    if not _run_exists(spark, audit_table, run_id, F.to_date(audit.run_timestamp(rejected_at))):
         rejections = audit.audit_rows(rc.rejected(decisions), rejected_at).select(
             "*", F.lit(run_id).cast("long").alias("run_id"), F.to_date("rejected_at").alias("rejected_date")
         )
