@@ -147,10 +147,10 @@ def _decoded_messages(d):
 
 
 def _stored(spark, d):
-    return {r.trade_id: r.asDict() for r in spark.read.parquet(f"{d}/trade_snapshot.parquet").collect()
-            for _ in [0]} and {
-        r["trade_id"]: r for r in sorted((r.asDict() for r in spark.read.parquet(f"{d}/trade_snapshot.parquet").collect()),
-                                         key=lambda r: r["snap_seq"])}
+    """The last listed snapshot line per trade."""
+    lines = sorted((r.asDict() for r in spark.read.parquet(f"{d}/trade_snapshot.parquet").collect()),
+                   key=lambda r: r["snap_seq"])
+    return {r["trade_id"]: r for r in lines}
 
 
 def test_windowed_reconcile_matches_model(spark, sf001):
@@ -177,12 +177,11 @@ def test_windowed_reconcile_matches_model(spark, sf001):
 
 
 def test_windowed_jobs_agree(spark, sf001):
-    valid = jobs_rows = rows(sr.stream_reconcile_windows(spark, sf001))
+    valid = rows(sr.stream_reconcile_windows(spark, sf001))
     table_rows = rows(sr.stream_valid_to_table(spark, sf001))
     assert table_rows == sorted((r[2:] for r in valid), key=repr)
     counts = sr.stream_rejection_counts(spark, sf001)
     assert counts.agg({"n_rejected": "sum"}).first()[0] > 0
-    assert len(jobs_rows) == len(valid)
 
 
 def _carry_model(events, book_rows, d):
@@ -221,8 +220,9 @@ def test_carry_state_matches_sequential_windows(spark, data_root, which):
     sr.carry_state(spark, src, tables.trade_book(spark, d), D, "2026-03-09 12:00:00", root=root)
     got = rows(sr.carry_state_book(spark, root))
     assert got == sorted((tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in want_book.values()), key=repr)
-    got_audit = collections.Counter(
-        (r.payload.trade_id, r.reason) for r in sr.carry_state_audit(spark, root).collect())
-    assert got_audit == collections.Counter((events_by_seq[0], reason) for events_by_seq, reason in [
-        ((next(e["trade_id"] for e in events if e["seq"] == seq),), reason) for (seq, reason), n in want_audit.items()
-        for _ in range(n)])
+    trade_of = {e["seq"]: e["trade_id"] for e in events}
+    got_audit = collections.Counter((r.payload.trade_id, r.reason) for r in sr.carry_state_audit(spark, root).collect())
+    want = collections.Counter()
+    for (seq, reason), n in want_audit.items():
+        want[(trade_of[seq], reason)] += n
+    assert got_audit == want

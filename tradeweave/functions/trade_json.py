@@ -91,9 +91,14 @@ def _json_integer(c: str) -> Column:
 
 
 def _typed_columns() -> dict[str, Column]:
-    t = lambda c: F.col(f"_t_{c}")
-    s = lambda c: F.col(f"_s_{c}")
-    is_string = lambda c: t(c) == "STRING"
+    def t(c: str) -> Column:
+        return F.col(f"_t_{c}")
+
+    def s(c: str) -> Column:
+        return F.col(f"_s_{c}")
+
+    def is_string(c: str) -> Column:
+        return t(c) == "STRING"
 
     def integer(c: str) -> Column:
         return F.when(t(c) == "BIGINT", s(c).cast("long")).when(

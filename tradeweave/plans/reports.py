@@ -87,7 +87,9 @@ def trade_activity_summary(spark: SparkSession, tables_dir: str, process_date=PR
     version together cover; no second pass is needed.
     """
     dec = decisions(spark, tables_dir, process_date)
-    is_ = lambda *v: F.col("decision").isin(*v)
+    def is_(*labels):
+        return F.col("decision").isin(*labels)
+
     g = dec.groupBy("trade_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(is_(*ACCEPTED), 1)).alias("n_accepted"),

@@ -55,7 +55,9 @@ def file_quality(lines: DataFrame) -> DataFrame:
     typed = trade_json.decode_trades(lines.withColumn("_blank", blank), F.col("line"))
     reason = F.when(F.col("_blank"), F.lit("BLANK")).otherwise(F.coalesce(F.col("reason"), F.lit("VALID")))
     r = typed.select("file_name", reason.alias("r"))
-    n = lambda v: F.count(F.when(F.col("r") == v, 1))
+    def n(value):
+        return F.count(F.when(F.col("r") == value, 1))
+
     return r.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         n("BLANK").alias("n_blank"),

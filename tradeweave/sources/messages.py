@@ -47,7 +47,9 @@ def strict_dates(messages: DataFrame) -> DataFrame:
     """
     parsed = trade_json.parse_object(messages, value_text(messages))
     out = trade_json.with_raw_fields(parsed.where(F.col("parse_ok")))
-    is_str = lambda c: F.col(f"_t_{c}") == "STRING"
+    def is_str(c):
+        return F.col(f"_t_{c}") == "STRING"
+
     return out.select(
         "msg_id",
         F.when(is_str("trade_date"), trade_json.strict_date(F.col("_s_trade_date"))).alias("trade_date"),
