@@ -44,12 +44,15 @@ def _split_hot(df: DataFrame, keys: Sequence[str], hot_rows, max_hot: int):
         hot_rows = HOT_KEY_ROWS
     if hot_rows is None:
         return df, None
-    if hot_rows <= 0:
+    if isinstance(hot_rows, list):
+        hot = hot_rows[:max_hot]
+    elif hot_rows <= 0:
         return None, df
-    # Only emitted rows count towards hotness; contributor rows are one per key
-    # (a stored row), and filtering them out lets the optimizer drop their
-    # branch from the counting job.
-    hot = hot_keys(df.where(F.col("_pemit")) if "_pemit" in df.columns else df, keys, hot_rows, max_hot)
+    else:
+        # Only emitted rows count towards hotness; contributor rows are one per
+        # key (a stored row), and filtering them out lets the optimizer drop
+        # their branch from the counting job.
+        hot = hot_keys(df.where(F.col("_pemit")) if "_pemit" in df.columns else df, keys, hot_rows, max_hot)
     if not hot:
         return df, None
     schema = df.select(*keys).schema
@@ -78,8 +81,9 @@ def prior_max(
 
     Keys with at least ``hot_rows`` rows are scanned in chunks (``chunk``
     expressions must be non-decreasing along ``order`` within a key); other
-    keys use one window partition each. ``hot_rows=0`` chunks every key and
-    ``hot_rows=None`` chunks none.
+    keys use one window partition each. ``hot_rows=0`` chunks every key,
+    ``hot_rows=None`` chunks none, and a list of key rows (from ``hot_keys``)
+    names the hot keys directly.
     """
     emit_col = F.lit(True) if emit is None else emit
     base = df.select("*", value.alias("_pval"), emit_col.cast("boolean").alias("_pemit"))

@@ -23,17 +23,21 @@ from pyspark.sql import functions as F
 from ..schema import TRADE_COLUMNS
 from . import merge as mg
 from . import reconcile as rc
+from .prefix import AUTO, hot_keys
 
 ORDER = ("window_start", "updated_at", "version", "seq")
 
 
-def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str = "ingest_seq"):
+def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str = "ingest_seq", hot=AUTO):
     """Decisions and merged book for consecutive windows.
 
     ``events`` holds ``window_start``, ``seq`` and the trade columns; ``book``
     the 11 trade columns. Returns ``(decisions, new_book)``; decisions carry
-    ``window_start``.
+    ``window_start``. ``hot`` is passed to the rules as ``hot_rows``; by
+    default the hot trades are counted once on ``events``.
     """
+    if hot == AUTO:
+        hot = hot_keys(events.select("trade_id"), ["trade_id"])
     b = book.select(
         "trade_id",
         F.col("version").alias("_bv"),
@@ -58,13 +62,14 @@ def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str
              F.lit(None).cast("long").alias("_bv"), "*")
     a = tagged.where(F.col("_kind") == "A").unionByName(seeds)
     chunk = [F.col("window_start")]
-    dec_a = rc.decide(a, process_date=process_date, order=ORDER, chunk=chunk)
+    dec_a = rc.decide(a, process_date=process_date, order=ORDER, chunk=chunk, hot_rows=hot)
     fin_a = rc.settle(a, process_date=process_date, order=ORDER, scope="touched")
 
     # Unknown book version: every window from nothing, the book row stays.
     per_window = ["window_start", "trade_id"]
     b_rows = tagged.where(F.col("_kind") == "B")
-    dec_b = rc.decide(b_rows, keys=per_window, process_date=process_date)
+    # Per-window groups are bounded by the window length: no hot-key split.
+    dec_b = rc.decide(b_rows, keys=per_window, process_date=process_date, hot_rows=None)
 
     # Known version, unknown maturity: from nothing until a window reaches it.
     c_rows = tagged.where(F.col("_kind") == "C")
@@ -77,8 +82,8 @@ def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str
     c_marked = c_rows.join(start, "trade_id", "left")
     before = c_marked.where(F.col("_start").isNull() | (F.col("window_start") < F.col("_start"))).drop("_start")
     after = c_marked.where(F.col("window_start") >= F.col("_start")).drop("_start")
-    dec_c1 = rc.decide(before, keys=per_window, process_date=process_date)
-    dec_c2 = rc.decide(after, process_date=process_date, order=ORDER, chunk=chunk)
+    dec_c1 = rc.decide(before, keys=per_window, process_date=process_date, hot_rows=None)
+    dec_c2 = rc.decide(after, process_date=process_date, order=ORDER, chunk=chunk, hot_rows=hot)
     fin_c = rc.settle(after, process_date=process_date, order=ORDER, scope="touched")
 
     cols = ["window_start", "seq", "prior_version", "decision", *TRADE_COLUMNS]

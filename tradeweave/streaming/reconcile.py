@@ -65,7 +65,8 @@ def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts)
     groups = landed.select(*keys).distinct()
     seeds = rc.tag_stored(groups.join(stored, "trade_id"), None, extra=["window_start"])
     # Both outputs are routed from one decision frame, kept for the two writes.
-    dec = rc.decide(events.unionByName(seeds), keys=keys, process_date=process_date).persist()
+    # A (window, trade) group is bounded by the window length: no hot-key split.
+    dec = rc.decide(events.unionByName(seeds), keys=keys, process_date=process_date, hot_rows=None).persist()
     valid = rc.settle_from_decisions(dec, seeds, keys=keys, process_date=process_date).select(
         "window_start", _window_end().alias("window_end"), *TRADE_COLUMNS
     )
