@@ -123,3 +123,16 @@ def test_chunks_do_not_change_results(spark):
     whole = sorted(rc.decide(tagged, process_date=D, hot_rows=None).select(*cols).collect())
     assert sorted(rc.decide(tagged, process_date=D, hot_rows=0).select(*cols).collect()) == whole
     assert sorted(rc.decide(tagged, process_date=D, hot_rows=100).select(*cols).collect()) == whole
+
+
+def test_run_clock_defaults(spark):
+    import datetime as _dt
+
+    from tradeweave.operators import audit
+
+    stamped = spark.range(3).select(audit.run_timestamp().alias("t")).distinct().collect()
+    assert len(stamped) == 1
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    assert abs((stamped[0].t - now).total_seconds()) < 120
+    today = spark.range(1).select(rc.date_column(None).alias("d")).first().d
+    assert today == _dt.datetime.now(_dt.timezone.utc).date()

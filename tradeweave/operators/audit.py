@@ -10,8 +10,24 @@ from pyspark.sql import functions as F
 from ..schema import TRADE_COLUMNS
 
 
-def run_timestamp(value) -> Column:
-    """One run time for every audit row of a run (UTC, whole seconds)."""
+def now_utc() -> _dt.datetime:
+    """The current UTC time in whole seconds, read once per run."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+
+
+def today_utc() -> _dt.date:
+    """Today's UTC date, the default process date of a run."""
+    return now_utc().date()
+
+
+def run_timestamp(value=None) -> Column:
+    """One run time for every audit row of a run (UTC, whole seconds).
+
+    ``None`` stamps the current UTC time, read once when the plan is built, so
+    every row of the run carries the same value.
+    """
+    if value is None:
+        value = now_utc()
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):

@@ -58,7 +58,10 @@ DEFAULT_CHUNK_SECONDS = 60
 
 
 def date_column(process_date) -> Column:
-    """A process date given as text, ``date`` or a column, as a date column."""
+    """A process date given as text, ``date`` or a column, as a date column;
+    ``None`` is today's UTC date."""
+    if process_date is None:
+        process_date = _dt.datetime.now(_dt.timezone.utc).date()
     if isinstance(process_date, Column):
         return process_date
     if isinstance(process_date, _dt.datetime):
