@@ -1,8 +1,9 @@
 """Sinks: JSON-lines folders, catalog tables and keyed message outputs.
 
-Folders are published by writing a complete new version and then switching a
-small pointer file, so readers see the old or the new version, never a mix.
-Older versions are left in place for the storage's own retention.
+Folders are published by writing a complete new version and then adding a
+pointer file that sorts after the earlier ones, so readers see the old or the
+new version, never a mix. Nothing is overwritten or deleted; older versions
+are left for the storage's own retention.
 Tables live in the session catalog with an explicit location; appends create
 the table on first use, and replacing a table's contents switches its
 location to a freshly written folder in one catalog operation.
@@ -10,6 +11,7 @@ location to a freshly written folder in one catalog operation.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,18 +35,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: a temporary sibling renamed into place."""
+    """Write a small new file atomically: a temporary sibling renamed into place."""
     jvm = spark.sparkContext._jvm
     fs, target = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        # The pointer is only ever written by this function; replacing it is
-        # the commit of a new version.
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not commit {path}")
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -76,11 +75,17 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def publish_jsonl(df: DataFrame, folder: str) -> str:
-    """Publish ``df`` as the current JSON-lines version of ``folder``; returns the version path."""
+    """Publish ``df`` as the current JSON-lines version of ``folder``; returns the version path.
+
+    The version is written completely first; then a new pointer file, named so
+    that it sorts after every earlier one, commits it. Nothing is overwritten or
+    deleted, so a reader sees either the previous version or the new one.
+    """
     spark = df.sparkSession
-    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    stamp = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{folder.rstrip('/')}/v-{stamp}"
     write_jsonl(df, version)
-    _write_text(spark, f"{folder.rstrip('/')}/{POINTER}", version)
+    _write_text(spark, f"{folder.rstrip('/')}/{POINTER}-{stamp}", version)
     return version
 
 
@@ -90,7 +95,15 @@ def read_published_jsonl(spark: SparkSession, folder: str, schema: T.StructType)
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
-    return _read_text(spark, f"{folder.rstrip('/')}/{POINTER}").strip()
+    """The version folder named by the newest pointer file."""
+    fs, pattern = _fs(spark, f"{folder.rstrip('/')}/{POINTER}-*")
+    names = sorted(
+        (st.getPath().toString() for st in (fs.globStatus(pattern) or []) if not st.getPath().getName().endswith(".tmp")),
+        key=lambda p: p.rsplit("/", 1)[-1],
+    )
+    if not names:
+        raise FileNotFoundError(f"nothing published in {folder}")
+    return _read_text(spark, names[-1]).strip()
 
 
 def require_key(df: DataFrame, key: str = "trade_id") -> DataFrame:
