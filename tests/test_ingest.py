@@ -169,3 +169,14 @@ def test_keyed_messages_decode_back(spark, tables_dir):
         assert reason is None
         got[(r.key, tuple(rec.values()))] += 1
     assert got == events
+
+
+def test_counterparty_variants(spark, tables_dir):
+    from tradeweave.plans import reports
+
+    raw = collections.defaultdict(collections.Counter)
+    for (cp,) in duckdb.sql(f"SELECT counterparty FROM read_parquet('{tables_dir}/trade_events.parquet')").fetchall():
+        raw[cp.strip().upper()][cp] += 1
+    want = {n: (len(v), sum(v.values())) for n, v in raw.items() if len(v) > 1}
+    got = {r.norm_name: (r.n_variants, r.n_events) for r in reports.counterparty_variants(spark, tables_dir).collect()}
+    assert got == want
