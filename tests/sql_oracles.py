@@ -39,4 +39,7 @@ PAIRS = {
     "trade_activity_summary": (reports.trade_activity_summary, reports.TRADE_ACTIVITY_SQL),
     "trade_version_history": (reports.trade_version_history, reports.TRADE_VERSION_HISTORY_SQL),
     "expired_trades_report": (reports.expired_trades_report, reports.EXPIRED_TRADES_SQL),
+    "version_jumps": (reports.version_jumps, reports.VERSION_JUMPS_SQL),
+    "stale_stored_status": (reports.stale_stored_status, reports.STALE_STORED_STATUS_SQL),
+    "staging_retries": (reports.staging_retries, reports.STAGING_RETRIES_SQL),
 }

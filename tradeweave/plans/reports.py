@@ -10,6 +10,7 @@ from ..operators.prefix import next_value
 from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION
 from ..sources import tables
 from . import PROCESS_DATE
+from . import books as books_sql
 from . import reconcile as reconcile_sql
 from .reconcile import decisions, reconcile_all_trades, rejection_audit
 
@@ -219,3 +220,57 @@ FROM (""" + reconcile_sql.RECONCILE_ALL_SQL + """) WHERE status = 'EXPIRED'
 APPROX_PRICE_QUANTILES_EXACT_SQL = """
 SELECT instrument, count(*) AS n FROM trade_events GROUP BY instrument
 """
+
+
+def version_jumps(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
+    """Accepted upgrades that skip versions: the version rose by more than one.
+
+    A skipped version usually means an amendment was lost upstream, so these
+    events are worth chasing with the sender.
+    """
+    dec = decisions(spark, tables_dir, process_date).where(
+        (F.col("decision") == "UPGRADE") & (F.col("version") - F.col("prior_version") > 1)
+    )
+    return dec.select(
+        F.col("seq").alias("ingest_seq"), "trade_id", "prior_version", "version",
+        (F.col("version") - F.col("prior_version") - 1).alias("missing_versions"),
+    )
+
+
+def stale_stored_status(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
+    """Stored trades whose exported status disagrees with the status their maturity implies.
+
+    The rules recompute a stored trade's status on every run, so a disagreement
+    shows what the next run will change, or a sender that stopped expiring trades.
+    """
+    stored = rc.latest_stored(tables.trade_snapshot(spark, tables_dir))
+    implied = rc.expiry_status(F.col("maturity_date"), process_date)
+    return stored.where(~F.col("status").eqNullSafe(implied)).select(
+        "trade_id", "maturity_date", F.col("status").alias("stored_status"), implied.alias("implied_status")
+    )
+
+
+def staging_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging run: rows, distinct trades and the extra copies a retried append left."""
+    g = tables.trade_staging(spark, tables_dir).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("trade_id").alias("n_trades")
+    )
+    return g.select("run_id", "n_rows", "n_trades", (F.col("n_rows") - F.col("n_trades")).alias("n_repeated"))
+
+
+VERSION_JUMPS_SQL = reconcile_sql.LABELLED_SQL + """
+SELECT seq AS ingest_seq, trade_id, prior_version, version, version - prior_version - 1 AS missing_versions
+FROM decided WHERE decision = 'UPGRADE' AND version - prior_version > 1
+"""
+
+STALE_STORED_STATUS_SQL = """
+SELECT trade_id, maturity_date, status AS stored_status,
+       CASE WHEN maturity_date < DATE '2026-03-09' THEN 'EXPIRED' ELSE 'VALID' END AS implied_status
+FROM (""" + books_sql.LATEST_STORED_SQL + """)
+WHERE status IS DISTINCT FROM (CASE WHEN maturity_date < DATE '2026-03-09' THEN 'EXPIRED' ELSE 'VALID' END)
+"""
+
+STAGING_RETRIES_SQL = """
+SELECT run_id, count(*) AS n_rows, count(DISTINCT trade_id) AS n_trades, count(*) - count(DISTINCT trade_id) AS n_repeated
+FROM trade_staging GROUP BY run_id
+"""
