@@ -177,3 +177,13 @@ def test_hourly_runs_match_model(spark, sf01):
         finals, _, _ = rules_model.reconcile(evs, stored, d)
         want += [(f,) + tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in finals.values()]
     assert rows(ingest.hourly_file_runs(spark, sf01)) == sorted(want, key=repr)
+
+
+def test_daily_states_match_sequential_runs(spark, sf001):
+    root = fresh_dir(spark, "rollforward-states")
+    initial = books.dedupe_snapshot(spark, sf001)
+    curation.roll_forward(spark, tables.trade_events(spark, sf001), initial, root=root)
+    written = spark.read.parquet(f"{root}/state").select("state_date", *TRADE_COLUMNS)
+    assert rows(curation.book_state_by_day(spark, sf001)) == rows(written)
+    last = written.where(F.col("state_date") == F.lit(dt.date(2026, 3, 9))).select(*TRADE_COLUMNS)
+    assert rows(curation.daily_rollforward(spark, sf001)) == rows(last)

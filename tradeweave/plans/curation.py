@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import audit, merge, reconcile as rc, snapshot as snap
@@ -131,10 +131,63 @@ def roll_forward(
     return state
 
 
-def daily_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored book rolled forward over a week of daily runs."""
+def daily_states(
+    events: DataFrame, initial: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+) -> DataFrame:
+    """The state after every daily run, all days in one pass: state_date plus the 11 columns.
+
+    The state after day ``D`` is the best of the stored row and the events
+    accepted on or before ``D``: accepted versions never decrease, so this is a
+    running maximum over days. Each trade's day-by-day maxima come from a
+    window over at most one row per day, and every state holds until the next
+    day that changes it; its status is recomputed for each day.
+    """
+    tagged, dec = daily_decisions(events, initial, first_day, last_day)
+    rank = ["version", "src", "run_date", "updated_at", "seq"]
+    row = F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("row")
+    accepted = rc.accepted(dec).select("run_date", "src", "seq", *TRADE_COLUMNS)
+    stored = tagged.where(F.col("src") == 0).select("run_date", "src", "seq", *TRADE_COLUMNS)
+    per_day = accepted.unionByName(stored).groupBy("trade_id", "run_date").agg(
+        F.max(F.struct(*[F.col(c) for c in rank], row)).alias("_best")
+    )
+    by_day = Window.partitionBy("trade_id").orderBy(F.col("run_date").asc_nulls_first())
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    held = per_day.select(
+        "trade_id",
+        F.max("_best").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_state"),
+        F.coalesce(F.col("run_date"), first).alias("_from"),
+        F.coalesce(F.date_sub(F.lead("run_date").over(by_day), 1), last).alias("_to"),
+    ).where(F.col("_from") <= F.col("_to"))
+    days = held.select("_state", F.explode(F.sequence("_from", "_to")).alias("state_date"))
+    return days.select(
+        "state_date",
+        *[
+            rc.expiry_status(F.col("_state.row.maturity_date"), F.col("state_date")).alias(c)
+            if c == "status"
+            else F.col(f"_state.row.{c}").alias(c)
+            for c in TRADE_COLUMNS
+        ],
+    )
+
+
+def book_state_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored book after each daily run of the week, one row per (day, trade)."""
     initial = rc.latest_stored(tables.trade_snapshot(spark, tables_dir))
-    return roll_forward(spark, tables.trade_events(spark, tables_dir), initial)
+    return daily_states(tables.trade_events(spark, tables_dir), initial)
+
+
+def daily_rollforward(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored book rolled forward over a week of daily runs.
+
+    Every day's state is written (one ``state_date`` partition per day) by a
+    single job; the result is the state after the last day, read back from
+    its partition.
+    """
+    root = root or fresh_dir(spark, "rollforward")
+    states = book_state_by_day(spark, tables_dir)
+    states.write.mode("errorifexists").partitionBy("state_date").parquet(f"{root}/state")
+    last = spark.read.parquet(f"{root}/state").where(F.col("state_date") == F.lit(LAST_DAY).cast("date"))
+    return last.select(*TRADE_COLUMNS)
 
 
 def daily_decisions(events: DataFrame, initial: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY):
