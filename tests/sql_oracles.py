@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) compared by the oracle tests."""
+"""Pairs of (job, SQL statement of its result) compared by the oracle tests."""
 
 from tradeweave.plans import books, reconcile, reports
 

@@ -19,7 +19,7 @@ def tables_dir(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, tables_dir, name):
+def test_matches_result_sql(spark, tables_dir, name):
     job, sql = PAIRS[name]
     got = rows(job(spark, tables_dir))
     want = duck_rows(duck(tables_dir), sql)
@@ -27,7 +27,7 @@ def test_matches_reference_sql(spark, tables_dir, name):
     assert got == want
 
 
-def test_chunked_scans_match_reference_sql(spark, tables_dir):
+def test_chunked_scans_match_result_sql(spark, tables_dir):
     """Every trade scanned in chunks gives the same decisions, history and order."""
     from pyspark.sql import functions as F
 

@@ -179,7 +179,7 @@ def fence(df: DataFrame, column: str) -> DataFrame:
 
     Filters on decoded fields (``reason IS NULL``) would otherwise be pushed
     below the projections with every field expression inlined, re-parsing the
-    JSON for each reference and outgrowing code generation. Exploding a
+    JSON for each use of a field and outgrowing code generation. Exploding a
     one-element array is a Generate node, which predicates on its output cannot
     cross, so the decode runs once per row inside whole-stage code generation.
     """

@@ -86,7 +86,7 @@ def top_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bi.top_counterparties(tables.trade_book(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# SQL statements of the results (DuckDB dialect) over views named after the tables.
 LATEST_STORED_SQL = """
 SELECT snap_seq, trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date,
        maturity_date, updated_at, status

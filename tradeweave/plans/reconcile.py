@@ -149,7 +149,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables. It states
+# SQL statements of the results (DuckDB dialect) over views named after the tables. It states
 # the rules with one unchunked window per trade, as an independent check of the
 # chunked plan above.
 STORED_SQL = """

@@ -138,7 +138,7 @@ def expired_trades_report(spark: SparkSession, tables_dir: str, process_date=PRO
 __all__ = ["rejection_audit"]
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# SQL statements of the results (DuckDB dialect) over views named after the tables.
 DEDUPE_REDELIVERED_SQL = """
 SELECT DISTINCT ingest_seq, trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date,
        maturity_date, updated_at, status, publish_ts FROM trade_events

@@ -1,4 +1,4 @@
-"""Stream sources, exactly-once batch sinks and the run-until-caught-up driver."""
+"""Stream sources, exactly-once batch sinks and a run-until-caught-up runner."""
 
 from __future__ import annotations
 
