@@ -160,13 +160,17 @@ def _final_rows(finals, extra=()):
     return sorted((tuple(extra) + tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in finals.values()), key=repr)
 
 
-def test_batch_files_job_matches_model(spark, sf01):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_batch_files_job_matches_model(spark, data_root, which):
+    sf01 = f"{data_root}/{which}"
     events, stored = _landed(sf01)
     finals, rejected, _ = rules_model.reconcile(events, stored, dt.date(2026, 3, 9))
     assert rows(outputs.batch_reconcile_files(spark, sf01)) == _final_rows(finals)
 
 
-def test_hourly_runs_match_model(spark, sf01):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_hourly_runs_match_model(spark, data_root, which):
+    sf01 = f"{data_root}/{which}"
     events, stored = _landed(sf01)
     by_file = collections.defaultdict(list)
     for e in events:
