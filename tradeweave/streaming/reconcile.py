@@ -43,8 +43,13 @@ LANDED_SCHEMA = T.StructType(
     + TRADE_SCHEMA.fields
     + [T.StructField("window_start", T.TimestampType())]
 )
+OPEN_BATCH = T.StructType([T.StructField("batch", T.StringType()), T.StructField("max_end", T.TimestampType())])
 MARK_SCHEMA = T.StructType(
-    [T.StructField("max_publish_ts", T.TimestampType()), T.StructField("watermark", T.TimestampType())]
+    [
+        T.StructField("max_publish_ts", T.TimestampType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("open", T.ArrayType(OPEN_BATCH)),
+    ]
 )
 FINAL = "final"
 END_OF_TIME = dt.datetime(9999, 12, 31)
@@ -101,30 +106,50 @@ def windowed(
         rc.latest_stored(snapshot).write.mode("append").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
 
-    def emit(tag, batch_max) -> None:
+    def latest_mark():
+        fs, pattern = sinks._fs(spark, f"{root}/emitted/batch=*")
+        done = [st.getPath().getName().split("=", 1)[1] for st in (fs.globStatus(pattern) or [])
+                if runtime.committed(spark, st.getPath().toString())]
+        ids = sorted(int(b) for b in done if b != FINAL)
+        if FINAL in done:
+            last = FINAL
+        elif ids:
+            last = ids[-1]
+        else:
+            return None, None, []
+        mark = spark.read.schema(MARK_SCHEMA).parquet(runtime.batch_folder(f"{root}/emitted", last)).first()
+        return mark.max_publish_ts, mark.watermark, [(o.batch, o.max_end) for o in (mark.open or [])]
+
+    def emit(tag, batch_max, batch_max_end) -> None:
+        """Reconcile the windows closed since the last emission.
+
+        Only landed batches that may still hold rows of open windows are read:
+        the previous emission lists them with their latest window end, so the
+        work per micro-batch does not grow with the length of the stream.
+        """
         mark = runtime.batch_folder(f"{root}/emitted", tag)
         if runtime.committed(spark, mark):
             return
-        last = runtime.read_batches(spark, f"{root}/emitted", MARK_SCHEMA).agg(
-            F.max("max_publish_ts"), F.max("watermark")
-        ).first()
-        prev_max, prev_wm = last[0], last[1]
+        prev_max, prev_wm, open_batches = latest_mark()
+        if batch_max_end is not None:
+            open_batches = open_batches + [(str(tag), batch_max_end)]
         if tag == FINAL:
             seen, watermark = prev_max, END_OF_TIME
         else:
             seen = max([t for t in (prev_max, batch_max) if t is not None], default=None)
             watermark = seen - dt.timedelta(seconds=delay_seconds) if seen is not None else prev_wm
-        landed = runtime.read_batches(spark, f"{root}/landed", LANDED_SCHEMA).drop("batch")
-        pending = landed
-        if prev_wm is not None:
-            pending = pending.where(_window_end() > F.lit(prev_wm))
-        if watermark is not None:
+        if watermark is not None and open_batches:
+            paths = [runtime.batch_folder(f"{root}/landed", b) for b, _ in open_batches]
+            pending = spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+            if prev_wm is not None:
+                pending = pending.where(_window_end() > F.lit(prev_wm))
             pending = pending.where(_window_end() <= F.lit(watermark))
             valid, rejected, dec = reconcile_closed(pending, stored, process_date, run_ts)
             runtime.write_once(valid, runtime.batch_folder(f"{root}/valid", tag))
             runtime.write_once(rejected, runtime.batch_folder(f"{root}/rejected", tag))
             dec.unpersist()
-        row = spark.createDataFrame([(seen, watermark if watermark is not None else prev_wm)], MARK_SCHEMA)
+        still_open = [(b, end) for b, end in open_batches if watermark is None or end > watermark]
+        row = spark.createDataFrame([(seen, watermark if watermark is not None else prev_wm, still_open)], MARK_SCHEMA)
         runtime.write_once(row, mark)
 
     stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
@@ -139,13 +164,13 @@ def windowed(
             decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
             runtime.batch_folder(f"{root}/dead_letter", batch_id),
         )
-        batch_max = valid.agg(F.max("publish_ts")).first()[0]
+        stats = valid.agg(F.max("publish_ts"), F.max(_window_end())).first()
         decoded.unpersist()
-        emit(batch_id, batch_max)
+        emit(batch_id, stats[0], stats[1])
 
     runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
     if finish:
-        emit(FINAL, None)
+        emit(FINAL, None, None)
     return root
 
 
