@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import audit, reconcile as rc
 from ..schema import AUDIT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from ..session import ensure_checkpoint_dir, fresh_dir, fresh_table_name
-from ..sources import landing, messages, sinks, tables
+from ..sources import files, landing, messages, sinks, tables
 from . import PROCESS_DATE, RUN_TIMESTAMP
 from .reconcile import reconcile_trades, rejection_audit
 
@@ -89,6 +89,19 @@ def batch_reconcile_files(
     )
 
 
+def batch_reconcile_landed_files(
+    spark: SparkSession,
+    path: str,
+    root: str | None = None,
+    process_date=PROCESS_DATE,
+    run_ts=RUN_TIMESTAMP,
+    output_root: str | None = None,
+) -> DataFrame:
+    """The whole batch job over JSON-lines files in storage (event and snapshot
+    files under ``landing/events/`` and ``landing/snapshot/`` relative to ``root``)."""
+    return run_batch(spark, files.read_landed_files(spark, path, root), process_date, run_ts, output_root)
+
+
 def run_batch(
     spark: SparkSession,
     lines: DataFrame,

@@ -17,7 +17,7 @@ from ..schema import (
     WINDOW_SECONDS,
 )
 from ..session import fresh_dir
-from ..sources import landing, messages
+from ..sources import files, landing, messages
 from ..sources.tables import table_path
 from . import runtime
 
@@ -70,6 +70,44 @@ def ingest_landing(
     return runtime.read_batches(spark, f"{root}/valid", schema).select(*schema.fieldNames())
 
 
+def ingest_landed_files(
+    spark: SparkSession,
+    path: str,
+    root: str | None = None,
+    out: str | None = None,
+    once: bool = False,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Landed JSON-lines event files ingested as they arrive, straight from storage.
+
+    The file source commits whole files to a micro-batch, so each file's lines
+    are numbered inside the batch that reads it; valid lines are typed and the
+    rest quarantined, exactly once per file.
+    """
+    out = out or fresh_dir(spark, "landed-file-stream")
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    stream = files.with_locations(reader.text(path))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = files.number_lines(files.with_positions(batch), root).where(F.col("file_name").startswith(landing.EVENTS_PREFIX))
+        decoded = landing.decoded(lines).persist()
+        runtime.write_once(
+            decoded.where(F.col("reason").isNull()).select("file_name", "line_no", *TRADE_COLUMNS),
+            runtime.batch_folder(f"{out}/valid", batch_id),
+        )
+        runtime.write_once(
+            decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
+            runtime.batch_folder(f"{out}/quarantine", batch_id),
+        )
+        decoded.unpersist()
+
+    runtime.run(stream, on_batch, f"{out}/checkpoint", once=once)
+    schema = T.StructType([LANDING_SCHEMA["file_name"], LANDING_SCHEMA["line_no"]] + TRADE_SCHEMA.fields)
+    return runtime.read_batches(spark, f"{out}/valid", schema).select(*schema.fieldNames())
+
+
 def stream_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed event files ingested as a stream."""
     return ingest_landing(spark, table_path(tables_dir, "landing_lines"))
