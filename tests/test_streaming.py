@@ -244,3 +244,19 @@ def test_event_time_windows_match_batch_reconciliation(spark, sf001):
     want = rc.settle(tagged.unionByName(seeds), keys=keys, process_date=D).where(
         F.col("window_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(horizon))
     assert rows(got.drop("window_end")) == rows(want)
+
+
+def test_broker_frames_map_onto_messages(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tradeweave.sources import messages
+    from tradeweave.streaming import runtime
+
+    # A frame shaped like a broker subscription, built from the message table for the test.
+    broker = tables.trade_messages(spark, sf001).select(
+        F.col("key").cast("binary").alias("key"), "value", F.lit("trades").alias("topic"),
+        F.lit(0).alias("partition"), F.col("msg_id").alias("offset"), F.col("publish_ts").alias("timestamp"),
+    )
+    mapped = runtime.as_messages(broker)
+    assert rows(mapped) == rows(tables.trade_messages(spark, sf001))
+    assert rows(messages.normalize(mapped)) == rows(ingest.normalize_trades(spark, sf001))

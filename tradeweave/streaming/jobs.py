@@ -30,11 +30,17 @@ def window_start(ts: str) -> F.Column:
 
 
 def ingest_messages(
-    spark: SparkSession, source: str, root: str | None = None, once: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    source: str | None,
+    root: str | None = None,
+    once: bool = False,
+    max_files: int | None = None,
+    broker_format: str | None = None,
+    broker_options: dict | None = None,
 ) -> DataFrame:
     """Consume the message stream into exactly-once batch folders; returns everything committed."""
     root = root or fresh_dir(spark, "message-stream")
-    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
+    stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
     runtime.run(stream, runtime.append_sink(f"{root}/out"), f"{root}/checkpoint", once=once)
     return runtime.read_batches(spark, f"{root}/out", MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())
 
@@ -120,6 +126,8 @@ def dedupe_messages(
     root: str | None = None,
     once: bool = False,
     max_files: int | None = None,
+    broker_format: str | None = None,
+    broker_options: dict | None = None,
 ) -> DataFrame:
     """Drop redelivered messages; dedupe state is bounded by a publish-time watermark.
 
@@ -128,7 +136,7 @@ def dedupe_messages(
     """
     root = root or fresh_dir(spark, "dedupe-stream")
     stream = (
-        runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
+        runtime.message_stream(spark, source, broker_format, broker_options, max_files)
         .withWatermark("publish_ts", delay)
         .dropDuplicates(["msg_id", "publish_ts"])
     )
@@ -153,14 +161,20 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def route_messages(
-    spark: SparkSession, source: str, root: str | None = None, once: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    source: str | None,
+    root: str | None = None,
+    once: bool = False,
+    max_files: int | None = None,
+    broker_format: str | None = None,
+    broker_options: dict | None = None,
 ) -> str:
     """Decode the message stream: valid trades and the dead-letter output, per micro-batch.
 
     Returns the output root with ``valid/`` and ``dead_letter/`` batch folders.
     """
     root = root or fresh_dir(spark, "message-routing")
-    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
+    stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decoded(batch).persist()

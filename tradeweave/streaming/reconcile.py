@@ -97,6 +97,8 @@ def windowed(
     once: bool = False,
     finish: bool = True,
     max_files: int | None = None,
+    broker_format: str | None = None,
+    broker_options: dict | None = None,
 ) -> str:
     """Run the windowed streaming reconciliation; returns its output root with
     ``valid/``, ``rejected/``, ``dead_letter/`` and ``landed/`` batch folders."""
@@ -152,7 +154,7 @@ def windowed(
         row = spark.createDataFrame([(seen, watermark if watermark is not None else prev_wm, still_open)], MARK_SCHEMA)
         runtime.write_once(row, mark)
 
-    stream = runtime.read_stream(spark, source, MESSAGE_SCHEMA, max_files)
+    stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decoded(batch).persist()

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..schema import MESSAGE_SCHEMA
 from ..session import use_utc
 from ..sources import sinks
 
@@ -31,6 +33,35 @@ def read_stream(
     return reader.parquet(stream_path(spark, path))
 
 
+def as_messages(broker: DataFrame, id_col: str = "offset", time_col: str = "timestamp") -> DataFrame:
+    """Map a broker frame (key and value as bytes, a message id, a publish time)
+    onto the message schema: msg_id, publish_ts, key (UTF-8 text), value."""
+    return broker.select(
+        F.col(id_col).cast("long").alias("msg_id"),
+        F.col(time_col).cast("timestamp").alias("publish_ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+    )
+
+
+def message_stream(
+    spark: SparkSession,
+    path: str | None = None,
+    broker_format: str | None = None,
+    broker_options: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The trade message stream: a broker subscription when one is configured
+    (for example ``broker_format="kafka"`` with its options), else Parquet
+    message files under ``path``. The subscription wins when both are given."""
+    if broker_format:
+        use_utc(spark)
+        return as_messages(spark.readStream.format(broker_format).options(**(broker_options or {})).load())
+    if path is None:
+        raise ValueError("either a message path or a broker subscription is required")
+    return read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     return sinks.exists(spark, f"{folder}/_SUCCESS")
 
