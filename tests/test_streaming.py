@@ -260,3 +260,24 @@ def test_broker_frames_map_onto_messages(spark, sf001):
     mapped = runtime.as_messages(broker)
     assert rows(mapped) == rows(tables.trade_messages(spark, sf001))
     assert rows(messages.normalize(mapped)) == rows(ingest.normalize_trades(spark, sf001))
+
+
+def test_windowed_drops_rows_for_emitted_windows(spark, sf001):
+    """A message arriving after its window was emitted is dropped, as late data."""
+    source = table_path(sf001, "trade_messages")
+    out = tempfile.mkdtemp(prefix="tradeweave-stream-")
+    first, second = f"{out}/part-000.parquet", f"{out}/part-001.parquet"
+    duckdb.sql(f"COPY (SELECT * FROM read_parquet('{source}')) TO '{first}' (FORMAT parquet)")
+    # A made-up late message for a trade nobody else sends, in the stream's first window.
+    duckdb.sql(f"""COPY (SELECT 999999999 AS msg_id, min(publish_ts) AS publish_ts, 'TLATE' AS key,
+                      encode('{{"trade_id":"TLATE","portfolio":"RATES","counterparty":"GS","instrument":"SWAP",'
+                             || '"quantity":1,"price":1.0,"version":1,"trade_date":"2026-03-01",'
+                             || '"maturity_date":"2027-01-01","updated_at":"2026-03-02T00:00:00Z"}}') AS value
+                   FROM read_parquet('{source}')) TO '{second}' (FORMAT parquet)""")
+    os.utime(first, (1_700_000_000, 1_700_000_000))
+    os.utime(second, (1_700_000_100, 1_700_000_100))
+    root = fresh_dir(spark, "test-late")
+    sr.windowed(spark, out, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root, max_files=1)
+    valid = sr.windowed_valid(spark, root)
+    assert valid.where("trade_id = 'TLATE'").count() == 0
+    assert rows(valid) == rows(sr.stream_reconcile_windows(spark, sf001))

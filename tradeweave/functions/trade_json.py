@@ -129,10 +129,15 @@ def _typed_columns() -> dict[str, Column]:
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input read in fewer partitions than there are cores before
     the per-row decode; an input already split that widely is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
+        return df
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def decode_trades(df: DataFrame, text: Column) -> DataFrame:
