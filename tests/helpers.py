@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import duckdb
 
@@ -12,8 +13,6 @@ TABLES = ["trade_events", "trade_snapshot", "trade_book", "trade_staging", "trad
 def norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return float(f"{v:.10g}")
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -25,8 +24,35 @@ def norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def row_key(row):
+    return repr(_coarse(row))
+
+
 def rows(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=row_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(got: list[tuple], want: list[tuple]) -> None:
+    """Multisets of rows equal, doubles compared to a relative 1e-9."""
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]
 
 
 def duck(tables_dir: str):
@@ -38,4 +64,4 @@ def duck(tables_dir: str):
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=row_key)

@@ -1,6 +1,7 @@
 """Pairs of (job, SQL statement of its result) compared by the oracle tests."""
 
-from tradeweave.plans import books, reconcile, reports
+from tradeweave.plans import books, outputs, reconcile, reports
+from tradeweave.streaming import jobs as streams
 
 PAIRS = {
     "reconcile_trades": (reconcile.reconcile_trades, reconcile.RECONCILE_TOUCHED_SQL),
@@ -42,4 +43,13 @@ PAIRS = {
     "version_jumps": (reports.version_jumps, reports.VERSION_JUMPS_SQL),
     "stale_stored_status": (reports.stale_stored_status, reports.STALE_STORED_STATUS_SQL),
     "staging_retries": (reports.staging_retries, reports.STAGING_RETRIES_SQL),
+    "sink_valid_jsonl": (outputs.sink_valid_jsonl, outputs.SINK_VALID_SQL),
+    "sink_valid_table": (outputs.sink_valid_table, outputs.SINK_VALID_SQL),
+    "sink_rejected_jsonl": (outputs.sink_rejected_jsonl, outputs.SINK_REJECTED_SQL),
+    "sink_rejected_table": (outputs.sink_rejected_table, outputs.SINK_REJECTED_TABLE_SQL),
+    "export_book_snapshot": (outputs.export_book_snapshot, outputs.EXPORT_BOOK_SQL),
+    "tumbling_window": (streams.tumbling_window, streams.TUMBLING_WINDOW_SQL),
+    "stream_window_portfolio_volume": (streams.stream_window_portfolio_volume, streams.PORTFOLIO_VOLUME_SQL),
+    "scan_event_stream": (streams.scan_event_stream, streams.SCAN_EVENT_STREAM_SQL),
+    "stream_dedupe_messages": (streams.stream_dedupe_messages, streams.DEDUPE_MESSAGES_SQL),
 }

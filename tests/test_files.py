@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from helpers import rows
+from helpers import row_key, rows
 from tradeweave.plans import outputs
 from tradeweave.sources import files, landing
 from tradeweave.streaming import jobs
@@ -47,7 +47,7 @@ def test_line_numbers_are_exact(spark, landed):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
         got = files.read_landed_files(spark, f"file://{root}", root=f"file:{root}")
-        assert rows(got) == sorted(expected, key=repr)
+        assert rows(got) == sorted(expected, key=row_key)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import duck, duck_rows, rows
+from helpers import assert_same, duck, duck_rows, rows
 from sql_oracles import PAIRS
 
 
@@ -23,8 +23,7 @@ def test_matches_result_sql(spark, tables_dir, name):
     job, sql = PAIRS[name]
     got = rows(job(spark, tables_dir))
     want = duck_rows(duck(tables_dir), sql)
-    assert len(got) == len(want)
-    assert got == want
+    assert_same(got, want)
 
 
 def test_chunked_scans_match_result_sql(spark, tables_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import rules_model
 import trade_record_model as model
-from helpers import duck, duck_rows, norm, rows
+from helpers import duck, duck_rows, norm, row_key, rows
 from tradeweave.operators import merge
 from tradeweave.plans import books, curation, ingest, outputs, reconcile
 from tradeweave.schema import TRADE_COLUMNS
@@ -43,7 +43,7 @@ def test_valid_table_appends(spark, sf01):
     want = rows(reconcile.reconcile_trades(spark, sf01))
     assert rows(first) == want
     second = outputs.sink_valid_table(spark, sf01, name)
-    assert rows(second) == sorted(want + want, key=repr)
+    assert rows(second) == sorted(want + want, key=row_key)
 
 
 def test_rejected_table_partitioned(spark, sf01):
@@ -84,7 +84,7 @@ def test_merge_runs_in_order_matches_sequential_merges(spark, data_root, which):
     d = f"{data_root}/{which}"
     book = [r.asDict() for r in tables.trade_book(spark, d).collect()]
     staging = [r.asDict() for r in tables.trade_staging(spark, d).collect()]
-    want = sorted((tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in _book_model(book, staging).values()), key=repr)
+    want = sorted((tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in _book_model(book, staging).values()), key=row_key)
     assert rows(books.merge_runs_in_order(spark, d)) == want
 
 
@@ -157,7 +157,7 @@ def _landed(d):
 
 
 def _final_rows(finals, extra=()):
-    return sorted((tuple(extra) + tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in finals.values()), key=repr)
+    return sorted((tuple(extra) + tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in finals.values()), key=row_key)
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -180,7 +180,7 @@ def test_hourly_runs_match_model(spark, data_root, which):
         d = dt.date.fromisoformat(f.split("dt=")[1][:10])
         finals, _, _ = rules_model.reconcile(evs, stored, d)
         want += [(f,) + tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in finals.values()]
-    assert rows(ingest.hourly_file_runs(spark, sf01)) == sorted(want, key=repr)
+    assert rows(ingest.hourly_file_runs(spark, sf01)) == sorted(want, key=row_key)
 
 
 def test_daily_states_match_sequential_runs(spark, sf001):

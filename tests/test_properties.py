@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import rules_model
-from helpers import norm
+from helpers import norm, row_key
 from tradeweave.operators import reconcile as rc
 from tradeweave.schema import TRADE_COLUMNS, TRADE_SCHEMA
 
@@ -48,8 +48,8 @@ def test_rules_match_sequential_walk(spark, events, stored, scope, hot):
     sdf = spark.createDataFrame([tuple(r[c] for c in TRADE_COLUMNS) for r in st_rows.values()], TRADE_SCHEMA)
     tagged = rc.tag_events(edf, "seq").unionByName(rc.tag_stored(sdf, None))
 
-    want_final = sorted((tuple(norm(f[c]) for c in TRADE_COLUMNS) for f in finals.values()), key=repr)
-    got_final = sorted((tuple(norm(x) for x in r) for r in rc.settle(tagged, process_date=D, scope=scope).collect()), key=repr)
+    want_final = sorted((tuple(norm(f[c]) for c in TRADE_COLUMNS) for f in finals.values()), key=row_key)
+    got_final = sorted((tuple(norm(x) for x in r) for r in rc.settle(tagged, process_date=D, scope=scope).collect()), key=row_key)
     assert got_final == want_final
 
     dec = rc.decide(tagged, process_date=D, hot_rows=hot)
@@ -58,4 +58,4 @@ def test_rules_match_sequential_walk(spark, events, stored, scope, hot):
 
     if scope == "touched":
         via = rc.settle_from_decisions(dec, tagged.where(F.col("src") == 0), process_date=D)
-        assert sorted((tuple(norm(x) for x in r) for r in via.collect()), key=repr) == want_final
+        assert sorted((tuple(norm(x) for x in r) for r in via.collect()), key=row_key) == want_final

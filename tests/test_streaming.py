@@ -13,7 +13,7 @@ import pytest
 
 import rules_model
 import trade_record_model as model
-from helpers import duck, duck_rows, norm, rows
+from helpers import assert_same, duck, duck_rows, norm, row_key, rows
 from tradeweave.plans import ingest, reports
 from tradeweave.schema import TRADE_COLUMNS
 from tradeweave.session import fresh_dir
@@ -91,13 +91,13 @@ WINDOW_SQL = "time_bucket(INTERVAL 5 MINUTE, publish_ts, TIMESTAMPTZ '1970-01-01
 def test_tumbling_window_counts(spark, sf01):
     sql = f"""SELECT {WINDOW_SQL} AS ws, {WINDOW_SQL} + INTERVAL 5 MINUTE, count(*), count(DISTINCT msg_id),
                      count(DISTINCT key) FROM trade_messages GROUP BY 1"""
-    assert rows(jobs.tumbling_window(spark, sf01)) == duck_rows(duck(sf01), sql)
+    assert_same(rows(jobs.tumbling_window(spark, sf01)), duck_rows(duck(sf01), sql))
 
 
 def test_portfolio_volume(spark, sf01):
     sql = f"""SELECT {WINDOW_SQL} AS ws, {WINDOW_SQL} + INTERVAL 5 MINUTE, portfolio, count(*), count(DISTINCT trade_id),
                      sum(CAST(quantity AS DOUBLE) * price) FROM trade_events GROUP BY 1, 3"""
-    assert rows(jobs.stream_window_portfolio_volume(spark, sf01)) == duck_rows(duck(sf01), sql)
+    assert_same(rows(jobs.stream_window_portfolio_volume(spark, sf01)), duck_rows(duck(sf01), sql))
 
 
 def test_approx_distinct_within_five_percent(spark, sf01):
@@ -171,7 +171,7 @@ def test_windowed_reconcile_matches_model(spark, sf001):
                 once=True, finish=False, max_files=1)
     _drop_last_commit(root)
     sr.windowed(spark, src, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root, max_files=1)
-    assert rows(sr.windowed_valid(spark, root)) == sorted(want_valid, key=repr)
+    assert rows(sr.windowed_valid(spark, root)) == sorted(want_valid, key=row_key)
     got_rej = collections.Counter((r.window_start, r.reason, r.trade_id) for r in sr.windowed_rejected(spark, root).collect())
     assert got_rej == want_rej
 
@@ -179,7 +179,7 @@ def test_windowed_reconcile_matches_model(spark, sf001):
 def test_windowed_jobs_agree(spark, sf001):
     valid = rows(sr.stream_reconcile_windows(spark, sf001))
     table_rows = rows(sr.stream_valid_to_table(spark, sf001))
-    assert table_rows == sorted((r[2:] for r in valid), key=repr)
+    assert table_rows == sorted((r[2:] for r in valid), key=row_key)
     counts = sr.stream_rejection_counts(spark, sf001)
     assert counts.agg({"n_rejected": "sum"}).first()[0] > 0
 
@@ -219,7 +219,7 @@ def test_carry_state_matches_sequential_windows(spark, data_root, which):
     _drop_last_commit(root)
     sr.carry_state(spark, src, tables.trade_book(spark, d), D, "2026-03-09 12:00:00", root=root)
     got = rows(sr.carry_state_book(spark, root))
-    assert got == sorted((tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in want_book.values()), key=repr)
+    assert got == sorted((tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in want_book.values()), key=row_key)
     trade_of = {e["seq"]: e["trade_id"] for e in events}
     got_audit = collections.Counter((r.payload.trade_id, r.reason) for r in sr.carry_state_audit(spark, root).collect())
     want = collections.Counter()

@@ -14,6 +14,7 @@ from ..schema import AUDIT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from ..session import ensure_checkpoint_dir, fresh_dir, fresh_table_name
 from ..sources import files, landing, messages, sinks, tables
 from . import PROCESS_DATE, RUN_TIMESTAMP
+from . import reconcile as _reconcile_sql
 from .reconcile import reconcile_trades, rejection_audit
 
 
@@ -141,3 +142,16 @@ def run_batch(
         landing.quarantine(lines), quarantine_table or fresh_table_name("quarantined_lines"), f"{root}/quarantine"
     )
     return sinks.read_published_jsonl(spark, f"{root}/valid", TRADE_SCHEMA)
+
+
+# SQL statements of the results (DuckDB dialect) over views named after the
+# tables: each sink must read back exactly what it was given.
+SINK_VALID_SQL = _reconcile_sql.RECONCILE_TOUCHED_SQL
+SINK_REJECTED_SQL = _reconcile_sql.REJECTION_AUDIT_SQL
+SINK_REJECTED_TABLE_SQL = (
+    "SELECT *, DATE '2026-03-09' AS rejected_date FROM (" + _reconcile_sql.REJECTION_AUDIT_SQL + ")"
+)
+EXPORT_BOOK_SQL = """
+SELECT trade_id, portfolio, counterparty, instrument, quantity, price, version, trade_date, maturity_date,
+       updated_at, status FROM trade_book
+"""

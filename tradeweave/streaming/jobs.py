@@ -284,3 +284,24 @@ def approx_distinct_trades_per_window(
     latest = rows.groupBy("window_start").agg(F.max(F.struct("batch", "n_rows", "n_trades_est")).alias("_l"))
     return latest.select("window_start", F.col("_l.n_rows").alias("n_rows"), F.col("_l.n_trades_est").alias("n_trades_est"))
 
+
+
+# SQL statements of the results (DuckDB dialect) over views named after the
+# tables, once every window has closed.
+_WINDOW = "time_bucket(INTERVAL 5 MINUTE, publish_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
+
+TUMBLING_WINDOW_SQL = f"""
+SELECT {_WINDOW} AS window_start, {_WINDOW} + INTERVAL 5 MINUTE AS window_end, count(*) AS n_messages,
+       count(DISTINCT msg_id) AS n_distinct_msgs, count(DISTINCT key) AS n_keys
+FROM trade_messages GROUP BY 1
+"""
+
+PORTFOLIO_VOLUME_SQL = f"""
+SELECT {_WINDOW} AS window_start, {_WINDOW} + INTERVAL 5 MINUTE AS window_end, portfolio, count(*) AS n_events,
+       count(DISTINCT trade_id) AS n_trades, sum(CAST(quantity AS DOUBLE) * price) AS notional
+FROM trade_events GROUP BY 1, 3
+"""
+
+SCAN_EVENT_STREAM_SQL = "SELECT msg_id, publish_ts, key, value FROM trade_messages"
+
+DEDUPE_MESSAGES_SQL = "SELECT DISTINCT msg_id, publish_ts, key, value FROM trade_messages"
