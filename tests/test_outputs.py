@@ -191,3 +191,13 @@ def test_daily_states_match_sequential_runs(spark, sf001):
     assert rows(curation.book_state_by_day(spark, sf001)) == rows(written)
     last = written.where(F.col("state_date") == F.lit(dt.date(2026, 3, 9))).select(*TRADE_COLUMNS)
     assert rows(curation.daily_rollforward(spark, sf001)) == rows(last)
+
+
+def test_merge_into_book_table_is_atomic_and_idempotent(spark, sf01):
+    name = fresh_table_name("book_merge")
+    sinks.append_table(tables.trade_book(spark, sf01), name, fresh_dir(spark, name))
+    first = rows(curation.merge_into_book(spark, name, tables.trade_staging(spark, sf01)))
+    assert first == rows(books.merge_upsert(spark, sf01))
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+    assert rows(curation.merge_into_book(spark, name, tables.trade_staging(spark, sf01))) == first
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type != location

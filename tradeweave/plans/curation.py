@@ -87,6 +87,19 @@ def stage_then_merge(
     return spark.table(book_table).select(*TRADE_COLUMNS)
 
 
+def merge_into_book(spark: SparkSession, book_table: str, staging: DataFrame, root: str | None = None) -> DataFrame:
+    """Upsert the staged rows (reduced to one per trade) into the curated book table.
+
+    The merged book is written to a new folder and the table's location is
+    switched to it in one catalog operation, so readers see the old book or
+    the new one. Merging the same staging again leaves the book unchanged.
+    """
+    source = merge.latest_staged(staging)
+    merged = merge.merge(spark.table(book_table).select(*TRADE_COLUMNS), source)
+    sinks.replace_table(merged, book_table, root or fresh_dir(spark, f"{book_table}-versions"))
+    return spark.table(book_table).select(*TRADE_COLUMNS)
+
+
 def expire_book(spark: SparkSession, book_table: str, process_date=PROCESS_DATE, root: str | None = None) -> DataFrame:
     """Rewrite the curated book with statuses recomputed from maturity."""
     swept = snap.expire_sweep(spark.table(book_table).select(*TRADE_COLUMNS), process_date)
