@@ -40,7 +40,9 @@ def test_maturity_filter_reaches_the_scan(spark, sf001):
 
 
 def test_decoding_has_no_python_and_prunes_columns(spark, sf001):
-    df = ingest.normalize_trades(spark, sf001)
+    from tradeweave.sources import messages, tables
+
+    df = messages.normalize(tables.trade_messages(spark, sf001))
     plan = _plan(df)
     assert "Python" not in plan
     assert "ArrowEval" not in plan

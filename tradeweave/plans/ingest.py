@@ -7,18 +7,48 @@ from pyspark.sql import functions as F
 
 from ..functions import encode
 from ..operators import reconcile as rc
-from ..sources import landing, messages, tables
+from ..session import fresh_dir, fresh_table_name
+from ..sources import landing, messages, sinks, tables
 from ..schema import TRADE_COLUMNS
 
 
+def _route(decoded: DataFrame, valid_cols: list, bad_cols: list, root: str) -> tuple[str, str]:
+    """Write the valid rows and the quarantined rows of one decode pass.
+
+    The decoded frame is kept for the two writes, so every record is decoded
+    once; a bad record never stops the run.
+    """
+    decoded = decoded.persist()
+    decoded.where(F.col("reason").isNull()).select(*valid_cols).write.mode("errorifexists").parquet(f"{root}/valid")
+    decoded.where(F.col("reason").isNotNull()).select(*bad_cols).write.mode("errorifexists").parquet(
+        f"{root}/quarantine"
+    )
+    decoded.unpersist()
+    return f"{root}/valid", f"{root}/quarantine"
+
+
+MESSAGE_VALID = ["msg_id", "publish_ts", *TRADE_COLUMNS]
+MESSAGE_BAD = ["msg_id", "publish_ts", "key", "value_text", "reason"]
+LINE_VALID = ["file_name", "line_no", *TRADE_COLUMNS]
+LINE_BAD = ["file_name", "line_no", "line", "reason"]
+
+
+def route_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[str, str]:
+    """Decode every message once into typed trades and a dead-letter output."""
+    root = root or fresh_dir(spark, "messages")
+    return _route(messages.decoded(tables.trade_messages(spark, tables_dir)), MESSAGE_VALID, MESSAGE_BAD, root)
+
+
 def normalize_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid trade messages as typed trades."""
-    return messages.normalize(tables.trade_messages(spark, tables_dir))
+    """Valid trade messages as typed trades; invalid ones are diverted to the dead-letter output."""
+    valid, _ = route_messages(spark, tables_dir)
+    return spark.read.parquet(valid)
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that are not valid trades, with the reason (dead-letter output)."""
-    return messages.quarantine(tables.trade_messages(spark, tables_dir))
+    """The dead-letter output: messages that are not valid trades, with the reason."""
+    _, bad = route_messages(spark, tables_dir)
+    return spark.read.parquet(bad)
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,19 +76,33 @@ def numeric_trade_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.numeric_ids(tables.trade_messages(spark, tables_dir), tables.trade_snapshot(spark, tables_dir))
 
 
+def route_lines(spark: SparkSession, tables_dir: str, prefix: str | None, root: str | None = None) -> tuple[str, str]:
+    """Decode the non-blank landed lines (of files under ``prefix``) into typed
+    trades and quarantined lines, in one pass."""
+    lines = tables.landing_lines(spark, tables_dir)
+    if prefix is not None:
+        lines = lines.where(F.col("file_name").startswith(prefix))
+    root = root or fresh_dir(spark, "landed-lines")
+    return _route(landing.decoded(lines), LINE_VALID, LINE_BAD, root)
+
+
 def scan_events_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trade events from the landed hourly event files."""
-    return landing.events(tables.landing_lines(spark, tables_dir))
+    """Typed trade events from the landed hourly event files; invalid lines are quarantined."""
+    valid, _ = route_lines(spark, tables_dir, landing.EVENTS_PREFIX)
+    return spark.read.parquet(valid)
 
 
 def scan_snapshot_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed stored trades from the landed snapshot export, in file order."""
-    return landing.snapshot(tables.landing_lines(spark, tables_dir))
+    """Typed stored trades from the landed snapshot export, in file order; invalid lines are quarantined."""
+    valid, _ = route_lines(spark, tables_dir, landing.SNAPSHOT_PREFIX)
+    return spark.read.parquet(valid)
 
 
-def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every non-blank landed line that is not a valid trade, with the reason."""
-    return landing.quarantine(tables.landing_lines(spark, tables_dir))
+def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Every non-blank landed line that is not a valid trade, appended to a quarantine table."""
+    table = table or fresh_table_name("quarantined_lines")
+    sinks.append_table(landing.quarantine(tables.landing_lines(spark, tables_dir)), table, fresh_dir(spark, table))
+    return spark.table(table).select(*LINE_BAD)
 
 
 def validate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
