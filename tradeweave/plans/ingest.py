@@ -116,7 +116,7 @@ def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select("snap_seq", encode.trade_json().alias("json"))
 
 
-def hourly_file_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_file_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One independent reconciliation per hourly event file, all against the same snapshot.
 
     Runs are keyed by (file_name, trade_id) and use the date in the file's
@@ -135,6 +135,10 @@ def hourly_file_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = ev.select("file_name", "trade_id").distinct()
     seeds = rc.tag_stored(runs.join(stored, "trade_id"), None, extra=["file_name"])
     run_date = landing.run_date(F.col("file_name"))
-    return rc.settle(
+    final = rc.settle(
         events.unionByName(seeds), keys=["file_name", "trade_id"], process_date=run_date, scope="touched"
     )
+    # One output set per run: a partition per event file.
+    out = root or fresh_dir(spark, "hourly-runs")
+    final.withColumn("run", F.col("file_name")).write.mode("errorifexists").partitionBy("run").parquet(out)
+    return spark.read.parquet(out).select("file_name", *TRADE_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audit, reconcile as rc
 from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION, TRADE_COLUMNS, VALID
+from ..session import ensure_checkpoint_dir, fresh_dir
 from ..sources import tables
 from . import PROCESS_DATE, RUN_TIMESTAMP
 
@@ -105,17 +106,27 @@ def accept_or_replace(spark: SparkSession, tables_dir: str, process_date=PROCESS
 
 
 def split_outputs(
-    spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE
+    spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE, root: str | None = None
 ) -> DataFrame:
-    """Valid and rejected outputs routed from one decision frame."""
+    """Valid and rejected outputs written from one decision pass, read back as one list.
+
+    The decision frame is checkpointed to the shared folder once; the valid
+    rows (final state per trade) and the rejected rows are both routed from
+    it, then written side by side.
+    """
+    ensure_checkpoint_dir(spark)
+    root = root or fresh_dir(spark, "split-outputs")
     tagged = tagged_inputs(spark, tables_dir)
-    dec = rc.decide(tagged, process_date=process_date)
+    dec = rc.decide(tagged, process_date=process_date).checkpoint(eager=True)
     valid = rc.settle_from_decisions(dec, tagged.where(F.col("src") == 0), process_date=process_date)
-    rej = rc.rejected(dec)
-    return valid.select(
-        F.lit("valid").alias("output"), "trade_id", "version", F.lit(None).cast("string").alias("reason")
-    ).unionByName(
-        rej.select(F.lit("rejected").alias("output"), "trade_id", "version", F.col("decision").alias("reason"))
+    valid.select("trade_id", "version").write.mode("errorifexists").parquet(f"{root}/valid")
+    rc.rejected(dec).select("trade_id", "version", F.col("decision").alias("reason")).write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/rejected")
+    return (
+        spark.read.parquet(f"{root}/valid")
+        .select(F.lit("valid").alias("output"), "trade_id", "version", F.lit(None).cast("string").alias("reason"))
+        .unionByName(spark.read.parquet(f"{root}/rejected").select(F.lit("rejected").alias("output"), "*"))
     )
 
 
