@@ -59,3 +59,16 @@ def test_rules_match_sequential_walk(spark, events, stored, scope, hot):
     if scope == "touched":
         via = rc.settle_from_decisions(dec, tagged.where(F.col("src") == 0), process_date=D)
         assert sorted((tuple(norm(x) for x in r) for r in via.collect()), key=row_key) == want_final
+
+
+def test_partitioning_changes_nothing(spark, sf001):
+    """Spreading or reordering the inputs across partitions leaves decisions and final rows unchanged."""
+    from helpers import rows
+    from tradeweave.plans import reconcile
+
+    tagged = reconcile.tagged_inputs(spark, sf001)
+    shuffled = tagged.repartition(7, "version").sortWithinPartitions(F.rand(3))
+    assert rows(rc.settle(tagged, process_date="2026-03-09")) == rows(rc.settle(shuffled, process_date="2026-03-09"))
+    cols = ["seq", "trade_id", "prior_version", "seq_in_key", "decision"]
+    assert rows(rc.decide(tagged, process_date="2026-03-09").select(*cols)) == rows(
+        rc.decide(shuffled, process_date="2026-03-09", hot_rows=0).select(*cols))
