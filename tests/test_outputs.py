@@ -201,3 +201,14 @@ def test_merge_into_book_table_is_atomic_and_idempotent(spark, sf01):
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
     assert rows(curation.merge_into_book(spark, name, tables.trade_staging(spark, sf01))) == first
     assert spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type != location
+
+
+def test_bucketed_book_merges_without_shuffling_the_book(spark, sf01):
+    name = fresh_table_name("book_bucketed")
+    sinks.create_bucketed_table(tables.trade_book(spark, sf01), name, fresh_dir(spark, name), 8)
+    source = merge.latest_staged(tables.trade_staging(spark, sf01))
+    plan = merge.merge(spark.table(name), source)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    got = rows(curation.merge_into_book(spark, name, tables.trade_staging(spark, sf01)))
+    assert got == rows(books.merge_upsert(spark, sf01))
+    assert sinks.bucket_spec(spark, name) == (8, ["trade_id"])

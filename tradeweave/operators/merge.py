@@ -23,17 +23,30 @@ def latest_staged(staging: DataFrame) -> DataFrame:
     """
     row = F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("row")
     best = F.max(F.struct("version", "loaded_at", "run_id", row)).alias("_best")
+    # The grouping key itself is kept (not its copy inside the struct), so the
+    # result stays hash-partitioned by trade_id for the merge join.
     return staging.groupBy("trade_id").agg(best).select(
         F.col("_best.run_id").alias("run_id"),
         F.col("_best.loaded_at").alias("loaded_at"),
-        *[F.col(f"_best.row.{c}").alias(c) for c in TRADE_COLUMNS],
+        *[F.col("trade_id") if c == "trade_id" else F.col(f"_best.row.{c}").alias(c) for c in TRADE_COLUMNS],
     )
 
 
 def _joined(book: DataFrame, source: DataFrame) -> DataFrame:
-    t = book.select(F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("t"), F.col("trade_id").alias("_k"))
-    s = source.select(F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("s"), F.col("trade_id").alias("_k"))
-    return t.join(s, "_k", "full_outer")
+    """Full outer join on trade_id with each side's row as a struct (``t``, ``s``).
+
+    The key columns keep their identity through the join, so a book bucketed
+    or already partitioned by trade_id is joined without being shuffled.
+    """
+    b, src = book.alias("_book"), source.alias("_src")
+    j = b.join(src, F.col("_book.trade_id") == F.col("_src.trade_id"), "full_outer")
+    has_t = F.col("_book.trade_id").isNotNull()
+    has_s = F.col("_src.trade_id").isNotNull()
+    return j.select(
+        F.coalesce(F.col("_book.trade_id"), F.col("_src.trade_id")).alias("_k"),
+        F.when(has_t, F.struct(*[F.col(f"_book.{c}").alias(c) for c in TRADE_COLUMNS])).alias("t"),
+        F.when(has_s, F.struct(*[F.col(f"_src.{c}").alias(c) for c in TRADE_COLUMNS])).alias("s"),
+    )
 
 
 def _guard() -> F.Column:

@@ -84,7 +84,8 @@ def latest_stored(snapshot: DataFrame, seq: str = "snap_seq") -> DataFrame:
     """
     best = F.max(F.struct(F.col(seq).alias("seq"), *[F.col(c) for c in TRADE_COLUMNS])).alias("_best")
     return snapshot.groupBy("trade_id").agg(best).select(
-        F.col("_best.seq").alias(seq), *[F.col(f"_best.{c}").alias(c) for c in TRADE_COLUMNS]
+        F.col("_best.seq").alias(seq),
+        *[F.col("trade_id") if c == "trade_id" else F.col(f"_best.{c}").alias(c) for c in TRADE_COLUMNS],
     )
 
 

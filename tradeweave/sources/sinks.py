@@ -126,14 +126,42 @@ def append_table(
     writer.saveAsTable(table)
 
 
+def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
+    """(number of buckets, bucket columns) of a catalog table, or None when it is not bucketed."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip(" `[]") for c in info.get("Bucket Columns", "").strip("[]").split(",") if c.strip(" `[]")]
+    return int(info["Num Buckets"]), cols
+
+
+def create_bucketed_table(df: DataFrame, table: str, location: str, buckets: int, key: str = "trade_id") -> None:
+    """Create ``table`` at ``location`` bucketed and sorted by ``key``.
+
+    Joins on ``key`` with a table bucketed this way shuffle only the other side.
+    """
+    df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(table)
+
+
 def replace_table(df: DataFrame, table: str, root: str) -> str:
     """Replace a table's contents atomically: write a new folder, then switch the location.
 
-    Returns the new location. The previous folder is left in place.
+    A bucketed table keeps its bucketing: the new folder is written with the
+    same bucket layout before the switch. Returns the new location. The
+    previous folder is left in place.
     """
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.write.format("parquet").save(location)
+    spec = bucket_spec(spark, table) if spark.catalog.tableExists(table) else None
+    if spec is not None:
+        staging = f"{table}_v{uuid.uuid4().hex[:8]}"
+        df.write.format("parquet").bucketBy(spec[0], *spec[1]).sortBy(*spec[1]).option("path", location).saveAsTable(
+            staging
+        )
+        # The staging entry only named the new folder; the folder itself stays.
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        df.write.format("parquet").save(location)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
