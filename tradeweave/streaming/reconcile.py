@@ -18,6 +18,7 @@ committed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,41 +203,82 @@ def carry_state(
     root: str | None = None,
     max_files_per_trigger: int | None = 1,
     once: bool = False,
+    buckets: int | None = None,
 ) -> str:
     """Reconcile each micro-batch of trade events against the latest book and merge it in.
 
     Book versions live in ``book/batch=<id>`` (``batch=-1`` is the initial
-    book) and rejections in ``audit/batch=<id>``. Returns the output root.
+    book), bucketed by trade_id, so joining a micro-batch with the book and
+    merging into it shuffle only the micro-batch. Rejections go to
+    ``audit/batch=<id>``. Returns the output root.
     """
     root = root or fresh_dir(spark, "carry-state")
-    initial = runtime.batch_folder(f"{root}/book", -1)
-    if not runtime.committed(spark, initial):
-        initial_book.select(*TRADE_COLUMNS).write.mode("append").parquet(initial)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_book_version(spark, initial_book.select(*TRADE_COLUMNS), runtime.batch_folder(f"{root}/book", -1), n)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         target = runtime.batch_folder(f"{root}/book", batch_id)
-        if runtime.committed(spark, target):
+        if book_version_committed(spark, target):
             return
         prev = latest_book_path(spark, root, before=batch_id)
-        book = spark.read.parquet(prev)
+        book, table = read_book_version(spark, prev, n)
         events = batch.withColumn("window_start", window_start("publish_ts")).persist()
         decisions, new_book = reconcile_windows(events, book, process_date)
         rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
         runtime.write_once(rejected, runtime.batch_folder(f"{root}/audit", batch_id))
-        runtime.write_once(new_book, target)
+        write_book_version(spark, new_book, target, n)
         events.unpersist()
+        spark.sql(f"DROP TABLE {table}")
 
     stream = runtime.read_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger)
     runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
     return root
 
 
+COMMITTED = "_COMMITTED"
+
+
+def book_version_committed(spark: SparkSession, folder: str) -> bool:
+    return sinks.exists(spark, f"{folder}/{COMMITTED}")
+
+
+def write_book_version(spark: SparkSession, book: DataFrame, folder: str, buckets: int) -> None:
+    """Write one book version bucketed by trade_id, exactly once.
+
+    Each attempt writes its own sub-folder; a marker naming the finished
+    attempt commits the version, so a retried batch never sees a half-written
+    book and nothing has to be deleted.
+    """
+    if book_version_committed(spark, folder):
+        return
+    attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+    staging = fresh_table_name("book_version")
+    book.write.format("parquet").bucketBy(buckets, "trade_id").sortBy("trade_id").option(
+        "path", attempt
+    ).saveAsTable(staging)
+    # The catalog entry only named the new folder; the folder itself stays.
+    spark.sql(f"DROP TABLE {staging}")
+    sinks._write_text(spark, f"{folder}/{COMMITTED}", attempt)
+
+
+def read_book_version(spark: SparkSession, folder: str, buckets: int) -> tuple[DataFrame, str]:
+    """A committed book version as a bucketed table; returns (frame, table name to drop after use)."""
+    attempt = sinks._read_text(spark, f"{folder}/{COMMITTED}").strip()
+    table = fresh_table_name("book_read")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADE_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (trade_id) SORTED BY (trade_id) "
+        f"INTO {buckets} BUCKETS LOCATION '{attempt}'"
+    )
+    return spark.table(table).select(*TRADE_COLUMNS), table
+
+
 def _batches(spark: SparkSession, root: str) -> list[int]:
     fs, pattern = sinks._fs(spark, f"{root.rstrip('/')}/batch=*")
     found = []
     for status in fs.globStatus(pattern) or []:
         name = status.getPath().getName()
-        if runtime.committed(spark, status.getPath().toString()):
+        if book_version_committed(spark, status.getPath().toString()):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -247,7 +289,8 @@ def latest_book_path(spark: SparkSession, root: str, before: int | None = None)
 
 
 def carry_state_book(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(latest_book_path(spark, root)).select(*TRADE_COLUMNS)
+    attempt = sinks._read_text(spark, f"{latest_book_path(spark, root)}/{COMMITTED}").strip()
+    return spark.read.parquet(attempt).select(*TRADE_COLUMNS)
 
 
 def carry_state_audit(spark: SparkSession, root: str) -> DataFrame:
