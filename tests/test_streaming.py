@@ -96,7 +96,8 @@ def test_tumbling_window_counts(spark, sf01):
 
 def test_portfolio_volume(spark, sf01):
     sql = f"""SELECT {WINDOW_SQL} AS ws, {WINDOW_SQL} + INTERVAL 5 MINUTE, portfolio, count(*), count(DISTINCT trade_id),
-                     sum(CAST(quantity AS DOUBLE) * price) FROM trade_events GROUP BY 1, 3"""
+                     CAST(sum(CAST(CAST(quantity AS DOUBLE) * price AS DECIMAL(38, 6))) AS DOUBLE)
+              FROM trade_events GROUP BY 1, 3"""
     assert_same(rows(jobs.stream_window_portfolio_volume(spark, sf01)), duck_rows(duck(sf01), sql))
 
 

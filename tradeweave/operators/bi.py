@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 
 
+def exact_sum(value: F.Column) -> F.Column:
+    """Sum of doubles accumulated exactly (as decimals) and rounded once to a double.
+
+    The result does not depend on how rows are spread over partitions or in
+    which order they are added, unlike a running double sum.
+    """
+    return F.sum(value.cast("decimal(38,6)")).cast("double")
+
+
 def _has_notional() -> F.Column:
     return F.col("quantity").isNotNull() & F.col("price").isNotNull()
 
@@ -14,7 +23,7 @@ def _has_notional() -> F.Column:
 def exposure(book: DataFrame) -> DataFrame:
     """Live trades and gross notional per (portfolio, counterparty)."""
     live = book.where(F.col("status") == "VALID")
-    gross = F.sum(F.when(_has_notional(), F.abs(F.col("quantity").cast("double") * F.col("price"))))
+    gross = exact_sum(F.when(_has_notional(), F.abs(F.col("quantity").cast("double") * F.col("price"))))
     return live.groupBy("portfolio", "counterparty").agg(
         F.count(F.lit(1)).alias("n_trades"), gross.alias("gross_notional")
     )
@@ -23,7 +32,7 @@ def exposure(book: DataFrame) -> DataFrame:
 def maturity_ladder(book: DataFrame) -> DataFrame:
     """Trades and signed notional by maturity month and instrument."""
     rows = book.where(F.col("maturity_date").isNotNull())
-    notional = F.sum(F.when(_has_notional(), F.col("quantity").cast("double") * F.col("price")))
+    notional = exact_sum(F.when(_has_notional(), F.col("quantity").cast("double") * F.col("price")))
     return rows.groupBy(F.date_format("maturity_date", "yyyy-MM").alias("maturity_month"), "instrument").agg(
         F.count(F.lit(1)).alias("n_trades"), notional.alias("notional")
     )
@@ -33,7 +42,7 @@ def top_counterparties(book: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` counterparties by gross notional of live trades (ties by name)."""
     live = book.where((F.col("status") == "VALID") & F.col("counterparty").isNotNull() & _has_notional())
     g = live.groupBy("counterparty").agg(
-        F.sum(F.abs(F.col("quantity").cast("double") * F.col("price"))).alias("gross_notional"),
+        exact_sum(F.abs(F.col("quantity").cast("double") * F.col("price"))).alias("gross_notional"),
         F.count(F.lit(1)).alias("n_trades"),
     )
     ordering = [F.col("gross_notional").desc(), F.col("counterparty").asc()]

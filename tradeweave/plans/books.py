@@ -120,7 +120,8 @@ FROM trade_book t FULL OUTER JOIN s ON t.trade_id = s.trade_id
 
 BOOK_EXPOSURE_SQL = """
 SELECT portfolio, counterparty, count(*) AS n_trades,
-       sum(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL THEN abs(quantity * price) END) AS gross_notional
+       CAST(sum(CAST(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL THEN abs(CAST(quantity AS DOUBLE) * price) END
+                AS DECIMAL(38, 6))) AS DOUBLE) AS gross_notional
 FROM trade_book WHERE status = 'VALID' GROUP BY portfolio, counterparty
 """
 
@@ -186,14 +187,16 @@ FROM trade_book t FULL OUTER JOIN s ON t.trade_id = s.trade_id
 
 MATURITY_LADDER_SQL = """
 SELECT strftime(maturity_date, '%Y-%m') AS maturity_month, instrument, count(*) AS n_trades,
-       sum(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL THEN quantity * price END) AS notional
+       CAST(sum(CAST(CASE WHEN quantity IS NOT NULL AND price IS NOT NULL THEN CAST(quantity AS DOUBLE) * price END
+                AS DECIMAL(38, 6))) AS DOUBLE) AS notional
 FROM trade_book WHERE maturity_date IS NOT NULL GROUP BY 1, 2
 """
 
 TOP_COUNTERPARTIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY gross_notional DESC, counterparty) AS INT) AS rank, counterparty,
        gross_notional, n_trades
-FROM (SELECT counterparty, sum(abs(quantity * price)) AS gross_notional, count(*) AS n_trades
+FROM (SELECT counterparty, CAST(sum(CAST(abs(CAST(quantity AS DOUBLE) * price) AS DECIMAL(38, 6))) AS DOUBLE)
+             AS gross_notional, count(*) AS n_trades
       FROM trade_book
       WHERE status = 'VALID' AND counterparty IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
       GROUP BY counterparty)

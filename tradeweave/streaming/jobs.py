@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import audit, reconcile as rc
+from ..operators.bi import exact_sum
 from ..schema import (
     AUDIT_SCHEMA,
     EVENT_SCHEMA,
@@ -246,7 +247,7 @@ def stream_window_portfolio_volume(spark: SparkSession, tables_dir: str) -> Data
     return rows.groupBy("window_start", "portfolio").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("trade_id").alias("n_trades"),
-        F.sum(F.col("quantity").cast("double") * F.col("price")).alias("notional"),
+        exact_sum(F.col("quantity").cast("double") * F.col("price")).alias("notional"),
     ).select(
         "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
@@ -298,7 +299,8 @@ FROM trade_messages GROUP BY 1
 
 PORTFOLIO_VOLUME_SQL = f"""
 SELECT {_WINDOW} AS window_start, {_WINDOW} + INTERVAL 5 MINUTE AS window_end, portfolio, count(*) AS n_events,
-       count(DISTINCT trade_id) AS n_trades, sum(CAST(quantity AS DOUBLE) * price) AS notional
+       count(DISTINCT trade_id) AS n_trades,
+       CAST(sum(CAST(CAST(quantity AS DOUBLE) * price AS DECIMAL(38, 6))) AS DOUBLE) AS notional
 FROM trade_events GROUP BY 1, 3
 """
 
