@@ -8,7 +8,6 @@ committed work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,10 +66,6 @@ def fresh_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 __all__ = [
     "use_utc",
     "shared_root",
@@ -78,5 +73,4 @@ __all__ = [
     "fresh_dir",
     "fresh_table_name",
     "local_path",
-    "is_local_fs",
 ]
