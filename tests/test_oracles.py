@@ -41,5 +41,7 @@ def test_chunked_scans_match_result_sql(spark, tables_dir):
     try:
         prefix.HOT_KEY_ROWS = 1
         assert rows(reports.out_of_order_events(spark, tables_dir)) == duck_rows(duck(tables_dir), reports.OUT_OF_ORDER_SQL)
+        assert rows(reports.trade_version_history(spark, tables_dir)) == duck_rows(
+            duck(tables_dir), reports.TRADE_VERSION_HISTORY_SQL)
     finally:
         prefix.HOT_KEY_ROWS = old

@@ -28,12 +28,15 @@ MAX_HOT_KEYS = 10_000
 AUTO = "auto"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS):
-    """The keys holding at least ``min_rows`` rows, at most ``max_keys`` of them.
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = None, max_keys: int = MAX_HOT_KEYS):
+    """The keys holding at least ``min_rows`` rows (default ``HOT_KEY_ROWS``), at
+    most ``max_keys`` of them.
 
     Counting is a partial aggregation (one small row per key and partition is
     shuffled) and the result is bounded by ``max_keys``.
     """
+    if min_rows is None:
+        min_rows = HOT_KEY_ROWS
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(min_rows))
     return counts.orderBy(F.col("_n").desc()).limit(max_keys).select(*keys).collect()
 

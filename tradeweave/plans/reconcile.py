@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit, reconcile as rc
+from ..operators.prefix import AUTO
 from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION, TRADE_COLUMNS, VALID
 from ..session import ensure_checkpoint_dir, fresh_dir
 from ..sources import tables
@@ -26,9 +27,9 @@ def raw_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.unionByName(rc.tag_stored(tables.trade_snapshot(spark, tables_dir), "snap_seq"))
 
 
-def decisions(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
+def decisions(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE, hot_rows=AUTO) -> DataFrame:
     """Every event row with its prior version, position and decision."""
-    return rc.decide(tagged_inputs(spark, tables_dir), process_date=process_date)
+    return rc.decide(tagged_inputs(spark, tables_dir), process_date=process_date, hot_rows=hot_rows)
 
 
 def reconcile_trades(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:

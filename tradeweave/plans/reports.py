@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile, reconcile as rc, sketches
-from ..operators.prefix import next_value
+from ..operators.prefix import hot_keys, next_value
 from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION
 from ..sources import tables
 from . import PROCESS_DATE
@@ -109,7 +109,9 @@ def trade_activity_summary(spark: SparkSession, tables_dir: str, process_date=PR
 
 def trade_version_history(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
     """Validity intervals of every accepted version of each trade."""
-    acc = decisions(spark, tables_dir, process_date).where(F.col("decision").isin(*ACCEPTED))
+    # Hot trades are counted once and used by both ordered scans.
+    hot = hot_keys(tables.trade_events(spark, tables_dir), ["trade_id"])
+    acc = decisions(spark, tables_dir, process_date, hot_rows=hot).where(F.col("decision").isin(*ACCEPTED))
     acc = acc.dropDuplicates(["seq"])
     order = [F.col("updated_at"), F.col("version"), F.col("seq")]
     hist = next_value(
@@ -119,6 +121,7 @@ def trade_version_history(spark: SparkSession, tables_dir: str, process_date=PRO
         order=order,
         value=F.col("updated_at"),
         out="valid_to",
+        hot_rows=hot,
     )
     return hist.select(
         F.col("seq").alias("ingest_seq"), "trade_id", "version", "price",
