@@ -171,29 +171,32 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_passages(rows: DataFrame, text: str, items: DataFrame, item_key: str, item_text: str, keep: list[str] | None = None, window: int = WINDOW_WORDS) -> DataFrame:
-    """Struct ``row`` and struct ``found`` (n_words, spans, items) per row.
+def find_passages(rows: DataFrame, text: str, items: DataFrame, item_key: str, item_text: str, keep: list[str] | None = None, window: int = WINDOW_WORDS, clean: bool = False) -> DataFrame:
+    """Struct ``row`` and struct ``found`` (n_words, spans, items, cleaned) per row.
 
     ``spans`` are the word ranges covered by any run of ``window`` consecutive
     words of an item, or by a whole shorter item; ``items`` are the keys of items
     that have such a run in the text, as sorted strings. Null texts and null
-    items have no words; items with a null key mark words but are not listed.
+    items have no words; items with a null key mark words but are not listed. ``cleaned`` is the text
+    without the covered words if ``clean`` asks for it, else null.
     """
     sc = rows.sparkSession.sparkContext
     keep = list(rows.columns if keep is None else keep)
     blocks = [sc.broadcast(b) for b in benchmark_blocks(items, item_key, item_text, window)]
 
     def work(column: pa.Array) -> list[list]:
-        counts, spans, names = [], [], []
+        counts, spans, names, cleaned = [], [], [], []
         for data in as_bytes(column):
             words = words_of(data)
             found = [b.value.scan(words) for b in blocks]
+            covered = merged(s for f, _ in found for s in f)
             counts.append(len(words))
-            spans.append([{"first": a, "stop": b} for a, b in merged(s for f, _ in found for s in f)])
+            spans.append([{"first": a, "stop": b} for a, b in covered])
+            cleaned.append(without_spans(data, covered).decode() if clean else None)
             names.append(sorted({n for _, f in found for n in f if n is not None}))
-        return [counts, spans, names]
+        return [counts, spans, names, cleaned]
 
-    return map_texts(rows, text, work, "n_words long, spans array<struct<first:long,stop:long>>, items array<string>", keep)
+    return map_texts(rows, text, work, "n_words long, spans array<struct<first:long,stop:long>>, items array<string>, cleaned string", keep)
 
 
 def hit_words(spans: F.Column) -> F.Column:
@@ -201,9 +204,10 @@ def hit_words(spans: F.Column) -> F.Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["first"])
 
 
-def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
-    """The text with the characters of the given word ranges cut out."""
-    data = text.encode()
+def without_spans(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text with everything from each range's first to its last word cut out."""
+    if not spans:
+        return data
     flags = np.frombuffer(data.translate(_LOWER), dtype=np.uint8) != 32
     edge = np.diff(np.concatenate(([0], flags, [0])).astype(np.int8))
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
@@ -211,7 +215,7 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     for first, stop in spans:
         out.append(data[at : starts[first]])
         at = ends[stop - 1]
-    return b"".join([*out, data[at:]]).decode()
+    return b"".join([*out, data[at:]])
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
