@@ -43,6 +43,7 @@ class PieceTable:
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
         self.rank = {self.names[i]: r for r, i in enumerate(order)}
         self.ids = {self.names[i]: i for i in plain}
+        self.by_rank = np.array(order, dtype=np.int32)
         self.longest = max(map(len, self.rank))
         keys = np.array([_key(np.frombuffer(p.encode("utf-32-le"), dtype="<u4")) for p in self.rank], dtype=np.uint64)
         by_key = np.argsort(keys)
@@ -67,8 +68,8 @@ class PieceTable:
             edges[rows, starts, n] = self.ranks[at[match]]
         return edges
 
-    def fold(self, words: list[str]) -> list[list[str]]:
-        """Pieces of each word: merge the neighbours of lowest rank, leftmost first."""
+    def fold(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word: merge the neighbours of lowest rank, leftmost first."""
         edges = self.lattice(words)
         lengths = np.array([len(w) for w in words])
         width = edges.shape[1]
@@ -87,7 +88,22 @@ class PieceTable:
             alive[row, middle[merge, at]] = False
             after[row, at] = end[merge, at]
             live = row
-        return [[w[i : after[k, i]] for i in np.flatnonzero(alive[k])] for k, w in enumerate(words)]
+        row, at = np.nonzero(alive)
+        ranks = edges[row, at, after[row, at] - at]
+        known = ranks < _NONE
+        packed = self.by_rank[np.where(known, ranks, 0)].tobytes()
+        ends = 4 * np.cumsum(np.bincount(row, minlength=len(words)))
+        out = [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        for k in np.unique(row[~known]):
+            out[k] = self.pack([words[k][i : after[k, i]] for i in np.flatnonzero(alive[k])])
+        return out
+
+    def pack(self, pieces: list[str]) -> bytes:
+        """Ids of pieces; a character without a piece is written byte by byte."""
+        ids: list[int] = []
+        for piece in pieces:
+            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+        return np.array(ids, dtype=np.int32).tobytes()
 
     def merge(self, word: str) -> list[str]:
         """The same merges for one long word, in nearly linear time."""
@@ -120,12 +136,8 @@ class PieceTable:
         words.sort(key=len)
         short = [w for w in words if len(w) <= LATTICE_CHARS]
         found = [p for i in range(0, len(short), 4000) for p in self.fold(short[i : i + 4000])]
-        found += [self.merge(w) for w in words[len(short) :]]
-        for word, pieces in zip(words, found):
-            ids: list[int] = []
-            for piece in pieces:
-                ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-            self.known[word] = np.array(ids, dtype=np.int32).tobytes()
+        found += [self.pack(self.merge(w)) for w in words[len(short) :]]
+        self.known.update(zip(words, found))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""

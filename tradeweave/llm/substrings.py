@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeweave.llm.tables import read, stored
+from tradeweave.llm.tables import read
 from tradeweave.llm.texts import as_bytes, map_texts, slices
 from tradeweave.llm.words import hash_windows, hash_words, spread_docs
 
@@ -40,10 +40,14 @@ def _hashed(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions on the cover and the hashes of the anchors there."""
+    """Positions on the cover and the 48-bit hashes of the anchors there.
+
+    Equal hashes of unlike anchors only bring windows to a needless comparison.
+    """
     anchors = hash_windows(hashes, window - PERIOD + 1, seed=2)
-    at = np.flatnonzero(np.isin(np.arange(len(anchors)) % PERIOD, COVER))
-    return at, anchors[at]
+    at = (np.arange(0, len(anchors), PERIOD)[:, None] + np.array(COVER)).ravel()
+    at = at[at < len(anchors)]
+    return at, anchors[at] >> np.uint64(16)
 
 
 def _exploded(rows: DataFrame, key: str, text: str, hashes_of, fields: str) -> DataFrame:
@@ -66,11 +70,6 @@ def _schema(fields: str, kind: pa.DataType) -> pa.Schema:
     return pa.schema([(f.split()[0], pa.int64()) for f in fields.split(", ")] + [("owner", kind)])
 
 
-def _shared(hashed: DataFrame, *keys: str) -> DataFrame:
-    """Hashes found in more than one text, with the smallest key of those texts."""
-    return hashed.groupBy(*keys).agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last").drop("last")
-
-
 def _filter_of(shared: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     """Bitmap of the shared anchors' hashes, combined on the executors."""
     slot = F.pmod(F.col("anchor"), F.lit(bits))
@@ -82,7 +81,7 @@ def _filter_of(shared: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
 
 
 def _windows_near(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.ndarray:
-    """Distinct 128-bit hashes of the windows that hold an anchor of the filter."""
+    """Distinct hashes, 64 and 31 bits, of the windows that hold an anchor of the filter."""
     if len(hashes) < window:
         return np.zeros((0, 2), dtype=np.uint64)
     at, anchors = _anchors(hashes, window)
@@ -93,8 +92,8 @@ def _windows_near(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.nda
     np.add.at(steps, np.maximum(at - PERIOD + 1, 0), 1)
     np.add.at(steps, np.minimum(at + 1, n), -1)
     near = np.cumsum(steps[:n]) > 0
-    both = np.stack([hash_windows(hashes, window, seed=3)[near], hash_windows(hashes, window, seed=4)[near]], axis=1)
-    return np.unique(both, axis=0) if len(both) else both
+    windows, at = np.unique(hash_windows(hashes, window, seed=3)[near], return_index=True)
+    return np.stack([windows, hash_windows(hashes, window, seed=4)[near][at] >> np.uint64(33)], axis=1)
 
 
 def covered(hashes: np.ndarray, removed: np.ndarray, window: int) -> np.ndarray:
@@ -114,10 +113,11 @@ def repeated_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW_
     if window < PERIOD:
         raise ValueError(f"a window holds at least {PERIOD} words")
     anchored = _exploded(rows, key, text, lambda h: np.unique(_anchors(h, window)[1])[:, None], "anchor long")
-    bitmap = rows.sparkSession.sparkContext.broadcast(_filter_of(_shared(anchored, "anchor")))
-    near = stored(_exploded(rows, key, text, lambda h: _windows_near(h, window, bitmap.value), "window long, check long"), "windows")
-    shared = stored(_shared(near, "window", "check"), "shared-windows")
-    later = near.join(shared, ["window", "check"]).where("owner > first")
+    shared = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    bitmap = rows.sparkSession.sparkContext.broadcast(_filter_of(shared))
+    near = _exploded(rows, key, text, lambda h: _windows_near(h, window, bitmap.value), "window long, check long")
+    first = F.min("owner").over(Window.partitionBy("window", "check"))
+    later = near.withColumn("first", first).where("owner > first")
     return later.groupBy("owner").agg(F.collect_list("window").alias("windows")).withColumnRenamed("owner", "key")
 
 

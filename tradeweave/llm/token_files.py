@@ -13,6 +13,7 @@ Layout: planes | documents (Arrow stream: key, n_tokens) | index (little-endian
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,7 @@ END_ID = 1
 #: Words whose ids a worker remembers; it starts anew when they are full.
 REMEMBERED = 600_000
 _SEPARATOR_EVERY = 200
+_ENDED = re.compile(rb"[A-Za-z][.,]\Z")
 
 
 class WordEncoder:
@@ -49,9 +51,15 @@ class WordEncoder:
         self.ids: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, many to a call, told apart by a special token."""
-        if len(self.ids) + len(words) > REMEMBERED:
-            self.ids.clear()
+        """Encode new words; a final stop or comma after a letter is a word of its own."""
+        ended = [w for w in words if _ENDED.search(w)]
+        stems = {w[:-1] for w in ended} | {b".", b","}
+        self._encode([w for w in {*words, *stems}.difference(ended) if w not in self.ids])
+        for word in ended:
+            self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1:]]
+
+    def _encode(self, words: list[bytes]) -> None:
+        """Encode words, many to a call, told apart by a special token."""
         plain = [w for w in words if b"<|" not in w]
         groups = [plain[i : i + _SEPARATOR_EVERY] for i in range(0, len(plain), _SEPARATOR_EVERY)]
         coded = self.tokenizer.encode_batch_fast([self.separator.join(w.decode() for w in g) for g in groups], add_special_tokens=False)
@@ -67,10 +75,9 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text."""
         split = [(t.lower() if self.lower and b"<|" not in t else t).split() for t in texts]
-        new = list({w for words in split for w in words if w not in self.ids})
-        self._learn(new)
-        if len(self.ids) <= len(new):  # the memory was cleared
-            self._learn(list({w for words in split for w in words if w not in self.ids}))
+        if len(self.ids) > REMEMBERED:
+            self.ids.clear()
+        self._learn(list({w for words in split for w in words if w not in self.ids}))
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4") for words in split]
 
 

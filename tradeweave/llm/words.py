@@ -7,9 +7,9 @@ A text is handled as UTF-8 bytes. Work arrays are bounded by ``BLOCK_BYTES``
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
 
 #: Bytes of text that are hashed at a time.
 BLOCK_BYTES = 1 << 20
@@ -81,12 +81,17 @@ def hash_words(text: bytes, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+@cache
+def _factors(length: int, seed: int) -> np.ndarray:
+    return np.random.RandomState(seed).randint(1, 2**63 - 1, length, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+
+
 def hash_windows(hashes: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words, by its first word."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    factors = np.random.RandomState(seed).randint(1, 2**63 - 1, length, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    factors = _factors(length, seed)
     total = np.zeros(n, dtype=np.uint64)
     for k in range(length):
         total += hashes[k : k + n] * factors[k]
