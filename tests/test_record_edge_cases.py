@@ -70,6 +70,13 @@ TEXTS = [
     "{" + BASE + ',"status":1}',
     "{" + BASE + ',"desk":"LDN","comment":"say \\"price\\": 5"}',
     "{" + BASE + ',"meta":{"a":[1,2]}}',
+    rec() + rec(trade_id='"T2"'),
+    rec() + "," + rec(),
+    rec() + ',"#end",' + rec(),
+    rec() + " xx }",
+    "{" + BASE + ',"version":4}',
+    rec(quantity='"12\\n"'),
+    rec(trade_date='"2026-05-01\\n"'),
 ]
 
 
@@ -81,3 +88,9 @@ def test_decoder_agrees_with_model(spark, text):
     assert out.reason == reason
     if reason is None:
         assert {k: out[k] for k in expected} == expected
+
+
+def test_nested_number_is_not_taken_for_the_field(spark):
+    text = '{"meta":{"price":1.25},' + BASE + "}"
+    df = spark.createDataFrame([(text,)], "line string")
+    assert trade_json.raw_fields(df, F.col("line")).first().price == "100.5"

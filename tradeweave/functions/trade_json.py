@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from ..schema import BAD_JSON, BAD_VALUE, MANDATORY_COLUMNS, MISSING_FIELD, TRADE_COLUMNS, VALID
 
 # Patterns of the accepted text forms.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\([0-9]+,0\))$"
 _NUMBER_TYPE = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$"
@@ -56,10 +56,16 @@ def strict_timestamp(text: Column) -> Column:
 
 def parse_object(df: DataFrame, text: Column) -> DataFrame:
     """Add ``_trimmed``, ``_json`` (variant, null unless a JSON object) and ``parse_ok``."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last value counts
     trimmed = trim_ws(text)
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     out = df.withColumn("_trimmed", trimmed)
-    out = out.withColumn("_json", F.when(looks_like_object, F.try_parse_json(F.col("_trimmed"))))
+    # Parsed as the first of two array elements: text after the object, such as a
+    # second object, would otherwise be passed over.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("_trimmed"), F.lit(',"#end"]')))
+    out = out.withColumn("_pair", F.when(looks_like_object, pair))
+    alone = (F.try_variant_get("_pair", "$[1]", "string") == "#end") & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    out = out.withColumn("_json", F.when(alone, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
     return out.withColumn("parse_ok", F.col("_json").isNotNull())
 
 
@@ -87,7 +93,8 @@ def _json_integer(c: str) -> Column:
     scale-0 DECIMAL, so the written token tells those two apart.
     """
     t = F.col(f"_t_{c}")
-    return (t == "BIGINT") | (t.rlike(_INTEGER_TYPE) & _number_token(c).rlike(INTEGER_TEXT))
+    token = _number_token(c)
+    return (t == "BIGINT") | (t.rlike(_INTEGER_TYPE) & token.rlike(INTEGER_TEXT) & _same_number(token, F.col(f"_s_{c}")))
 
 
 def _typed_columns() -> dict[str, Column]:
@@ -203,6 +210,11 @@ def _number_token(key: str) -> Column:
     return F.regexp_extract(F.col("_trimmed"), pattern, 1)
 
 
+def _same_number(token: Column, text: Column) -> Column:
+    """Whether a number found in the text is the parsed one, not a nested field's."""
+    return F.coalesce(token.try_cast("double") == text.try_cast("double"), F.lit(False))
+
+
 def raw_fields(df: DataFrame, text: Column) -> DataFrame:
     """Add ``parse_ok`` and the 11 trade keys as raw text (null when absent, null or unparsed).
 
@@ -215,7 +227,7 @@ def raw_fields(df: DataFrame, text: Column) -> DataFrame:
     def raw(c: str) -> Column:
         fractional = F.col(f"_t_{c}").rlike(r"^(DOUBLE|FLOAT|DECIMAL\(.*)$")
         token = _number_token(c)
-        text_form = F.when(fractional & (token != ""), token).otherwise(F.col(f"_s_{c}"))
+        text_form = F.when(fractional & _same_number(token, F.col(f"_s_{c}")), token).otherwise(F.col(f"_s_{c}"))
         return F.when(F.col("parse_ok"), text_form).alias(c)
 
     return parsed.select(*keep, "parse_ok", *[raw(c) for c in TRADE_COLUMNS])
