@@ -177,6 +177,22 @@ def test_windowed_reconcile_matches_model(spark, sf001):
     assert got_rej == want_rej
 
 
+def test_finished_stream_goes_on_with_later_files(spark, sf001):
+    """Two finished runs, the second after new files came, equal one run over all files."""
+    d, stored = "2026-03-09", tables.trade_snapshot(spark, sf001)
+    messages = spark.read.parquet(table_path(sf001, "trade_messages"))
+    noon = messages.publish_ts < "2026-03-05"
+    source, root = fresh_dir(spark, "test-resumed-source"), fresh_dir(spark, "test-resumed")
+    for part in (messages.where(noon), messages.where(~noon)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00", root=root)
+        sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00", root=root)
+    whole = sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00")
+    assert rows(sr.windowed_valid(spark, root)) == rows(sr.windowed_valid(spark, whole))
+    assert rows(sr.windowed_rejected(spark, root)) == rows(sr.windowed_rejected(spark, whole))
+    assert spark.read.parquet(f"{root}/late").count() == 0
+
+
 def test_windowed_jobs_agree(spark, sf001):
     valid = rows(sr.stream_reconcile_windows(spark, sf001))
     table_rows = rows(sr.stream_valid_to_table(spark, sf001))

@@ -52,8 +52,8 @@ MARK_SCHEMA = T.StructType(
         T.StructField("open", T.ArrayType(OPEN_BATCH)),
     ]
 )
-FINAL = "final"
-END_OF_TIME = dt.datetime(9999, 12, 31)
+#: Prefix of the emission that closes a run, before the last micro-batch's number.
+FINAL = "final-"
 
 
 def _window_end(col: str = "window_start") -> F.Column:
@@ -87,6 +87,11 @@ def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts)
     return valid, rejected, dec
 
 
+def emission_order(tag: str) -> tuple[int, bool]:
+    """Emissions by micro-batch, each run's closing one after its last micro-batch."""
+    return int(tag.removeprefix(FINAL)), tag.startswith(FINAL)
+
+
 def windowed(
     spark: SparkSession,
     source: str,
@@ -102,7 +107,10 @@ def windowed(
     broker_options: dict | None = None,
 ) -> str:
     """Run the windowed streaming reconciliation; returns its output root with
-    ``valid/``, ``rejected/``, ``dead_letter/`` and ``landed/`` batch folders."""
+    ``valid/``, ``rejected/``, ``dead_letter/``, ``landed/`` and ``late/`` batch folders.
+
+    A later run with the same root goes on with what has arrived since. Messages of
+    windows that were emitted before they came are kept in ``late/``."""
     root = root or fresh_dir(spark, "windowed-reconcile")
     stored_path = f"{root}/stored"
     if not runtime.committed(spark, stored_path):
@@ -113,15 +121,11 @@ def windowed(
         fs, pattern = sinks._fs(spark, f"{root}/emitted/batch=*")
         done = [st.getPath().getName().split("=", 1)[1] for st in (fs.globStatus(pattern) or [])
                 if runtime.committed(spark, st.getPath().toString())]
-        ids = sorted(int(b) for b in done if b != FINAL)
-        if FINAL in done:
-            last = FINAL
-        elif ids:
-            last = ids[-1]
-        else:
-            return None, None, []
+        if not done:
+            return None, None, None, []
+        last = max(done, key=emission_order)
         mark = spark.read.schema(MARK_SCHEMA).parquet(runtime.batch_folder(f"{root}/emitted", last)).first()
-        return mark.max_publish_ts, mark.watermark, [(o.batch, o.max_end) for o in (mark.open or [])]
+        return last, mark.max_publish_ts, mark.watermark, [(o.batch, o.max_end) for o in (mark.open or [])]
 
     def emit(tag, batch_max, batch_max_end) -> None:
         """Reconcile the windows closed since the last emission.
@@ -130,17 +134,28 @@ def windowed(
         the previous emission lists them with their latest window end, so the
         work per micro-batch does not grow with the length of the stream.
         """
+        last, prev_max, prev_wm, open_batches = latest_mark()
+        closing = tag is None
+        if closing:
+            if last is None or last.startswith(FINAL):
+                return
+            tag = f"{FINAL}{last}"
         mark = runtime.batch_folder(f"{root}/emitted", tag)
         if runtime.committed(spark, mark):
             return
-        prev_max, prev_wm, open_batches = latest_mark()
         if batch_max_end is not None:
             open_batches = open_batches + [(str(tag), batch_max_end)]
-        if tag == FINAL:
-            seen, watermark = prev_max, END_OF_TIME
+        if closing:
+            # Up to the last window seen, so that a resumed stream goes on from there.
+            seen = prev_max
+            watermark = max([end for _, end in open_batches] + [t for t in (prev_wm,) if t is not None], default=None)
         else:
             seen = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-            watermark = seen - dt.timedelta(seconds=delay_seconds) if seen is not None else prev_wm
+            watermark = seen - dt.timedelta(seconds=delay_seconds) if seen is not None else None
+            watermark = max([t for t in (watermark, prev_wm) if t is not None], default=None)
+            if prev_wm is not None:
+                landed = spark.read.schema(LANDED_SCHEMA).parquet(runtime.batch_folder(f"{root}/landed", tag))
+                runtime.write_once(landed.where(_window_end() <= F.lit(prev_wm)), runtime.batch_folder(f"{root}/late", tag))
         if watermark is not None and open_batches:
             paths = [runtime.batch_folder(f"{root}/landed", b) for b, _ in open_batches]
             pending = spark.read.schema(LANDED_SCHEMA).parquet(*paths)
@@ -173,7 +188,7 @@ def windowed(
 
     runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
     if finish:
-        emit(FINAL, None, None)
+        emit(None, None, None)
     return root
 
 
