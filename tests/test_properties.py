@@ -28,7 +28,7 @@ stored_row = st.tuples(st.sampled_from(["A", "B", "D"]), st.integers(1, 6), st.s
 
 def _trade(tid, version, maturity_days, minutes, price):
     return {
-        "trade_id": tid, "portfolio": "RATES", "counterparty": "GS", "instrument": "SWAP", "quantity": 1,
+        "trade_id": tid, "portfolio": "FX-EMEA", "counterparty": "NORDBANK", "instrument": "FXFWD", "quantity": 1,
         "price": float(price), "version": version, "trade_date": dt.date(2026, 5, 1),
         "maturity_date": D + dt.timedelta(days=maturity_days), "updated_at": BASE + dt.timedelta(minutes=minutes),
         "status": "VALID",

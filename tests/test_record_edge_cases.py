@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import trade_record_model as model
 from tradeweave.functions import trade_json
 
-BASE = ('"trade_id":"T1","portfolio":"RATES","counterparty":"GS","instrument":"SWAP","quantity":10,'
+BASE = ('"trade_id":"T1","portfolio":"FX-EMEA","counterparty":"NORDBANK","instrument":"FXFWD","quantity":250,'
         '"price":100.5,"version":3,"trade_date":"2026-05-01","maturity_date":"2026-05-20",'
         '"updated_at":"2026-05-02T09:00:00Z"')
 

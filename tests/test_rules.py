@@ -15,7 +15,7 @@ D = "2026-05-02"
 
 def trade(tid, version, maturity, updated, price, status="VALID"):
     return (
-        tid, "RATES", "GS", "SWAP", 10, float(price), version, dt.date(2026, 5, 1),
+        tid, "FX-EMEA", "NORDBANK", "FXFWD", 250000, float(price), version, dt.date(2026, 5, 1),
         dt.date.fromisoformat(f"2026-{maturity}"), dt.datetime.fromisoformat(f"2026-{updated}:00"), status,
     )
 
@@ -42,13 +42,13 @@ def run(spark, stored, events, scope="touched"):
 
 CASES = [
     # name, stored, events, final, rejections
-    ("lower version", [trade("T1", 3, "05-20", "05-01 09:00", 100)], [trade("T1", 2, "05-21", "05-02 09:00", 100)],
-     [(3, 100.0, "VALID")], ["LOWER_VERSION"]),
-    ("same version", [trade("T1", 3, "05-20", "05-01 09:00", 100)], [trade("T1", 3, "05-20", "05-02 09:00", 101.5)],
-     [(3, 101.5, "VALID")], []),
-    ("past maturity", [], [trade("T1", 1, "05-01", "05-02 09:00", 100)], [], ["INVALID_MATURITY_DATE"]),
-    ("higher version", [trade("T1", 1, "05-20", "05-01 09:00", 99)], [trade("T1", 2, "05-21", "05-02 09:00", 105)],
-     [(2, 105.0, "VALID")], []),
+    ("lower version", [trade("T1", 7, "06-11", "04-28 16:20", 41.25)], [trade("T1", 5, "06-30", "05-02 07:45", 40)],
+     [(7, 41.25, "VALID")], ["LOWER_VERSION"]),
+    ("same version", [trade("T1", 4, "05-28", "04-30 11:05", 12.5)], [trade("T1", 4, "06-02", "05-02 13:10", 13.75)],
+     [(4, 13.75, "VALID")], []),
+    ("past maturity", [], [trade("T1", 6, "04-17", "05-02 08:30", 8)], [], ["INVALID_MATURITY_DATE"]),
+    ("higher version", [trade("T1", 8, "05-30", "04-29 10:15", 77)], [trade("T1", 11, "06-15", "05-02 15:40", 78.5)],
+     [(11, 78.5, "VALID")], []),
     ("time order first", [], [trade("T1", 2, "05-20", "05-02 10:00", 1), trade("T1", 3, "05-20", "05-02 09:00", 2)],
      [(3, 2.0, "VALID")], ["LOWER_VERSION"]),
     ("same time superseded", [],
@@ -82,8 +82,8 @@ def test_rule_case(spark, name, stored, events, final, rejections):
 
 
 def test_stored_trade_expires_only_in_scope_all(spark):
-    stored = [trade("T1", 1, "05-01", "05-01 09:00", 100)]
-    assert run(spark, stored, [], scope="all")[0] == [(1, 100.0, "EXPIRED")]
+    stored = [trade("T1", 5, "04-09", "03-30 17:25", 63.5)]
+    assert run(spark, stored, [], scope="all")[0] == [(5, 63.5, "EXPIRED")]
     assert run(spark, stored, [], scope="touched")[0] == []
 
 

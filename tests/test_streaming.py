@@ -287,7 +287,7 @@ def test_windowed_drops_rows_for_emitted_windows(spark, sf001):
     duckdb.sql(f"COPY (SELECT * FROM read_parquet('{source}')) TO '{first}' (FORMAT parquet)")
     # A made-up late message for a trade nobody else sends, in the stream's first window.
     duckdb.sql(f"""COPY (SELECT 999999999 AS msg_id, min(publish_ts) AS publish_ts, 'TLATE' AS key,
-                      encode('{{"trade_id":"TLATE","portfolio":"RATES","counterparty":"GS","instrument":"SWAP",'
+                      encode('{{"trade_id":"TLATE","portfolio":"FX-EMEA","counterparty":"NORDBANK","instrument":"FXFWD",'
                              || '"quantity":1,"price":1.0,"version":1,"trade_date":"2026-03-01",'
                              || '"maturity_date":"2027-01-01","updated_at":"2026-03-02T00:00:00Z"}}') AS value
                    FROM read_parquet('{source}')) TO '{second}' (FORMAT parquet)""")
