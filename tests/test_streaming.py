@@ -16,10 +16,10 @@ import trade_record_model as model
 from helpers import assert_same, duck, duck_rows, norm, row_key, rows
 from tradeweave.plans import ingest, reports
 from tradeweave.schema import TRADE_COLUMNS
-from tradeweave.session import fresh_dir
+from tradeweave.session import fresh_dir, fresh_table_name
 from tradeweave.sources import tables
 from tradeweave.sources.tables import table_path
-from tradeweave.streaming import jobs, reconcile as sr
+from tradeweave.streaming import jobs, reconcile as sr, runtime
 
 D = dt.date(2026, 3, 9)
 
@@ -190,7 +190,56 @@ def test_finished_stream_goes_on_with_later_files(spark, sf001):
     whole = sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00")
     assert rows(sr.windowed_valid(spark, root)) == rows(sr.windowed_valid(spark, whole))
     assert rows(sr.windowed_rejected(spark, root)) == rows(sr.windowed_rejected(spark, whole))
-    assert spark.read.parquet(f"{root}/late").count() == 0
+    assert runtime.attempts(spark, f"{root}/late") == {}
+
+
+def test_half_written_batch_is_not_read(spark, sf001):
+    """What a failed attempt left in a batch's folder counts neither before nor after the retry."""
+    source, root = table_path(sf001, "trade_messages"), fresh_dir(spark, "test-half")
+    left = tables.trade_messages(spark, sf001).limit(100)
+    left.write.parquet(f"{root}/out/batch=0/attempt=0123456789ab")
+    assert runtime.read_batches(spark, f"{root}/out", left.schema).count() == 0
+    assert rows(jobs.ingest_messages(spark, source, root)) == rows(tables.trade_messages(spark, sf001))
+
+
+def test_streams_append_to_the_same_tables(spark, sf001):
+    """Two streams add up in the valid and audit tables; a resumed one adds nothing twice."""
+    source, stored = table_path(sf001, "trade_messages"), tables.trade_snapshot(spark, sf001)
+    names = {"valid_table": fresh_table_name("valid"), "audit_table": fresh_table_name("audit")}
+    roots = [fresh_dir(spark, "test-append") for _ in range(2)]
+    for root in (*roots, roots[0]):
+        sr.windowed(spark, source, stored, D, "2026-03-09 12:00:00", root=root, **names)
+    valid, rejected = sr.windowed_valid(spark, roots[0]), sr.windowed_rejected(spark, roots[0])
+    assert rows(spark.table(names["valid_table"]).select(*valid.columns)) == rows(valid.unionAll(valid))
+    assert rows(spark.table(names["audit_table"]).select(*rejected.columns)) == rows(rejected.unionAll(rejected))
+
+
+def test_carried_book_does_not_depend_on_files(spark, sf001):
+    """Files that cut windows apart, up to 200 seconds out of order, give the book of one file."""
+    source = table_path(sf001, "trade_events")
+    day = "CAST((epoch(publish_ts) + 150 + hash(ingest_seq) % 200) // 345600 AS INT)"
+    first = duckdb.sql(f"SELECT min({day}) FROM read_parquet('{source}')").fetchall()[0][0]
+    parts = split(source, f"{day} - {first}", 3)
+    book = tables.trade_book(spark, sf001)
+    whole = sr.carry_state(spark, source, book, D, "2026-03-09 12:00:00")
+    apart = sr.carry_state(spark, parts, book, D, "2026-03-09 12:00:00", max_files=1, finish=False)
+    assert len(runtime.attempts(spark, f"{apart}/book")) > 2
+    sr.carry_state(spark, parts, book, D, "2026-03-09 12:00:00", root=apart)
+    assert rows(sr.carry_state_book(spark, apart)) == rows(sr.carry_state_book(spark, whole))
+    assert rows(sr.carry_state_audit(spark, apart)) == rows(sr.carry_state_audit(spark, whole))
+
+
+def test_tumbling_window_resumes(spark, sf001):
+    """Windows are counted as they close; a later run adds those of new files."""
+    folder, root = fresh_dir(spark, "test-tumbling-tables"), fresh_dir(spark, "test-tumbling")
+    messages = tables.trade_messages(spark, sf001)
+    early = messages.publish_ts < "2026-03-05"
+    messages.where(early).coalesce(1).write.parquet(f"{folder}/trade_messages.parquet")
+    n = jobs.tumbling_window(spark, folder, root, finish=False).count()
+    messages.where(~early).coalesce(1).write.mode("append").parquet(f"{folder}/trade_messages.parquet")
+    whole = rows(jobs.tumbling_window(spark, sf001))
+    assert 0 < n < len(whole)
+    assert rows(jobs.tumbling_window(spark, folder, root)) == whole
 
 
 def test_windowed_jobs_agree(spark, sf001):
@@ -298,3 +347,5 @@ def test_windowed_drops_rows_for_emitted_windows(spark, sf001):
     valid = sr.windowed_valid(spark, root)
     assert valid.where("trade_id = 'TLATE'").count() == 0
     assert rows(valid) == rows(sr.stream_reconcile_windows(spark, sf001))
+    late = runtime.read_batches(spark, f"{root}/late", valid.schema)
+    assert [r.trade_id for r in late.collect()] == ["TLATE"]

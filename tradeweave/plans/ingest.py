@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import encode
-from ..operators import reconcile as rc
+from ..operators import audit, reconcile as rc
 from ..session import fresh_dir, fresh_table_name
 from ..sources import landing, messages, sinks, tables
 from ..schema import TRADE_COLUMNS
+from . import RUN_TIMESTAMP
 
 
 def _route(decoded: DataFrame, valid_cols: list, bad_cols: list, root: str) -> tuple[str, str]:
@@ -116,12 +117,13 @@ def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select("snap_seq", encode.trade_json().alias("json"))
 
 
-def hourly_file_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def hourly_file_runs(spark: SparkSession, tables_dir: str, root: str | None = None, run_ts=RUN_TIMESTAMP) -> DataFrame:
     """One independent reconciliation per hourly event file, all against the same snapshot.
 
     Runs are keyed by (file_name, trade_id) and use the date in the file's
     path as process date, so all runs are planned as one job. The stored row
-    of a trade seeds each run that touches it.
+    of a trade seeds each run that touches it. Each run has its own folder under
+    ``valid/`` and ``rejected/``.
     """
     lines = tables.landing_lines(spark, tables_dir)
     ev = landing.events(lines)
@@ -135,10 +137,14 @@ def hourly_file_runs(spark: SparkSession, tables_dir: str, root: str | None = No
     runs = ev.select("file_name", "trade_id").distinct()
     seeds = rc.tag_stored(runs.join(stored, "trade_id"), None, extra=["file_name"])
     run_date = landing.run_date(F.col("file_name"))
-    final = rc.settle(
-        events.unionByName(seeds), keys=["file_name", "trade_id"], process_date=run_date, scope="touched"
+    keys = ["file_name", "trade_id"]
+    tagged = events.unionByName(seeds)
+    final = rc.settle(tagged, keys=keys, process_date=run_date, scope="touched")
+    # A (file, trade) group is bounded by the file: no hot-key split.
+    rejected = rc.rejected(rc.decide(tagged, keys=keys, process_date=run_date, hot_rows=None)).select(
+        "file_name", "trade_id", "version", F.col("decision").alias("reason"), audit.run_timestamp(run_ts).alias("rejected_at"), audit.payload()
     )
-    # One output set per run: a partition per event file.
     out = root or fresh_dir(spark, "hourly-runs")
-    final.withColumn("run", F.col("file_name")).write.mode("errorifexists").partitionBy("run").parquet(out)
-    return spark.read.parquet(out).select("file_name", *TRADE_COLUMNS)
+    for name, result in (("valid", final), ("rejected", rejected)):
+        result.withColumn("run", F.col("file_name")).write.mode("errorifexists").partitionBy("run").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/valid").select("file_name", *TRADE_COLUMNS)

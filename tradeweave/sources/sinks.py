@@ -118,7 +118,7 @@ def append_table(
     """Append to a catalog table, creating it (at ``location``) on first use."""
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
-        df.write.insertInto(table)
+        df.select(*spark.table(table).columns).write.insertInto(table)
         return
     writer = df.write.format("parquet").option("path", location)
     if partition_by:
@@ -126,6 +126,20 @@ def append_table(
     writer.saveAsTable(table)
 
 
+def attach_folder(spark: SparkSession, table: str, schema: T.StructType, folder: str, location: str, **key: str) -> None:
+    """Append a written Parquet folder to a catalog table, created at ``location`` on first use.
+
+    The folder becomes the table's partition ``key``. Attaching the same key again
+    changes nothing, so a repeated batch adds no row twice, and readers see all of
+    the folder's rows at once.
+    """
+    columns = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), *(f"`{k}` string" for k in key)])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(key)}) LOCATION '{location}'")
+    values = ", ".join(f"`{k}` = '{v}'" for k, v in key.items())
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({values}) LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
     """(number of buckets, bucket columns) of a catalog table, or None when it is not bucketed."""
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}

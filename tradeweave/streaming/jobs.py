@@ -15,20 +15,11 @@ from ..schema import (
     MESSAGE_SCHEMA,
     TRADE_COLUMNS,
     TRADE_SCHEMA,
-    WINDOW_SECONDS,
 )
 from ..session import fresh_dir
 from ..sources import files, landing, messages
 from ..sources.tables import table_path
-from . import runtime
-
-WINDOW = f"{WINDOW_SECONDS} seconds"
-
-
-def window_start(ts: str) -> F.Column:
-    """Start of the epoch-aligned five-minute window holding ``ts``."""
-    return F.window(F.col(ts), WINDOW).start
-
+from . import closing, runtime
 
 def ingest_messages(
     spark: SparkSession,
@@ -201,61 +192,57 @@ def stream_quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def land_by_window(spark: SparkSession, source: str, schema: T.StructType, root: str) -> str:
-    """Land a stream as-is, tagged with its publish-time window start, into batch folders.
+def count_windows(
+    spark: SparkSession,
+    stream: DataFrame,
+    keys: list[str],
+    counts: list[F.Column],
+    root: str,
+    finish: bool = True,
+) -> DataFrame:
+    """Exact counts of every closed window of a stream, by window and ``keys``.
 
-    Rows are written sorted by window within each file, so Parquet statistics
-    let a later filter on ``window_start`` skip row groups of other windows.
+    Each window is counted once, when it closes. A later run with the same root
+    adds the windows that have closed since.
     """
-    stream = runtime.read_stream(spark, source, schema).withColumn("window_start", window_start("publish_ts"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        runtime.write_once(batch.sortWithinPartitions("window_start"), runtime.batch_folder(f"{root}/landed", batch_id))
 
-    runtime.run(stream, on_batch, f"{root}/checkpoint")
-    return f"{root}/landed"
+    def on_closed(rows: DataFrame, tag: str) -> None:
+        counted = rows.groupBy("window_start", *keys).agg(*counts)
+        runtime.write_once(
+            counted.select("window_start", closing.window_end().alias("window_end"), *counted.columns[1:]),
+            runtime.batch_folder(f"{root}/counts", tag),
+        )
 
+    closing.run(spark, stream, root, on_closed, finish=finish, hold=True)
+    # The columns of a stream in which no window has closed yet.
+    blank = spark.createDataFrame([], stream.schema).withColumn("window_start", F.lit(None).cast("timestamp"))
+    blank = blank.withColumn("window_end", F.col("window_start")).groupBy("window_start", "window_end", *keys).agg(*counts)
+    return runtime.read_batches(spark, f"{root}/counts", blank.schema).select(*blank.columns)
 
-def tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per five-minute publish-time window: messages, distinct messages and distinct keys.
 
-    The stream lands in window partitions; once the input is consumed every
-    window is closed and the counts are one aggregation over the landed rows,
-    which keeps the distinct counts exact.
-    """
-    root = fresh_dir(spark, "tumbling-window")
-    landed = land_by_window(spark, table_path(tables_dir, "trade_messages"), MESSAGE_SCHEMA, root)
-    rows = runtime.read_batches(spark, landed, MESSAGE_SCHEMA)
-    return rows.groupBy("window_start").agg(
+def tumbling_window(spark: SparkSession, tables_dir: str, root: str | None = None, finish: bool = True) -> DataFrame:
+    """Per five-minute publish-time window: messages, distinct messages and distinct keys."""
+    stream = runtime.read_stream(spark, table_path(tables_dir, "trade_messages"), MESSAGE_SCHEMA)
+    counts = [
         F.count(F.lit(1)).alias("n_messages"),
         F.countDistinct("msg_id").alias("n_distinct_msgs"),
         F.countDistinct("key").alias("n_keys"),
-    ).select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
-        "n_messages",
-        "n_distinct_msgs",
-        "n_keys",
-    )
+    ]
+    return count_windows(spark, stream.drop("value"), [], counts, root or fresh_dir(spark, "tumbling-window"), finish)
 
 
-def stream_window_portfolio_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_window_portfolio_volume(
+    spark: SparkSession, tables_dir: str, root: str | None = None, finish: bool = True
+) -> DataFrame:
     """Per five-minute publish-time window and portfolio: events, distinct trades, notional."""
-    root = fresh_dir(spark, "portfolio-volume")
-    landed = land_by_window(spark, table_path(tables_dir, "trade_events"), EVENT_SCHEMA, root)
-    rows = runtime.read_batches(spark, landed, EVENT_SCHEMA)
-    return rows.groupBy("window_start", "portfolio").agg(
+    stream = runtime.read_stream(spark, table_path(tables_dir, "trade_events"), EVENT_SCHEMA)
+    counts = [
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("trade_id").alias("n_trades"),
         exact_sum(F.col("quantity").cast("double") * F.col("price")).alias("notional"),
-    ).select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
-        "portfolio",
-        "n_events",
-        "n_trades",
-        "notional",
-    )
+    ]
+    columns = ["publish_ts", "portfolio", "trade_id", "quantity", "price"]
+    return count_windows(spark, stream.select(*columns), ["portfolio"], counts, root or fresh_dir(spark, "portfolio-volume"), finish)
 
 
 def approx_distinct_trades_per_window(
@@ -272,7 +259,7 @@ def approx_distinct_trades_per_window(
     stream = runtime.read_stream(spark, table_path(tables_dir, "trade_events"), EVENT_SCHEMA)
     agg = (
         stream.withWatermark("publish_ts", delay)
-        .groupBy(F.window("publish_ts", WINDOW).alias("w"))
+        .groupBy(F.window("publish_ts", closing.WINDOW).alias("w"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("trade_id", rsd).cast("double").alias("n_trades_est"))
         .select(F.col("w.start").alias("window_start"), "n_rows", "n_trades_est")
     )

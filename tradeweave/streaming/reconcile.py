@@ -1,63 +1,37 @@
 """Streaming reconciliation jobs.
 
-``windowed``: valid messages land per micro-batch; every publish-time window
-whose end has passed the watermark (largest publish time seen minus the
-allowed delay) is reconciled on its own against the snapshot fixed at launch,
-and its valid rows and rejections are appended. Each emission is committed
-last, so a replayed micro-batch skips what an earlier attempt committed, and
-windows already emitted are never emitted again (rows arriving for them later
-are dropped, as a watermark drops late data). When the input ends, the
-remaining windows close.
-
-``carry_state``: each micro-batch is reconciled against the latest curated
-book and merged into it. Book versions are kept per micro-batch, so a replayed
-batch reads the version from before it and rewrites nothing an earlier attempt
-committed.
+``windowed``: every publish-time window is reconciled on its own when it closes,
+against the snapshot fixed at launch, and its valid rows and rejections are appended.
+
+``carry_state``: closed windows are reconciled in time order against the latest
+curated book and merged into it. There is one book version per release of windows,
+so a replayed micro-batch reads the version from before it and rewrites nothing an
+earlier attempt committed.
+
+In both, rows that arrive after their window was released are kept in ``late/``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import audit, reconcile as rc
 from ..operators.windows import reconcile_windows
-from ..schema import AUDIT_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA, WINDOW_SECONDS
+from ..schema import AUDIT_SCHEMA, EVENT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA, WINDOW_SECONDS
 from ..plans import PROCESS_DATE, RUN_TIMESTAMP
 from ..session import fresh_dir, fresh_table_name
 from ..sources import messages, sinks, tables
 from ..sources.tables import table_path
-from . import runtime
-from .jobs import QUARANTINE_SCHEMA, window_start
+from . import closing, runtime
+from .jobs import QUARANTINE_SCHEMA
 
 VALID_SCHEMA = T.StructType(
     [T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType())]
     + TRADE_SCHEMA.fields
 )
 REJECTED_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())] + AUDIT_SCHEMA.fields)
-LANDED_SCHEMA = T.StructType(
-    [MESSAGE_SCHEMA["msg_id"], MESSAGE_SCHEMA["publish_ts"]]
-    + TRADE_SCHEMA.fields
-    + [T.StructField("window_start", T.TimestampType())]
-)
-OPEN_BATCH = T.StructType([T.StructField("batch", T.StringType()), T.StructField("max_end", T.TimestampType())])
-MARK_SCHEMA = T.StructType(
-    [
-        T.StructField("max_publish_ts", T.TimestampType()),
-        T.StructField("watermark", T.TimestampType()),
-        T.StructField("open", T.ArrayType(OPEN_BATCH)),
-    ]
-)
-#: Prefix of the emission that closes a run, before the last micro-batch's number.
-FINAL = "final-"
-
-
-def _window_end(col: str = "window_start") -> F.Column:
-    return F.col(col) + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
 
 
 def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts):
@@ -74,7 +48,7 @@ def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts)
     # A (window, trade) group is bounded by the window length: no hot-key split.
     dec = rc.decide(events.unionByName(seeds), keys=keys, process_date=process_date, hot_rows=None).persist()
     valid = rc.settle_from_decisions(dec, seeds, keys=keys, process_date=process_date).select(
-        "window_start", _window_end().alias("window_end"), *TRADE_COLUMNS
+        "window_start", closing.window_end().alias("window_end"), *TRADE_COLUMNS
     )
     rejected = rc.rejected(dec).select(
         "window_start",
@@ -87,14 +61,21 @@ def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts)
     return valid, rejected, dec
 
 
-def emission_order(tag: str) -> tuple[int, bool]:
-    """Emissions by micro-batch, each run's closing one after its last micro-batch."""
-    return int(tag.removeprefix(FINAL)), tag.startswith(FINAL)
+def land_trades(batch: DataFrame, root: str, batch_id: int, seq: str = "msg_id") -> None:
+    """Decode a micro-batch of messages once: valid trades land, the rest go to ``dead_letter/``."""
+    decoded = messages.decoded(batch).persist()
+    valid = decoded.where(F.col("reason").isNull())
+    closing.land(valid.select(F.col("msg_id").alias(seq), "publish_ts", *TRADE_COLUMNS), root, batch_id)
+    runtime.write_once(
+        decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
+        runtime.batch_folder(f"{root}/dead_letter", batch_id),
+    )
+    decoded.unpersist()
 
 
 def windowed(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     snapshot: DataFrame,
     process_date,
     run_ts,
@@ -105,90 +86,32 @@ def windowed(
     max_files: int | None = None,
     broker_format: str | None = None,
     broker_options: dict | None = None,
+    valid_table: str | None = None,
+    audit_table: str | None = None,
 ) -> str:
     """Run the windowed streaming reconciliation; returns its output root with
     ``valid/``, ``rejected/``, ``dead_letter/``, ``landed/`` and ``late/`` batch folders.
 
-    A later run with the same root goes on with what has arrived since. Messages of
-    windows that were emitted before they came are kept in ``late/``."""
-    root = root or fresh_dir(spark, "windowed-reconcile")
-    stored_path = f"{root}/stored"
-    if not runtime.committed(spark, stored_path):
-        rc.latest_stored(snapshot).write.mode("append").parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-
-    def latest_mark():
-        fs, pattern = sinks._fs(spark, f"{root}/emitted/batch=*")
-        done = [st.getPath().getName().split("=", 1)[1] for st in (fs.globStatus(pattern) or [])
-                if runtime.committed(spark, st.getPath().toString())]
-        if not done:
-            return None, None, None, []
-        last = max(done, key=emission_order)
-        mark = spark.read.schema(MARK_SCHEMA).parquet(runtime.batch_folder(f"{root}/emitted", last)).first()
-        return last, mark.max_publish_ts, mark.watermark, [(o.batch, o.max_end) for o in (mark.open or [])]
-
-    def emit(tag, batch_max, batch_max_end) -> None:
-        """Reconcile the windows closed since the last emission.
-
-        Only landed batches that may still hold rows of open windows are read:
-        the previous emission lists them with their latest window end, so the
-        work per micro-batch does not grow with the length of the stream.
-        """
-        last, prev_max, prev_wm, open_batches = latest_mark()
-        closing = tag is None
-        if closing:
-            if last is None or last.startswith(FINAL):
-                return
-            tag = f"{FINAL}{last}"
-        mark = runtime.batch_folder(f"{root}/emitted", tag)
-        if runtime.committed(spark, mark):
-            return
-        if batch_max_end is not None:
-            open_batches = open_batches + [(str(tag), batch_max_end)]
-        if closing:
-            # Up to the last window seen, so that a resumed stream goes on from there.
-            seen = prev_max
-            watermark = max([end for _, end in open_batches] + [t for t in (prev_wm,) if t is not None], default=None)
-        else:
-            seen = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-            watermark = seen - dt.timedelta(seconds=delay_seconds) if seen is not None else None
-            watermark = max([t for t in (watermark, prev_wm) if t is not None], default=None)
-            if prev_wm is not None:
-                landed = spark.read.schema(LANDED_SCHEMA).parquet(runtime.batch_folder(f"{root}/landed", tag))
-                runtime.write_once(landed.where(_window_end() <= F.lit(prev_wm)), runtime.batch_folder(f"{root}/late", tag))
-        if watermark is not None and open_batches:
-            paths = [runtime.batch_folder(f"{root}/landed", b) for b, _ in open_batches]
-            pending = spark.read.schema(LANDED_SCHEMA).parquet(*paths)
-            if prev_wm is not None:
-                pending = pending.where(_window_end() > F.lit(prev_wm))
-            pending = pending.where(_window_end() <= F.lit(watermark))
-            valid, rejected, dec = reconcile_closed(pending, stored, process_date, run_ts)
-            runtime.write_once(valid, runtime.batch_folder(f"{root}/valid", tag))
-            runtime.write_once(rejected, runtime.batch_folder(f"{root}/rejected", tag))
-            dec.unpersist()
-        still_open = [(b, end) for b, end in open_batches if watermark is None or end > watermark]
-        row = spark.createDataFrame([(seen, watermark if watermark is not None else prev_wm, still_open)], MARK_SCHEMA)
-        runtime.write_once(row, mark)
+    Rows also appear in ``valid_table`` and ``audit_table`` as their windows close, if
+    these are named; several streams may append to the same tables. A later run with
+    the same root goes on with what has arrived since."""
+    root = (root or fresh_dir(spark, "windowed-reconcile")).rstrip("/")
+    stored = spark.read.parquet(
+        runtime.write_once(rc.latest_stored(snapshot), runtime.batch_folder(f"{root}/stored", 0))
+    )
 
-    stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
+    def on_closed(rows: DataFrame, tag: str) -> None:
+        valid, rejected, decisions = reconcile_closed(rows, stored, process_date, run_ts)
+        outputs = (("valid", valid, VALID_SCHEMA, valid_table), ("rejected", rejected, REJECTED_SCHEMA, audit_table))
+        for name, out, schema, table in outputs:
+            folder = runtime.write_once(out, runtime.batch_folder(f"{root}/{name}", tag))
+            if table:
+                stream = root.rsplit("/", 1)[-1]
+                sinks.attach_folder(spark, table, schema, folder, fresh_dir(spark, table), stream=stream, batch=tag)
+        decisions.unpersist()
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decoded(batch).persist()
-        valid = decoded.where(F.col("reason").isNull()).select(
-            "msg_id", "publish_ts", *TRADE_COLUMNS, window_start("publish_ts").alias("window_start")
-        )
-        runtime.write_once(valid.sortWithinPartitions("window_start"), runtime.batch_folder(f"{root}/landed", batch_id))
-        runtime.write_once(
-            decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
-            runtime.batch_folder(f"{root}/dead_letter", batch_id),
-        )
-        stats = valid.agg(F.max("publish_ts"), F.max(_window_end())).first()
-        decoded.unpersist()
-        emit(batch_id, stats[0], stats[1])
-
-    runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
-    if finish:
-        emit(None, None, None)
+    stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
+    closing.run(spark, stream, root, on_closed, lambda batch, i: land_trades(batch, root, i), delay_seconds, once, finish)
     return root
 
 
@@ -200,112 +123,83 @@ def windowed_rejected(spark: SparkSession, root: str) -> DataFrame:
     return runtime.read_batches(spark, f"{root}/rejected", REJECTED_SCHEMA).select(*REJECTED_SCHEMA.fieldNames())
 
 
-def register_valid_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The valid-trades table over the emitted windows, created if missing."""
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=f"{root}/valid", source="parquet")
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
 def carry_state(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     initial_book: DataFrame,
     process_date,
     run_ts,
     root: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files: int | None = None,
     once: bool = False,
+    finish: bool = True,
     buckets: int | None = None,
+    delay_seconds: int = WINDOW_SECONDS,
+    broker_format: str | None = None,
+    broker_options: dict | None = None,
 ) -> str:
-    """Reconcile each micro-batch of trade events against the latest book and merge it in.
+    """Reconcile each window of trade events, in time order, against the latest book and merge it in.
 
-    Book versions live in ``book/batch=<id>`` (``batch=-1`` is the initial
-    book), bucketed by trade_id, so joining a micro-batch with the book and
-    merging into it shuffle only the micro-batch. Rejections go to
-    ``audit/batch=<id>``. Returns the output root.
+    ``source`` holds typed trade events; a broker subscription, if configured, brings
+    them as messages instead. Book versions live in ``book/`` (``batch=-1`` is the
+    initial book), bucketed by trade_id, so joining events with the book and merging
+    into it shuffle only the events. Rejections go to ``audit/``. Returns the output root.
     """
-    root = root or fresh_dir(spark, "carry-state")
+    root = (root or fresh_dir(spark, "carry-state")).rstrip("/")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_book_version(spark, initial_book.select(*TRADE_COLUMNS), runtime.batch_folder(f"{root}/book", -1), n)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        target = runtime.batch_folder(f"{root}/book", batch_id)
-        if book_version_committed(spark, target):
-            return
-        prev = latest_book_path(spark, root, before=batch_id)
-        book, table = read_book_version(spark, prev, n)
-        events = batch.withColumn("window_start", window_start("publish_ts")).persist()
-        decisions, new_book = reconcile_windows(events, book, process_date)
+    save = bucketed_writer(n)
+    runtime.write_once(initial_book.select(*TRADE_COLUMNS), runtime.batch_folder(f"{root}/book", -1), save)
+
+    def on_closed(rows: DataFrame, tag: str) -> None:
+        books = runtime.attempts(spark, f"{root}/book")
+        before = max((b for b in books if closing.release_order(b) < closing.release_order(tag)), key=closing.release_order)
+        book, table = read_book_version(spark, books[before], n)
+        decisions, new_book = reconcile_windows(rows, book, process_date)
         rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
-        runtime.write_once(rejected, runtime.batch_folder(f"{root}/audit", batch_id))
-        write_book_version(spark, new_book, target, n)
-        events.unpersist()
+        runtime.write_once(rejected, runtime.batch_folder(f"{root}/audit", tag))
+        runtime.write_once(new_book, runtime.batch_folder(f"{root}/book", tag), save)
         spark.sql(f"DROP TABLE {table}")
 
-    stream = runtime.read_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger)
-    runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
-    return root
-
+    if broker_format:
+        stream = runtime.message_stream(spark, None, broker_format, broker_options)
 
-COMMITTED = "_COMMITTED"
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            land_trades(batch, root, batch_id, seq="ingest_seq")
 
+    else:
+        stream, keep = runtime.read_stream(spark, source, EVENT_SCHEMA, max_files), None
+    # Every release writes a whole book version, so a run that ends makes one.
+    closing.run(spark, stream, root, on_closed, keep, delay_seconds, once, finish, hold=True)
+    return root
 
-def book_version_committed(spark: SparkSession, folder: str) -> bool:
-    return sinks.exists(spark, f"{folder}/{COMMITTED}")
 
+def bucketed_writer(buckets: int):
+    """Writes a book version to a folder, bucketed and sorted by trade_id."""
 
-def write_book_version(spark: SparkSession, book: DataFrame, folder: str, buckets: int) -> None:
-    """Write one book version bucketed by trade_id, exactly once.
+    def save(book: DataFrame, folder: str) -> None:
+        staging = fresh_table_name("book_version")
+        book.write.format("parquet").bucketBy(buckets, "trade_id").sortBy("trade_id").option("path", folder).saveAsTable(staging)
+        # The catalog entry only named the new folder; the folder itself stays.
+        book.sparkSession.sql(f"DROP TABLE {staging}")
 
-    Each attempt writes its own sub-folder; a marker naming the finished
-    attempt commits the version, so a retried batch never sees a half-written
-    book and nothing has to be deleted.
-    """
-    if book_version_committed(spark, folder):
-        return
-    attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
-    staging = fresh_table_name("book_version")
-    book.write.format("parquet").bucketBy(buckets, "trade_id").sortBy("trade_id").option(
-        "path", attempt
-    ).saveAsTable(staging)
-    # The catalog entry only named the new folder; the folder itself stays.
-    spark.sql(f"DROP TABLE {staging}")
-    sinks._write_text(spark, f"{folder}/{COMMITTED}", attempt)
+    return save
 
 
 def read_book_version(spark: SparkSession, folder: str, buckets: int) -> tuple[DataFrame, str]:
     """A committed book version as a bucketed table; returns (frame, table name to drop after use)."""
-    attempt = sinks._read_text(spark, f"{folder}/{COMMITTED}").strip()
     table = fresh_table_name("book_read")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADE_SCHEMA.fields)
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (trade_id) SORTED BY (trade_id) "
-        f"INTO {buckets} BUCKETS LOCATION '{attempt}'"
+        f"INTO {buckets} BUCKETS LOCATION '{folder}'"
     )
     return spark.table(table).select(*TRADE_COLUMNS), table
 
 
-def _batches(spark: SparkSession, root: str) -> list[int]:
-    fs, pattern = sinks._fs(spark, f"{root.rstrip('/')}/batch=*")
-    found = []
-    for status in fs.globStatus(pattern) or []:
-        name = status.getPath().getName()
-        if book_version_committed(spark, status.getPath().toString()):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def latest_book_path(spark: SparkSession, root: str, before: int | None = None) -> str:
-    ids = [b for b in _batches(spark, f"{root}/book") if before is None or b < before]
-    return runtime.batch_folder(f"{root}/book", ids[-1])
-
-
 def carry_state_book(spark: SparkSession, root: str) -> DataFrame:
-    attempt = sinks._read_text(spark, f"{latest_book_path(spark, root)}/{COMMITTED}").strip()
-    return spark.read.parquet(attempt).select(*TRADE_COLUMNS)
+    """The latest book version."""
+    books = runtime.attempts(spark, f"{root}/book")
+    return spark.read.parquet(books[max(books, key=closing.release_order)]).select(*TRADE_COLUMNS)
 
 
 def carry_state_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -366,10 +260,12 @@ def event_time(
 
 
 def stream_reconcile_windows(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE,
-                             run_ts=RUN_TIMESTAMP) -> DataFrame:
-    """Windowed streaming reconciliation of trade messages against the launch-time snapshot."""
+                             run_ts=RUN_TIMESTAMP, audit_table: str | None = None) -> DataFrame:
+    """Windowed streaming reconciliation of trade messages against the launch-time snapshot.
+
+    Rejections are appended to the audit table as windows close."""
     root = windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
-                    process_date, run_ts)
+                    process_date, run_ts, audit_table=audit_table or fresh_table_name("rejected_trades"))
     return windowed_valid(spark, root)
 
 
@@ -386,9 +282,10 @@ def stream_rejection_counts(spark: SparkSession, tables_dir: str, process_date=P
 def stream_valid_to_table(spark: SparkSession, tables_dir: str, table: str | None = None,
                           process_date=PROCESS_DATE, run_ts=RUN_TIMESTAMP) -> DataFrame:
     """Windowed streaming reconciliation appended per closed window to the valid-trades table."""
-    root = windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
-                    process_date, run_ts)
-    return register_valid_table(spark, root, table or fresh_table_name("valid_trades")).select(*TRADE_COLUMNS)
+    table = table or fresh_table_name("valid_trades")
+    windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
+             process_date, run_ts, valid_table=table)
+    return spark.table(table).select(*TRADE_COLUMNS)
 
 
 def stream_reconcile_carry_state(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from ..schema import MESSAGE_SCHEMA
 from ..session import use_utc
 from ..sources import sinks
 
+#: Folder of the marker files that commit batches, beside the batch folders.
+COMMITS = "_commits"
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a single file becomes a one-file glob."""
@@ -62,18 +66,45 @@ def message_stream(
     return read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    return sinks.exists(spark, f"{folder}/_SUCCESS")
+def attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of the finished attempt at each committed batch under ``root``, from one listing."""
+    fs, marks = sinks._fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(marks):
+        return {}
+    done = (status.getPath().getName().split("@") for status in fs.listStatus(marks))
+    return {batch: f"{batch_folder(root, batch)}/attempt={name}" for batch, name in done}
+
+
+def attempt(spark: SparkSession, folder: str) -> str | None:
+    """Folder of the finished attempt at one batch, or None while there is none."""
+    root, batch = folder.rsplit("/batch=", 1)
+    fs, pattern = sinks._fs(spark, f"{root}/{COMMITS}/{batch}@*")
+    done = [status.getPath().getName().split("@")[1] for status in (fs.globStatus(pattern) or [])]
+    return f"{folder}/attempt={done[0]}" if done else None
 
 
-def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``folder`` unless an earlier attempt already committed it."""
-    if committed(df.sparkSession, folder):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+def write_once(df: DataFrame, folder: str, save: Callable[[DataFrame, str], None] | None = None) -> str:
+    """Write ``df`` as one batch unless an earlier attempt committed it; returns the attempt's folder.
+
+    Each attempt writes a folder of its own, and an empty marker file named after it
+    commits the batch. So what a failed attempt left behind is never read, and
+    nothing has to be deleted. ``save`` writes the rows to a folder (default: Parquet).
+    """
+    spark = df.sparkSession
+    done = attempt(spark, folder)
+    if done:
+        return done
+    name = uuid.uuid4().hex[:12]
+    target = f"{folder}/attempt={name}"
+    if save:
+        save(df, target)
+    else:
+        df.write.parquet(target)
+    root, batch = folder.rsplit("/batch=", 1)
+    fs, mark = sinks._fs(spark, f"{root}/{COMMITS}/{batch}@{name}")
+    if not fs.createNewFile(mark):
+        raise RuntimeError(f"could not commit {target}")
+    return target
 
 
 def batch_folder(root: str, batch_id) -> str:
@@ -104,18 +135,18 @@ def run(
     return query
 
 
-def append_sink(root: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+def append_sink(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to its own folder, exactly once."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, batch_folder(root, batch_id), partition_by)
+        write_once(batch, batch_folder(root, batch_id))
 
     return on_batch
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Everything the committed micro-batches wrote under ``root``, plus ``batch``."""
-    fs, p = sinks._fs(spark, root)
-    if not fs.exists(p) or not fs.globStatus(sinks._fs(spark, f"{root.rstrip('/')}/batch=*")[1]):
+    folders = attempts(spark, root).values()
+    if not folders:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
-    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+    return spark.read.option("basePath", root).parquet(*folders)
