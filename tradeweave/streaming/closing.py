@@ -128,8 +128,8 @@ def run(
 
     ``keep`` lands a micro-batch by calling ``land``; by default all its rows are kept.
     With ``finish`` the remaining windows close at the end; with ``hold`` as well, all
-    of them close then, in one release, so that no row of the run is late. A later run with the same
-    root goes on with what has arrived since.
+    of them close then, in one release, so that no row of the run is late. A later run
+    with the same root goes on with what has arrived since.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
