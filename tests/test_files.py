@@ -7,12 +7,15 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import row_key, rows
 from tradeweave.plans import outputs
-from tradeweave.sources import files, landing
+from tradeweave.session import fresh_dir, fresh_table_name
+from tradeweave.sources import files, landing, sinks
 from tradeweave.streaming import jobs
 
+D = "2026-03-09"
 BOM = "﻿"
 
 
@@ -52,10 +55,24 @@ def test_line_numbers_are_exact(spark, landed):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
-def test_batch_job_over_files(spark, landed):
+def test_batch_job_over_any_paths(spark, landed):
     root, expected = landed
-    got = outputs.batch_reconcile_landed_files(spark, f"file://{root}", root=f"file:{root}")
-    assert rows(got) == rows(outputs.run_batch(spark, _expected_frame(spark, expected)))
+    table = fresh_table_name("bad_lines")
+    lines = _expected_frame(spark, expected)
+    parts = [lines.where(F.col("file_name").startswith(p)) for p in (landing.EVENTS_PREFIX, landing.SNAPSHOT_PREFIX)]
+    want = rows(outputs.run_batch(spark, *parts, D))
+    got = outputs.reconcile_files(spark, f"{root}/landing/events", f"{root}/landing/snapshot", D, quarantine_table=table)
+    assert rows(got) == want
+    assert rows(spark.table(table).select("line", "reason")) == rows(landing.quarantine(parts[0].unionByName(parts[1])).select("line", "reason"))
+
+
+def test_published_book_feeds_the_next_run(spark, landed):
+    """A second run over the same events changes nothing: each trade's last version is already stored."""
+    root, _ = landed
+    book = fresh_dir(spark, "published-book")
+    first = rows(outputs.reconcile_files(spark, f"{root}/landing/events", process_date=D, valid_folder=book))
+    again = outputs.reconcile_files(spark, f"{root}/landing/events", sinks.current_version(spark, book), D)
+    assert first and rows(again) == first
 
 
 def test_file_stream_restart(spark, landed):

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 # scanned with one window partition each.
 HOT_KEY_ROWS = 1_000_000
 # Bound on the number of hot keys, so that their list is small enough to
-# broadcast; keys beyond it are scanned whole, which is slower but still exact.
+# broadcast. The largest keys come first, so a key beyond the bound holds less
+# than one ten-thousandth of all rows; it is scanned whole like any other small key.
 MAX_HOT_KEYS = 10_000
 # Parameter value meaning "use HOT_KEY_ROWS as set when the scan is planned".
 AUTO = "auto"

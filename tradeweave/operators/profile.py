@@ -30,9 +30,8 @@ def redeliveries(events: DataFrame) -> DataFrame:
 
 def out_of_order(events: DataFrame) -> DataFrame:
     """Events that arrived after a newer update of the same trade."""
-    distinct = events.select("ingest_seq", "trade_id", "version", "updated_at").dropDuplicates(["ingest_seq"])
     scanned = prior_max(
-        distinct,
+        events.select("ingest_seq", "trade_id", "version", "updated_at"),
         keys=["trade_id"],
         chunk=[F.floor(F.col("ingest_seq") / F.lit(SEQ_CHUNK))],
         order=[F.col("ingest_seq")],
@@ -40,9 +39,11 @@ def out_of_order(events: DataFrame) -> DataFrame:
         out_max="max_prior_updated_at",
         out_pos="_pos",
     )
+    # A repeat has its event's own time, so it never makes an event late; only
+    # the few late events have to be freed of repeats.
     return scanned.where(F.col("updated_at") < F.col("max_prior_updated_at")).select(
         "ingest_seq", "trade_id", "version", "updated_at", "max_prior_updated_at"
-    )
+    ).dropDuplicates(["ingest_seq"])
 
 
 def tie_groups(events: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ def _eligible(process_date: Column) -> Column:
 def settle(
     tagged: DataFrame,
     keys: Sequence[str] = ("trade_id",),
-    process_date="2026-03-09",
+    *,
+    process_date,
     order: Sequence[str] = DEFAULT_ORDER,
     scope: str = "touched",
     status_date=None,
@@ -176,7 +177,8 @@ def settle(
 def decide(
     tagged: DataFrame,
     keys: Sequence[str] = ("trade_id",),
-    process_date="2026-03-09",
+    *,
+    process_date,
     order: Sequence[str] = DEFAULT_ORDER,
     chunk: Sequence[Column] | None = None,
     hot_rows: int | str | None = AUTO,
@@ -254,7 +256,8 @@ def settle_from_decisions(
     decisions: DataFrame,
     stored_tagged: DataFrame,
     keys: Sequence[str] = ("trade_id",),
-    process_date="2026-03-09",
+    *,
+    process_date,
     order: Sequence[str] = DEFAULT_ORDER,
     scope: str = "touched",
 ) -> DataFrame:

@@ -2,55 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _misra_gries(key: str, k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted exactly and merged into the summary; when the
-    summary exceeds ``k`` counters, the (k+1)-th largest count is subtracted
-    from all and non-positive counters are dropped. Every count is then an
-    underestimate by at most n/(k+1) for the n rows of the partition.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for pdf in batches:
-            for value, count in pdf[key].value_counts(dropna=True).items():
-                counters[value] = counters.get(value, 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({key: list(counters.keys()), "est": list(counters.values())})
-
-    return summarize
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_error: float = 0.001) -> DataFrame:
     """Keys whose share of rows is at least ``min_share``, with estimated shares.
 
-    One pass of per-partition Misra-Gries summaries (memory bounded by the
-    number of counters), merged by summing counters per key; the merged
-    estimate undercounts a key by at most N/(k+1). ``k`` is chosen so that
-    this error is half of ``max_error``, and keys are reported from
-    ``min_share - max_error/2``, which keeps every key at or above
-    ``min_share`` and drops every key below ``min_share - max_error``.
+    One aggregation counts the rows and keeps a frequent-items sketch, whose
+    estimates exceed the true counts by at most 3.5 rows in every
+    ``tracked``. That is held to half of ``max_error``, so every key at or above
+    ``min_share`` is reported and none below ``min_share - max_error``.
     """
-    k = int(2.0 / max_error) + 1
-    n = df.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{key} string, est_share double")
-    schema = T.StructType([df.schema[key], T.StructField("est", T.LongType())])
-    summaries = df.select(key).mapInPandas(_misra_gries(key, k), schema)
-    merged = summaries.groupBy(key).agg(F.sum("est").alias("est"))
-    share = (F.col("est") / F.lit(float(n))).alias("est_share")
-    return merged.select(key, share).where(F.col("est_share") >= F.lit(min_share - max_error / 2))
+    tracked = math.ceil(3.5 / (max_error / 2))
+    most = math.ceil(1 / (min_share - max_error))
+    counted = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("top"))
+    found = counted.select("n", F.explode("top").alias("t")).where("t.item IS NOT NULL")
+    share = (F.col("t.count") / F.col("n")).alias("est_share")
+    return found.select(F.col("t.item").alias(key), share).where(F.col("est_share") >= min_share - max_error / 2)
 
 
 def price_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -31,9 +31,10 @@ def expire_sweep(book: DataFrame, process_date) -> DataFrame:
 def lookup_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
     """Each event with the stored version, maturity and line of its trade (left equi-join).
 
-    The planner picks the join strategy at run time (adaptive execution turns it
-    into a broadcast when the stored side is measured small, and splits skewed
-    event partitions otherwise).
+    The planner picks the join strategy at run time: a broadcast when the stored
+    side is measured small, else a sort-merge join. A trade that holds a large
+    share of the events is split over tasks if ``stored`` is a plain scan; the
+    result of an aggregation has to be written first.
     """
     s = stored.select(
         "trade_id",

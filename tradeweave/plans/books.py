@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import bi, merge, snapshot as snap
 from ..operators.reconcile import latest_stored, tag_events, tag_stored
 from ..schema import TRADE_COLUMNS
+from ..session import fresh_dir
 from ..sources import tables
 from . import PROCESS_DATE
 
@@ -24,7 +25,9 @@ def mark_expiry(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE)
 
 def lookup_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each incoming event with the stored version of its trade, if any."""
-    return snap.lookup_stored(tables.trade_events(spark, tables_dir), dedupe_snapshot(spark, tables_dir))
+    latest = fresh_dir(spark, "latest-stored")
+    dedupe_snapshot(spark, tables_dir).select("trade_id", "version", "maturity_date", "snap_seq").write.parquet(latest)
+    return snap.lookup_stored(tables.trade_events(spark, tables_dir), spark.read.parquet(latest))
 
 
 def key_and_tag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,5 +146,7 @@ def hourly_file_runs(spark: SparkSession, tables_dir: str, root: str | None = No
     )
     out = root or fresh_dir(spark, "hourly-runs")
     for name, result in (("valid", final), ("rejected", rejected)):
-        result.withColumn("run", F.col("file_name")).write.mode("errorifexists").partitionBy("run").parquet(f"{out}/{name}")
+        # Keeps a run's rows together, and splits a run too large for one task.
+        by_run = result.withColumn("run", F.col("file_name")).hint("rebalance", F.col("run"))
+        by_run.write.mode("errorifexists").partitionBy("run").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/valid").select("file_name", *TRADE_COLUMNS)

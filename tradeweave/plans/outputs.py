@@ -73,75 +73,89 @@ def batch_reconcile_files(
     process_date=PROCESS_DATE,
     run_ts=RUN_TIMESTAMP,
     output_root: str | None = None,
-    valid_table: str | None = None,
-    rejected_table: str | None = None,
-    quarantine_table: str | None = None,
 ) -> DataFrame:
-    """Whole batch job over landed JSON lines: events and snapshot in, valid
-    trades and audit out, to JSON-lines folders and catalog tables.
+    """The whole batch job over the table of landed lines, with every output.
 
-    The decision frame is checkpointed to the shared folder once; both outputs
-    are routed from it, and a lost executor re-reads it instead of re-running
-    the job.
+    Returns what reading the published valid trades back gives.
     """
-    return run_batch(
-        spark, tables.landing_lines(spark, tables_dir), process_date, run_ts, output_root,
-        valid_table, rejected_table, quarantine_table,
+    lines = tables.landing_lines(spark, tables_dir)
+    root = output_root or fresh_dir(spark, "batch-run")
+    run_batch(
+        spark,
+        lines.where(F.col("file_name").startswith(landing.EVENTS_PREFIX)),
+        lines.where(F.col("file_name").startswith(landing.SNAPSHOT_PREFIX)),
+        process_date,
+        run_ts,
+        valid_folder=f"{root}/valid",
+        rejected_folder=f"{root}/rejected",
+        valid_table=fresh_table_name("valid_trades"),
+        rejected_table=fresh_table_name("rejected_trades"),
+        quarantine_table=fresh_table_name("quarantined_lines"),
     )
+    return sinks.read_published_jsonl(spark, f"{root}/valid", TRADE_SCHEMA)
 
 
-def batch_reconcile_landed_files(
-    spark: SparkSession,
-    path: str,
-    root: str | None = None,
-    process_date=PROCESS_DATE,
-    run_ts=RUN_TIMESTAMP,
-    output_root: str | None = None,
-) -> DataFrame:
-    """The whole batch job over JSON-lines files in storage (event and snapshot
-    files under ``landing/events/`` and ``landing/snapshot/`` relative to ``root``)."""
-    return run_batch(spark, files.read_landed_files(spark, path, root), process_date, run_ts, output_root)
+def reconcile_files(spark: SparkSession, events: str, snapshot: str | None = None, process_date=None, run_ts=None, **outputs: str | None) -> DataFrame:
+    """The whole batch job over JSON-lines files at any two paths.
+
+    ``events`` and ``snapshot`` are files or folders; without a snapshot every
+    trade is new. A book published with ``sinks.publish_jsonl`` is read from the
+    folder that ``sinks.current_version`` names. ``outputs`` are those of ``run_batch``.
+    """
+    stored = files.read_landed_files(spark, snapshot) if snapshot else None
+    return run_batch(spark, files.read_landed_files(spark, events), stored, process_date, run_ts, **outputs)
 
 
 def run_batch(
     spark: SparkSession,
-    lines: DataFrame,
-    process_date=PROCESS_DATE,
-    run_ts=RUN_TIMESTAMP,
-    output_root: str | None = None,
+    events: DataFrame,
+    stored: DataFrame | None,
+    process_date=None,
+    run_ts=None,
+    *,
+    valid_folder: str | None = None,
+    rejected_folder: str | None = None,
     valid_table: str | None = None,
     rejected_table: str | None = None,
     quarantine_table: str | None = None,
 ) -> DataFrame:
-    """The batch job over a frame of landed lines (file_name, line_no, line)."""
+    """Reconcile landed event lines with landed stored-trade lines.
+
+    Both are frames of (file_name, line_no, line). Only the outputs that are
+    named get written; the valid trades are returned. Each line is decoded once.
+    Decoded lines, decisions and valid trades are checkpointed to the shared
+    folder, so every output reads them from there and a lost executor repeats
+    only its own tasks.
+    """
     ensure_checkpoint_dir(spark)
-    root = output_root or fresh_dir(spark, "batch-run")
-    arrival = F.struct("file_name", "line_no")
-    events = rc.tag_events(landing.events(lines).withColumn("_arr", arrival), F.col("_arr"))
-    snap = landing.snapshot(lines).withColumn("_arr", arrival)
-    best = snap.groupBy("trade_id").agg(F.max(F.struct("_arr", *[F.col(c) for c in TRADE_COLUMNS])).alias("_b"))
-    stored = rc.tag_stored(best.select("_b.*"), F.col("_arr"))
-    tagged = events.unionByName(stored)
-
-    decisions = rc.decide(tagged, process_date=process_date).checkpoint(eager=True)
-    valid = rc.settle_from_decisions(decisions, tagged.where(F.col("src") == 0), process_date=process_date)
+    day = rc.date_column(process_date)
+    lines = events.withColumn("src", F.lit(1))
+    if stored is not None:
+        lines = lines.unionByName(stored.withColumn("src", F.lit(0)))
+    decoded = landing.decoded(lines).select("src", "file_name", "line_no", "line", "reason", *TRADE_COLUMNS).checkpoint()
+    trades = decoded.where(F.col("reason").isNull()).withColumn("arrival", F.struct("file_name", "line_no"))
+    last = F.max(F.struct("arrival", *TRADE_COLUMNS)).alias("last")
+    latest = trades.where("src = 0").groupBy("trade_id").agg(last).select("last.*")
+    seeds = rc.tag_stored(latest, F.col("arrival"))
+    tagged = rc.tag_events(trades.where("src = 1"), F.col("arrival")).unionByName(seeds)
+
+    decisions = rc.decide(tagged, process_date=day).checkpoint()
+    valid = rc.settle_from_decisions(decisions, seeds, process_date=day).checkpoint()
     rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
 
-    sinks.publish_jsonl(valid, f"{root}/valid")
-    sinks.publish_jsonl(rejected, f"{root}/rejected")
-    sinks.append_table(
-        sinks.require_key(valid), valid_table or fresh_table_name("valid_trades"), f"{root}/valid_table"
-    )
-    sinks.append_table(
-        audit_with_date(sinks.require_key(rejected)),
-        rejected_table or fresh_table_name("rejected_trades"),
-        f"{root}/rejected_table",
-        partition_by=["rejected_date"],
-    )
-    sinks.append_table(
-        landing.quarantine(lines), quarantine_table or fresh_table_name("quarantined_lines"), f"{root}/quarantine"
-    )
-    return sinks.read_published_jsonl(spark, f"{root}/valid", TRADE_SCHEMA)
+    if valid_folder:
+        sinks.publish_jsonl(valid, valid_folder)
+    if rejected_folder:
+        sinks.publish_jsonl(rejected, rejected_folder)
+    if valid_table:
+        sinks.append_table(sinks.require_key(valid), valid_table, fresh_dir(spark, valid_table))
+    if rejected_table:
+        rows = audit_with_date(sinks.require_key(rejected))
+        sinks.append_table(rows, rejected_table, fresh_dir(spark, rejected_table), partition_by=["rejected_date"])
+    if quarantine_table:
+        bad = decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+        sinks.append_table(bad, quarantine_table, fresh_dir(spark, quarantine_table))
+    return valid
 
 
 # SQL statements of the results (DuckDB dialect) over views named after the

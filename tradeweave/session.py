@@ -24,8 +24,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is made
-    and registered as the checkpoint directory.
+    When a local session names none, a fresh folder is made and registered as the
+    checkpoint directory. On a cluster the setting is required, as executors do
+    not see each other's folders.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -34,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="tradeweave-")
     sc.setCheckpointDir(root)
     return root

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from ..functions.encode import JSON_OPTIONS
 
 POINTER = "_CURRENT"
+# Most rows in one JSON-lines file, about 250 MB of trades.
+FILE_ROWS = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,15 +60,14 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
-    """Write rows as JSON lines in the wire formats, spread over ``files`` part files.
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = FILE_ROWS) -> None:
+    """Write rows as JSON lines in the wire formats, at most ``file_rows`` to a file.
 
-    By default one file per core of the cluster. An explicit partition count
-    is kept by adaptive execution, which would otherwise merge a small result
-    into a single file; a large result is spread evenly across the writers.
+    The rows are spread over one writer per core, so that a small result, which
+    adaptive execution would merge into one file, has several as well.
     """
-    n = files or max(2, df.sparkSession.sparkContext.defaultParallelism)
-    df.repartition(n).write.mode(mode).options(**JSON_OPTIONS).json(path)
+    writers = max(2, df.sparkSession.sparkContext.defaultParallelism)
+    df.repartition(writers).write.mode(mode).options(**JSON_OPTIONS).option("maxRecordsPerFile", file_rows).json(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
