@@ -161,6 +161,16 @@ def test_language_of_unseen_texts(spark):
     assert language.predict(language.fit(labelled.limit(0), "text", "lang"), ["abc"]) == (["und"], [0.0])
 
 
+def test_copies_of_a_text_take_no_language_out_of_training(spark):
+    # Made-up texts; the copied one has a low hash, so every sample by hash holds it.
+    copied = next(t for t in map("copy {}".format, range(10**6)) if xxhash.xxh64_intdigest(t.encode(), 42) % 2**30 < 2**30 // 5000)
+    rows = [(copied, "many")] * 3000 + [(f"text {i}", "many") for i in range(20)] + [(f"rare {i}", f"r{i:03}") for i in range(220)]
+    labelled = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert language.fit(labelled, "text", "lang", 5).languages == ["many", *(f"r{i:03}" for i in range(220))]
+    drawn = [r.text for r in language.draw(labelled, "text", "lang", 5).collect() if r.language == "many"]
+    assert len(drawn) == len(set(drawn)) == 5 and copied in drawn
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     if not os.environ.get("TOKENIZER_DIR"):

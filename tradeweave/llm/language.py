@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeweave.llm.tables import read
@@ -22,7 +22,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 EMBEDDING = 8
-#: Most labelled texts used per language for training.
+#: Most different labelled texts used per language for training.
 SAMPLE_PER_LANGUAGE = 600
 #: Bytes convolved at a time, so that the work arrays stay in the CPU cache.
 CHUNK_WINDOWS = 32
@@ -156,20 +156,25 @@ def predict(net: ByteNetwork, texts: list[str]) -> tuple[list[str], list[float]]
     return names, scores
 
 
-def fit(labelled: DataFrame, text: str, language: str, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
-    """Train on a bounded sample of the labelled rows, about as many of each language.
+def draw(labelled: DataFrame, text: str, language: str, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """Up to ``per_language`` different texts of every language in the labelled rows.
 
-    Rows without a text or a language are left out. The sample depends only on
-    the texts, so it is the same however the rows are partitioned.
+    Copies of a text count once. Rows without a text or a language are left out. The
+    sample depends only on the texts, so it is the same however the rows are partitioned.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(200).collect()}
-    if not counts:
-        return train([], [])
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(chance < share[F.col("language")]).orderBy(chance, "text").limit(2 * per_language * len(counts)).collect()
-    return train([r["text"] for r in sample], [r["language"] for r in sample])
+    # Twice the wanted number, so that an estimated count hardly ever draws too few.
+    shares = rows.groupBy("language").agg((F.lit(2.0 * per_language) / F.approx_count_distinct("text")).alias("share"))
+    drawn = rows.join(F.broadcast(shares), "language").where(chance < F.col("share")).select("text", "language").distinct()
+    place = F.row_number().over(Window.partitionBy("language").orderBy(chance, "text"))
+    return drawn.withColumn("place", place).where(F.col("place") <= per_language).select("text", "language")
+
+
+def fit(labelled: DataFrame, text: str, language: str, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
+    """Train on up to ``per_language`` different texts of every labelled language."""
+    sample = sorted(map(tuple, draw(labelled, text, language, per_language).collect()))
+    return train([t for t, _ in sample], [k for _, k in sample])
 
 
 def identify(rows: DataFrame, text: str, net: ByteNetwork, keep: list[str] | None = None) -> DataFrame:
