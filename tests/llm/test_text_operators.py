@@ -135,6 +135,17 @@ def test_personal_data_field_adds_forms_and_keeps_the_rest(spark):
     assert all(got[i] == ("", "", texts[i] or "") for i in range(2, len(texts)))
 
 
+def test_neighbouring_numbers_stay_apart():
+    model = personal_data.learn()
+    for gap in (", ", " "):
+        # Made-up numbers, so many that they are labelled in several pieces.
+        numbers = [f"({200 + i}) 555-{1000 + i}" for i in range(700)]
+        for some in (numbers[:2], numbers[:3], numbers):
+            text = f"Odd {gap.join(some)}"
+            _, (found,) = personal_data.find([text], model)
+            assert [(text[a:b], kind) for a, b, kind in found] == [(n, "phone") for n in some]
+
+
 def test_toxic_words_are_found_in_unseen_texts(spark):
     rng = random.Random(7)  # "zug..." stands for an insult in these made-up texts
     clean = [" ".join(rng.choice("bcdfgh") + rng.choice(["ata", "olo", "imi"]) + rng.choice("bcdfgh") for _ in range(40)) for _ in range(300)]

@@ -23,6 +23,10 @@ from tradeweave.llm.texts import as_strings, map_texts
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of one with a digit or an @ that the field looks at.
 CONTEXT_WORDS = 4
+#: Words labelled at a time, and words beyond either end that are read along with
+#: them, so that a datum at the end of such a piece is labelled as if it were inside.
+PIECE_WORDS = 256
+MARGIN_WORDS = 32
 
 #: Lines made up for training; data stands as {kind|text}. No real person's.
 MARKED_LINES = """
@@ -66,6 +70,18 @@ Follow @newsdesk and @weather for updates.
 Invoice 20240117-33 is due in 30 days.
 Item 4952935900253051 of the list is out of stock.
 The id 7086638319846193 has no owner.
+Call {phone|(415) 555-0162}, {phone|(415) 555-0163} or {phone|(415) 555-0164} today.
+Lines: {phone|(212) 555-0111} {phone|(212) 555-0112} {phone|(646) 555-0113} are open.
+Offices: {phone|020 7946 0401}, {phone|020 7946 0402}, {phone|0161 496 0403} by day.
+Phones {phone|555-0121}, {phone|555-0122}, {phone|555-0123} and {phone|555-0124} ring at once.
+Numbers: {phone|415-555-0131}, {phone|415-555-0132}; {phone|212.555.0133}, {phone|212.555.0134} for help.
+Tel. {phone|030 1234568}, {phone|030 1234569} in the office.
+Dial {phone|415 555 0151}, {phone|415 555 0152} or {phone|212 555 0153} {phone|212 555 0154} {phone|212 555 0155} for help.
+Mobiles {phone|07700 900461}, {phone|07700 900462}, {phone|07700 900463} are on call.
+Ring {phone|+1 (202) 555-0141}, {phone|+1 (202) 555-0142} or {phone|0044 20 7946 0556}, {phone|0044 20 7946 0557} now.
+Cards {card|4111 1111 1111 1111}, {card|5500 0000 0000 0004}, {card|3782 822463 10005} were stolen.
+Hosts {ip|192.0.2.18}, {ip|192.0.2.19} {ip|198.51.100.5} and users {email|root@localhost}, {email|admin@intranet} are known.
+The years 1998, 1999, 2000, 2001 and pages 12, 14, 117, 230 are listed.
 """.strip().splitlines()
 
 _SIGNS = re.compile(r"[0-9@]")
@@ -132,32 +148,38 @@ def shape(word: str) -> str:
     return re.sub("0{9,}", "0+", re.sub("a+", "a", re.sub(r"[^\W\d_]", "a", re.sub("[0-9]", "0", word[:80]))))
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Weight buckets of each word: its shape, its neighbours' and the cue before it."""
+def features(text: str, places: list[tuple[int, int]]) -> np.ndarray:
+    """Weight buckets of each word: its shape, its neighbours', the cue and the punctuation before it."""
+    words = [text[a:b] for a, b in places]
     shapes = ["<", *map(shape, words), ">"]
     rows = []
     for i, word in enumerate(words):
         before, own, after = shapes[i : i + 3]
         signs = ("@" in word) + 2 * any(c.isdigit() for c in word)
-        names = ("*", f"s{own}", f"k{signs}", f"n{min(20, len(digits(word)))}", f"b{before}|{own}", f"a{own}|{after}", f"c{words[i - 1].lower() if i else ''}|{signs}")
+        names = ("*", f"s{own}", f"k{signs}", f"n{min(20, len(digits(word)))}", f"b{before}|{own}", f"a{own}|{after}", f"c{words[i - 1].lower() if i else ''}|{signs}", f"p{i > 0 and places[i][0] - places[i - 1][1] > 1}|{signs}")
         rows.append([bucket(n) for n in names])
     return np.array(rows)
 
 
 def learn(lines: list[str] = MARKED_LINES) -> ChainModel:
-    """Train on marked-up lines. Label 0 is no data, the others follow ``KINDS``."""
+    """Train on marked-up lines.
+
+    Label 0 is no data. Each of ``KINDS`` has two labels, an odd one for the first
+    word of a datum and the even one after it for the others, so that neighbouring
+    data of one kind stay apart.
+    """
     chains, labels = [], []
     for line in lines:
         text, marks, at = "", [], 0
         for m in re.finditer(r"\{(\w+)\|([^}]*)\}", line):
             text += line[at : m.start()]
-            marks.append((len(text), len(text) + len(m[2]), KINDS.index(m[1]) + 1))
+            marks.append((len(text), len(text) + len(m[2]), 2 * KINDS.index(m[1]) + 1))
             text, at = text + m[2], m.end()
         text += line[at:]
         places = words_of(text)
-        chains.append(features([text[a:b] for a, b in places]))
-        labels.append(np.array([next((k for s, e, k in marks if a < e and b > s), 0) for a, b in places]))
-    return train(chains, labels, len(KINDS) + 1, rounds=150)
+        chains.append(features(text, places))
+        labels.append(np.array([next((k + (a > s) for s, e, k in marks if a < e and b > s), 0) for a, b in places]))
+    return train(chains, labels, 2 * len(KINDS) + 1, rounds=150)
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -170,8 +192,7 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
     np.add.at(near, np.minimum(at + CONTEXT_WORDS + 1, len(places)), -1)
     edge = np.diff(np.concatenate(([0], np.cumsum(near[:-1]) > 0, [0])).astype(np.int8))
     for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
-        for i in range(a, b, 256):
-            yield places[i : min(b, i + 256)]
+        yield places[a:b]
 
 
 def plausible(kind: str, text: str) -> bool:
@@ -183,18 +204,22 @@ def plausible(kind: str, text: str) -> bool:
 def tagged_spans(texts: list[str], model: ChainModel) -> list[list[Span]]:
     """Spans that the field tags in each text."""
     found: list[list[Span]] = [[] for _ in texts]
-    chains = [(i, part) for i, t in enumerate(texts) if _SIGNS.search(t) for part in stretches(t)]
-    for first in range(0, len(chains), 2000):
-        part = chains[first : first + 2000]
-        coded, real = pad([features([texts[i][a:b] for a, b in places]) for i, places in part])
-        for (i, places), labels in zip(part, viterbi(model.emissions(coded), real, model.moves)):
-            start = 0
-            for j in range(1, len(places) + 1):
-                if j == len(places) or labels[j] != labels[start]:
-                    a, b, kind = places[start][0], places[j - 1][1], KINDS[labels[start] - 1]
-                    if labels[start] and plausible(kind, texts[i][a:b]):
-                        found[i].append((a, b, kind))
-                    start = j
+    whole = [(i, places, np.zeros(len(places), dtype=np.int8)) for i, t in enumerate(texts) if _SIGNS.search(t) for places in stretches(t)]
+    pieces = [(*stretch, at) for stretch in whole for at in range(0, len(stretch[1]), PIECE_WORDS)]
+    for first in range(0, len(pieces), 800):
+        part = pieces[first : first + 800]
+        coded, real = pad([features(texts[i], places[max(0, at - MARGIN_WORDS) : at + PIECE_WORDS + MARGIN_WORDS]) for i, places, _, at in part])
+        for (_, _, labels, at), tagged in zip(part, viterbi(model.emissions(coded), real, model.moves)):
+            own = labels[at : at + PIECE_WORDS]
+            own[:] = tagged[min(at, MARGIN_WORDS) :][: len(own)]
+    for i, places, labels in whole:
+        kinds = (labels + 1) // 2
+        starts = np.flatnonzero((labels % 2 == 1) | (np.diff(kinds, prepend=0) != 0))
+        for start, stop in zip(starts, [*starts[1:], len(places)]):
+            if kinds[start]:
+                a, b, kind = places[start][0], places[stop - 1][1], KINDS[kinds[start] - 1]
+                if plausible(kind, texts[i][a:b]):
+                    found[i].append((a, b, kind))
     return found
 
 
