@@ -39,16 +39,21 @@ def keep_known_language(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id all stay, as
-    nothing names them.
+    Unlike texts that share a doc_id are documents of their own. Rows without a
+    doc_id all stay, as nothing names them.
     """
-    groups = simhash.near_duplicates(documents, "doc_id", "text")
-    gone = groups.where("doc_id <> component").select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    left = documents.join(gone, "doc_id", "left_anti").select(F.struct(*documents.columns).alias("row"), "doc_id", nameless.alias("nameless"))
-    return left.dropDuplicates(["doc_id", "nameless"]).select("row.*")
+    groups = simhash.near_duplicates(documents, "doc_id", "text").where("doc_id IS NOT NULL")
+    stays = (F.col("doc_id") == F.col("component")) & (F.col("fingerprint") == F.col("origin"))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(stays).alias("n_stay"))
+    # A doc_id that stands once says whether its row stays; others need the fingerprint too.
+    listed = stored(ids.where("n > 1 OR n_stay = 0"), "listed-ids")
+    repeated = stored(listed.where("n_stay > 0").select("doc_id"), "repeated-ids")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text")
+    marked = simhash.fingerprints(rows.join(repeated, "doc_id", "left_semi"), "text", ["row", "doc_id"])
+    chosen = marked.join(groups.where(stays), ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return rows.join(listed, "doc_id", "left_anti").select("row.*").unionByName(chosen.select("row.*"))
 
 
 def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

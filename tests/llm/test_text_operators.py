@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradeweave.llm import contamination, language, personal_data, pieces, simhash, substrings, token_files, toxicity
 
 ODD = [None, "", " \n\t ", "a", "a b c", "A b \U0001f600", "x " * 3000, "word" * 900]
@@ -72,6 +73,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: (prints[i], group[i]) for i in range(len(texts))}
 
 
+def test_each_near_duplicate_group_keeps_one_row(spark):
+    a, b, c, d = (" ".join(f"{k}{i * i}" for i in range(80)) for k in "abcd")
+    rows = [(1, a), (5, a), (5, b), (7, b), (8, b), (9, c), (9, c), (9, d), (None, a), (None, a)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (5, b), (9, c), (9, d), (None, a), (None, a)], key=str)
+
+
 def test_links_connect_a_dense_group():
     rng = np.random.default_rng(3)
     values = np.unique(np.int64(12345) ^ (np.int64(1) << rng.integers(0, 60, 300)) ^ (np.int64(1) << rng.integers(0, 60, 300)))

@@ -147,7 +147,8 @@ def close_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 def near_duplicates(rows: DataFrame, key: str, text: str, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Fingerprint of each row and the smallest key of its near-duplicate group.
 
-    Returns ``key``, ``fingerprint`` (long) and ``component``. A link joins any
+    Returns ``key``, ``fingerprint`` (long), ``component`` and ``origin``, the
+    smallest fingerprint that the group has under its smallest key. A link joins any
     two rows whose fingerprints differ in at most ``most_bits`` bits; groups are
     the connected components. Equal fingerprints are one node, so copies are
     never compared. Null and empty texts have fingerprint 0 and are linked like
@@ -157,9 +158,10 @@ def near_duplicates(rows: DataFrame, key: str, text: str, shingle: int = SHINGLE
     nodes = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("first")), "fingerprints")
     roots = components(close_links(nodes.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
     rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    named = stored(rooted.join(smallest, "root").select("fingerprint", "component"), "components")
-    return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component")
+    named_first = F.when(F.col("first").isNotNull(), F.struct("first", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min(named_first).alias("least"))
+    named = stored(rooted.join(smallest, "root").select("fingerprint", F.col("least.first").alias("component"), F.col("least.fingerprint").alias("origin")), "components")
+    return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component", "origin")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
