@@ -125,6 +125,17 @@ def test_benchmark_in_several_blocks_gives_the_same(spark):
     assert set().union(*(n for _, n in found)) == names
 
 
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    # In this process only, not in Spark's workers.
+    monkeypatch.delattr(contamination.Passages, "_extend")
+    item = " ".join(f"w{i}" for i in range(60))
+    keyed = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = contamination.find_passages(frame(spark, [f"a {item} b"]), "text", keyed, "item_id", "text")
+    assert found.select(contamination.hit_words(F.col("found.spans")), "found.items").collect() == [(60, ["1"])]
+    cut = contamination.benchmark_blocks(keyed, "item_id", "text", block_words=20)
+    assert len(cut.paths) > 2
+
+
 def test_personal_data_patterns_match_the_plain_ones():
     rng = random.Random(6)
     for _ in range(3000):

@@ -7,6 +7,8 @@ every word. Passages as long as a window mark the words they cover.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
@@ -15,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeweave.llm.files import open_input, open_output
 from tradeweave.llm.tables import read
 from tradeweave.llm.texts import as_bytes, map_texts
+from tradeweave.session import fresh_dir
 
 WINDOW_WORDS = 10
 #: Share of a document's words above which the whole document goes.
 MOST_COVERED = 0.5
-#: Item words held by one automaton; a larger benchmark takes several passes.
+#: Item words held by one automaton; a larger benchmark has several, and texts pass through one after another.
 BLOCK_WORDS = 200_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -142,22 +146,63 @@ class Passages:
                 yield int(a), int(b) + extra
 
 
-def benchmark_blocks(items: DataFrame, key: str, text: str, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> Iterator[Passages]:
+class StoredBlocks:
+    """Automata in the shared folder; iterating loads one at a time."""
+
+    def __init__(self, paths: list[str]):
+        self.paths = paths
+        self.only: Passages | None = None
+
+    def __iter__(self) -> Iterator[Passages]:
+        for path in self.paths:
+            block = self.only
+            if block is None:
+                with open_input(path) as source:
+                    block = pickle.loads(source.read())
+            if len(self.paths) == 1:
+                self.only = block
+            yield block
+            del block
+
+
+def _cut(words: list[bytes], window: int, most: int) -> Iterator[list[bytes]]:
+    """Parts of about ``most`` words that together hold every window of an item."""
+    for at in range(0, max(1, len(words) - window + 1), most):
+        yield words[at : at + most + window - 1]
+
+
+def benchmark_blocks(items: DataFrame, key: str, text: str, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> StoredBlocks:
     """Automata of all items, each over a bounded number of words.
 
-    The items are read one partition at a time; a single item larger than the
-    bound has an automaton of its own.
+    Tasks build them from the items dealt to them and write them to the shared folder.
     """
-    held: list[tuple[str, list[bytes]]] = []
-    total = 0
-    for row in items.select(F.col(key).cast("string"), F.col(text)).toLocalIterator():
-        words = words_of((row[1] or "").encode())
-        if held and total + len(words) > block_words:
-            yield Passages(held, window)
-            held, total = [], 0
-        held.append((row[0], words))
-        total += len(words)
-    yield Passages(held, window)
+    folder = fresh_dir(items.sparkSession, "benchmark-blocks")
+    named = items.select(F.col(key).cast("string").alias("name"), F.col(text).alias("text"))
+    # A word takes about six bytes. A task with more words than a block holds builds several.
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = named.repartition(max(1, round(size / (6 * block_words))))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def save(held: list[tuple[str, list[bytes]]]) -> pa.RecordBatch:
+            path = f"{folder}/{uuid.uuid4().hex}.automaton"
+            with open_output(path) as out:
+                out.write(pickle.dumps(Passages(held, window)))
+            return pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
+
+        held, total = [], 0
+        for batch in batches:
+            for name, data in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+                for words in _cut(words_of(data), window, block_words):
+                    if held and total + len(words) > block_words + window:
+                        yield save(held)
+                        held, total = [], 0
+                    if words:
+                        held.append((name, words))
+                        total += len(words)
+        if held:
+            yield save(held)
+
+    return StoredBlocks(sorted(r.path for r in dealt.mapInArrow(build, "path string").collect()))
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -180,21 +225,23 @@ def find_passages(rows: DataFrame, text: str, items: DataFrame, item_key: str, i
     items have no words; items with a null key mark words but are not listed. ``cleaned`` is the text
     without the covered words if ``clean`` asks for it, else null.
     """
-    sc = rows.sparkSession.sparkContext
     keep = list(rows.columns if keep is None else keep)
-    blocks = [sc.broadcast(b) for b in benchmark_blocks(items, item_key, item_text, window)]
+    blocks = benchmark_blocks(items, item_key, item_text, window)
 
     def work(column: pa.Array) -> list[list]:
-        counts, spans, names, cleaned = [], [], [], []
-        for data in as_bytes(column):
-            words = words_of(data)
-            found = [b.value.scan(words) for b in blocks]
-            covered = merged(s for f, _ in found for s in f)
-            counts.append(len(words))
-            spans.append([{"first": a, "stop": b} for a, b in covered])
-            cleaned.append(without_spans(data, covered).decode() if clean else None)
-            names.append(sorted({n for _, f in found for n in f if n is not None}))
-        return [counts, spans, names, cleaned]
+        texts = as_bytes(column)
+        split = [words_of(data) for data in texts]
+        covered: list[list[tuple[int, int]]] = [[] for _ in texts]
+        names: list[set[str]] = [set() for _ in texts]
+        for block in blocks:
+            for i, words in enumerate(split):
+                ranges, items_found = block.scan(words)
+                covered[i] = merged([*covered[i], *ranges])
+                names[i] |= items_found
+            del block  # before the next one is loaded
+        spans = [[{"first": a, "stop": b} for a, b in c] for c in covered]
+        cleaned = [without_spans(data, c).decode() if clean else None for data, c in zip(texts, covered)]
+        return [list(map(len, split)), spans, [sorted(n - {None}) for n in names], cleaned]
 
     return map_texts(rows, text, work, "n_words long, spans array<struct<first:long,stop:long>>, items array<string>, cleaned string", keep)
 
