@@ -50,6 +50,11 @@ def test_substrings_match_brute_force(spark):
     assert sum(w[1] > 0 for w in want.values()) > 3
 
 
+def test_no_task_gets_all_texts_that_share_a_passage(spark, capsys):
+    substrings.repeated_windows(frame(spark, passages(1)), "doc_id", "text").explain()
+    assert "Window [" not in capsys.readouterr().out
+
+
 def test_every_shift_meets_on_the_cover():
     p = substrings.PERIOD
     for a in range(p):

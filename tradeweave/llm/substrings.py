@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeweave.llm.tables import read
+from tradeweave.llm.tables import read, stored
 from tradeweave.llm.texts import as_bytes, map_texts, slices
 from tradeweave.llm.words import hash_windows, hash_words, spread_docs
 
@@ -115,9 +115,10 @@ def repeated_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW_
     anchored = _exploded(rows, key, text, lambda h: np.unique(_anchors(h, window)[1])[:, None], "anchor long")
     shared = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = rows.sparkSession.sparkContext.broadcast(_filter_of(shared))
-    near = _exploded(rows, key, text, lambda h: _windows_near(h, window, bitmap.value), "window long, check long")
-    first = F.min("owner").over(Window.partitionBy("window", "check"))
-    later = near.withColumn("first", first).where("owner > first")
+    near = stored(_exploded(rows, key, text, lambda h: _windows_near(h, window, bitmap.value), "window long, check long"), "windows")
+    # Aggregated before the shuffle and joined back, so that no task gets all texts that share a passage.
+    firsts = near.groupBy("window", "check").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
+    later = near.join(firsts.drop("last"), ["window", "check"]).where("owner > first")
     return later.groupBy("owner").agg(F.collect_list("window").alias("windows")).withColumnRenamed("owner", "key")
 
 
