@@ -301,14 +301,12 @@ def test_event_time_windows_match_batch_reconciliation(spark, sf001):
 
     got = sr.event_time_stream_reconcile(spark, sf001)
     events = tables.trade_events(spark, sf001).withColumn("window_start", F.window("updated_at", "300 seconds").start)
-    horizon = events.agg(F.max("updated_at")).first()[0] - dt.timedelta(minutes=10)
     keys = ["window_start", "trade_id"]
     tagged = rc.tag_events(events, "ingest_seq", extra=["window_start"])
     groups = events.select(*keys).distinct()
     seeds = rc.tag_stored(groups.join(rc.latest_stored(tables.trade_snapshot(spark, sf001)), "trade_id"), None,
                           extra=["window_start"])
-    want = rc.settle(tagged.unionByName(seeds), keys=keys, process_date=D).where(
-        F.col("window_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(horizon))
+    want = rc.settle(tagged.unionByName(seeds), keys=keys, process_date=D)
     assert rows(got.drop("window_end")) == rows(want)
 
 

@@ -8,7 +8,10 @@ curated book and merged into it. There is one book version per release of window
 so a replayed micro-batch reads the version from before it and rewrites nothing an
 earlier attempt committed.
 
-In both, rows that arrive after their window was released are kept in ``late/``.
+``event_time``: typed events are reconciled as in ``windowed``, but in windows of
+``updated_at`` and without a record of rejections.
+
+In all, rows that arrive after their window was released are kept in ``late/``.
 """
 
 from __future__ import annotations
@@ -216,12 +219,10 @@ def event_time(
 ) -> DataFrame:
     """Streaming reconciliation in five-minute windows of ``updated_at``.
 
-    A native windowed aggregation: each (window, trade) keeps one struct, the
-    best eligible event so far, next to the stored row joined from the static
-    snapshot; the final row is the greater of the two. The watermark on
-    ``updated_at`` closes windows ``delay`` after the latest update seen and
-    drops events older than that, so state stays bounded. Append mode emits
-    each window once, when it closes.
+    In each (window, trade) the final row is the greater of the best eligible event
+    and the stored row of the snapshot. A window closes once its end lies ``delay``
+    before the latest update seen; the remaining ones close when the input ends.
+    Events of windows that were already closed are kept in ``late/``.
     """
     root = root or fresh_dir(spark, "event-time-reconcile")
     d = rc.date_column(process_date)
@@ -232,30 +233,31 @@ def event_time(
             F.col("version"), F.lit(0).alias("src"), F.col("updated_at"), F.lit(None).cast("long").alias("seq"), row
         ).alias("stored"),
     )
-    events = runtime.read_stream(spark, source, EVENT_SCHEMA).withWatermark("updated_at", delay)
     best = F.struct(F.col("version"), F.lit(1).alias("src"), F.col("updated_at"), F.col("ingest_seq").alias("seq"), row)
-    agg = (
-        events.join(stored, "trade_id", "left")
-        .groupBy(F.window("updated_at", f"{WINDOW_SECONDS} seconds").alias("w"), "trade_id")
-        .agg(F.max(F.when(F.col("maturity_date") >= d, best)).alias("ev"), F.max("stored").alias("st"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            F.coalesce(F.greatest("ev", "st"), F.col("st")).alias("final"),
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        closing.land(batch.withColumn("publish_ts", F.col("updated_at")), root, batch_id)
+
+    def on_closed(rows: DataFrame, tag: str) -> None:
+        events = rows.groupBy("window_start", "trade_id").agg(F.max(F.when(F.col("maturity_date") >= d, best)).alias("ev"))
+        final = events.join(stored, "trade_id", "left").select(
+            "window_start", closing.window_end().alias("window_end"), F.greatest("ev", "stored").alias("final")
         )
-        .where(F.col("final").isNotNull())
-    )
-    out = agg.select(
-        "window_start",
-        "window_end",
-        *[
-            rc.expiry_status(F.col("final.row.maturity_date"), process_date).alias(c)
-            if c == "status"
-            else F.col(f"final.row.{c}").alias(c)
-            for c in TRADE_COLUMNS
-        ],
-    )
-    runtime.run(out, runtime.append_sink(f"{root}/out"), f"{root}/checkpoint")
+        out = final.where(F.col("final").isNotNull()).select(
+            "window_start",
+            "window_end",
+            *[
+                rc.expiry_status(F.col("final.row.maturity_date"), process_date).alias(c)
+                if c == "status"
+                else F.col(f"final.row.{c}").alias(c)
+                for c in TRADE_COLUMNS
+            ],
+        )
+        runtime.write_once(out, runtime.batch_folder(f"{root}/out", tag))
+
+    events = runtime.read_stream(spark, source, EVENT_SCHEMA)
+    seconds = spark.range(1).select(F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {delay}"))).first()[0]
+    closing.run(spark, events, root, on_closed, keep, seconds)
     return runtime.read_batches(spark, f"{root}/out", VALID_SCHEMA).select(*VALID_SCHEMA.fieldNames())
 
 
