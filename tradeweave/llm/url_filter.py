@@ -103,15 +103,17 @@ def best_threshold(scored: DataFrame) -> float:
     """The score from which on URLs are best accepted, by the mean share of right verdicts on both sides.
 
     ``scored`` has ``score`` and ``verdict``. Scores count in steps of 0.01, so that
-    the counts to compare are few however many URLs there are. Of equally good
-    thresholds the one nearest to zero is taken; without both verdicts it is zero.
+    the counts to compare are few however many URLs there are. A threshold lies halfway
+    between two scores that occur. Of equally good ones the one nearest to zero is
+    taken; without both verdicts it is zero.
     """
     steps = scored.groupBy(F.round("score", 2).alias("score")).agg(F.count_if(F.col("verdict") == ALLOW).alias("good"), F.count_if(F.col("verdict") == BLOCK).alias("bad"))
     everything = Window.partitionBy(F.lit(0))
     upward = everything.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     right = F.coalesce(F.sum("bad").over(upward), F.lit(0)) / F.sum("bad").over(everything) - F.coalesce(F.sum("good").over(upward), F.lit(0)) / F.sum("good").over(everything)
-    best = steps.select("score", right.alias("right")).where("right IS NOT NULL").orderBy(F.desc("right"), F.abs("score"), "score").first()
-    return best.score - 0.005 if best else 0.0
+    halfway = (F.col("score") + F.coalesce(F.lag("score").over(everything.orderBy("score")), "score")) / 2
+    best = steps.select(halfway.alias("at"), right.alias("right")).where("right IS NOT NULL").orderBy(F.desc("right"), F.abs("at"), "at").first()
+    return best["at"] if best else 0.0
 
 
 def judge_urls(rows: DataFrame, url: str, rules: Sequence[Rule], context: int = CONTEXT) -> DataFrame:
