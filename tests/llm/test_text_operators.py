@@ -35,24 +35,55 @@ def passages(seed, n=60):
     return out + [out[3], out[3], out[5] + " tail"] + ODD
 
 
-def test_substrings_match_brute_force(spark):
-    texts = passages(1)
-    first, want = {}, {}
-    for i, text in enumerate(texts):
+def plain_repeats(rows):
+    """What each (key, text) row loses to texts with smaller keys."""
+    first, want = {}, []
+    for key, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
+        words = (text or "").encode().split()
+        for k in range(len(words) - 12):
+            first.setdefault(tuple(words[k : k + 13]), key)
+    for key, text in rows:
         words = (text or "").encode().split()
         cover = [False] * len(words)
         for k in range(len(words) - 12):
-            if first.setdefault(tuple(words[k : k + 13]), i) < i:
+            if key is not None and first[tuple(words[k : k + 13])] < key:
                 cover[k : k + 13] = [True] * 13
-        want[i] = (len(words), sum(cover), b" ".join(w for w, c in zip(words, cover) if not c).decode())
-    got = {r[0]: tuple(r[1:]) for r in substrings.remove_repeats(frame(spark, texts), "doc_id", "text").collect()}
-    assert got == want
-    assert sum(w[1] > 0 for w in want.values()) > 3
-
-
-def test_no_task_gets_all_texts_that_share_a_passage(spark, capsys):
-    substrings.repeated_windows(frame(spark, passages(1)), "doc_id", "text").explain()
-    assert "Window [" not in capsys.readouterr().out
+        want.append((key, len(words), sum(cover), b" ".join(w for w, c in zip(words, cover) if not c).decode()))
+    return sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_substrings_match_brute_force(spark, seed):
+    """Made-up texts with copies, also under one key, of too few words, and without a key."""
+    texts = passages(seed)
+    long = " ".join(f"w{i}" for i in range(40))
+    rows = list(enumerate(texts)) + [(200 + i, t) for i, t in enumerate(texts[:20] + ["only a few words"] * 3 + [long] * 5)]
+    rows += [(None, long), (None, None), (7, texts[9]), (7, texts[7]), (220, texts[1] + " " + long), (-1, texts[11])]
+    table = spark.createDataFrame([(k, t, "x", 1) for k, t in rows], "doc_id long, text string, digest string, copy int").repartition(3)
+    got = sorted((tuple(r) for r in substrings.remove_repeats(table, "doc_id", "text").collect()), key=repr)
+    assert got == plain_repeats(rows)
+    assert sum(r[2] > 0 for r in got) > 20
+
+
+def test_repeats_of_an_empty_table(spark):
+    assert substrings.remove_repeats(frame(spark, []), "doc_id", "text").collect() == []
+
+
+def test_documents_that_share_a_passage_are_split_over_tasks(spark):
+    """One made-up licence line in every document must not bring them all to one task."""
+    line = " ".join(f"licence{i}" for i in range(20))
+    rows = frame(spark, [f"{line} own{i}" for i in range(4000)])
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4KB", "adaptive.coalescePartitions.enabled": "false", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB", "adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    old = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        found = substrings.repeated_windows(rows, "doc_id", "text")
+        assert len(found.collect()) == 3999
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(f"spark.sql.{name}", value)
 
 
 def test_every_shift_meets_on_the_cover():
