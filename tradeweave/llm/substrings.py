@@ -5,18 +5,15 @@ taken from a difference cover of a small period: for any two starts there is a
 shift below the period that puts both on the cover. Hashing short anchors at
 cover positions alone (three of seven) is thus enough for every long match to
 share one anchor. Only windows around shared anchors are then compared whole.
-
-Copies of a whole text need none of this: the first of them stands for the others,
-which lose all their words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeweave.llm.tables import read, stored
@@ -27,10 +24,10 @@ WINDOW_WORDS = 13
 PERIOD = 7
 #: Every difference modulo the period is a difference of two of these.
 COVER = (0, 1, 3)
-#: Bits in the filter of shared anchors for each of them, and its least and largest size.
-#: The filter goes to all executors. Once it can't grow any more it lets more windows
-#: through to the comparison, never fewer.
-BITS_PER_ANCHOR, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
+#: Bits in a filter for each hash that it holds, and its least and largest size. Filters
+#: go to all executors. One that can't grow any more lets more windows through to the
+#: comparison, never fewer.
+BITS_PER_HASH, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
 
 
 def _hashed(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -74,31 +71,42 @@ def _schema(fields: str, kind: pa.DataType) -> pa.Schema:
     return pa.schema([(f.split()[0], pa.int64()) for f in fields.split(", ")] + [("owner", kind)])
 
 
-def _filter_of(shared: DataFrame) -> np.ndarray:
-    """Bitmap of the shared anchors' hashes, combined on the executors."""
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_ANCHOR * shared.count()).bit_length()))
-    slot = F.pmod(F.col("anchor"), F.lit(bits))
-    words = shared.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
+def _filter_of(hashes: DataFrame, column: str) -> np.ndarray:
+    """Bitmap of a column of hashes, combined on the executors."""
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_HASH * hashes.count()).bit_length()))
+    slot = F.pmod(F.col(column), F.lit(bits))
+    words = hashes.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
     bitmap = np.zeros(bits // 64, dtype=np.int64)
     found = words.toArrow()
     bitmap[found["word"].to_numpy()] = found["set"].to_numpy()
     return bitmap.view(np.uint64)
 
 
-def _windows_near(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.ndarray:
-    """Distinct hashes, 64 and 31 bits, of the windows that hold an anchor of the filter."""
+def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """True for each hash that the filter may hold; its size is a power of two."""
+    slot = hashes & np.uint64(len(bitmap) * 64 - 1)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _windows(hashes: np.ndarray, window: int, chosen: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Distinct hashes, 64 and 31 bits, of the windows that ``chosen`` picks by their 64-bit hashes."""
     if len(hashes) < window:
         return np.zeros((0, 2), dtype=np.uint64)
+    windows = hash_windows(hashes, window, seed=3)
+    at = np.flatnonzero(chosen(windows))
+    found, first = np.unique(windows[at], return_index=True)
+    return np.stack([found, hash_windows(hashes, window, seed=4)[at[first]] >> np.uint64(33)], axis=1)
+
+
+def _near_anchors(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.ndarray:
+    """True for each window that holds an anchor of the filter."""
     at, anchors = _anchors(hashes, window)
-    slot = (anchors.view(np.int64) % (len(bitmap) * 64)).astype(np.uint64)
-    at = at[(bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1]
+    at = at[_passes(anchors, bitmap)]
     n = len(hashes) - window + 1
     steps = np.zeros(n + 1, dtype=np.int64)
     np.add.at(steps, np.maximum(at - PERIOD + 1, 0), 1)
     np.add.at(steps, np.minimum(at + 1, n), -1)
-    near = np.cumsum(steps[:n]) > 0
-    windows, at = np.unique(hash_windows(hashes, window, seed=3)[near], return_index=True)
-    return np.stack([windows, hash_windows(hashes, window, seed=4)[near][at] >> np.uint64(33)], axis=1)
+    return np.cumsum(steps[:n]) > 0
 
 
 def covered(hashes: np.ndarray, removed: np.ndarray, window: int) -> np.ndarray:
@@ -110,19 +118,6 @@ def covered(hashes: np.ndarray, removed: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(steps[: len(hashes)]) > 0
 
 
-def later_copies(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """``key`` and text ``digest`` of each row whose whole text also stands under a smaller key."""
-    marked = stored(rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), _digest(F.col(text)).alias("digest")), "text-digests")
-    firsts = marked.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    # Written, so that Spark can split the copies of a text over many tasks.
-    repeated = stored(firsts.select("digest", "first"), "copied-texts")
-    return stored(marked.join(repeated, "digest").where("key > first").select("key", "digest").distinct(), "later-copies")
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
-
-
 def repeated_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW_WORDS) -> DataFrame:
     """Per key, the hashes of its windows that also start in a text with a smaller key.
 
@@ -130,13 +125,18 @@ def repeated_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW_
     """
     if window < PERIOD:
         raise ValueError(f"a window holds at least {PERIOD} words")
+    context = rows.sparkSession.sparkContext
     anchored = _exploded(rows, key, text, lambda h: np.unique(_anchors(h, window)[1])[:, None], "anchor long")
     shared = stored(anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    bitmap = rows.sparkSession.sparkContext.broadcast(_filter_of(shared))
-    near = stored(_exploded(rows, key, text, lambda h: _windows_near(h, window, bitmap.value), "window long, check long"), "windows")
+    anchors = context.broadcast(_filter_of(shared, "anchor"))
+    near = _exploded(rows, key, text, lambda h: _windows(h, window, lambda _: _near_anchors(h, window, anchors.value)), "window long, check long")
     # Aggregated before the shuffle and written, so that Spark can split a passage's documents over many tasks.
-    firsts = near.groupBy("window", "check").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
-    later = near.join(stored(firsts.drop("last"), "window-owners"), ["window", "check"]).where("owner > first")
+    owned = near.groupBy("window", "check").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
+    firsts = stored(owned.drop("last"), "window-owners")
+    # Few windows are shared. Finding them in the texts again costs less than keeping all that had to be compared.
+    windows = context.broadcast(_filter_of(firsts, "window"))
+    again = _exploded(rows, key, text, lambda h: _windows(h, window, lambda w: _passes(w, windows.value)), "window long, check long")
+    later = stored(again, "windows").join(firsts, ["window", "check"]).where("owner > first")
     return later.groupBy("owner").agg(F.collect_list("window").alias("windows")).withColumnRenamed("owner", "key")
 
 
@@ -149,20 +149,18 @@ def remove_repeats(rows: DataFrame, key: str, text: str, window: int = WINDOW_WO
     null text has no words; a row with a null key is left whole and takes nothing
     from others; rows that repeat a key count as one document.
     """
-    copies = later_copies(rows, key, text)
-    texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("digest", _digest(F.col("text")))
-    firsts = texts.join(copies, ["key", "digest"], "left_anti")
-    repeats = stored(repeated_windows(firsts, "key", "text", window), "repeated-windows")
-    paired = texts.join(copies.withColumn("copy", F.lit(True)), ["key", "digest"], "left").join(repeats, "key", "left").select("key", "text", "copy", "windows")
+    # The lists of windows grow with the corpus, so they are never sent to all executors.
+    repeats = repeated_windows(rows, key, text, window).hint("merge")
+    paired = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).join(repeats, "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, column in slices(batch, batch.column("text")):
-                texts, copied, removals = as_bytes(column), part.column("copy"), part.column("windows")
+                texts, removals = as_bytes(column), part.column("windows")
                 totals, gone, kept = [], [], []
                 for i, (data, (starts, ends, hashes)) in enumerate(zip(texts, _hashed(texts))):
-                    cover = np.full(len(hashes), copied[i].is_valid and len(hashes) >= window)
-                    if removals[i].is_valid and not copied[i].is_valid:
+                    cover = np.zeros(len(hashes), dtype=bool)
+                    if removals[i].is_valid:
                         cover = covered(hashes, removals[i].values.to_numpy().view(np.uint64), window)
                     totals.append(len(hashes))
                     gone.append(int(cover.sum()))
