@@ -72,13 +72,13 @@ def test_repeats_of_an_empty_table(spark):
 def test_documents_that_share_a_passage_are_split_over_tasks(spark):
     """One made-up licence line in every document must not bring them all to one task."""
     line = " ".join(f"licence{i}" for i in range(20))
-    rows = frame(spark, [f"{line} own{i}" for i in range(4000)])
+    rows = frame(spark, [f"{line} own{i}" for i in range(4000)]).select(F.col("doc_id").alias("key"), F.lit(0).cast("long").alias("text_id"), "text")
     settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4KB", "adaptive.coalescePartitions.enabled": "false", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB", "adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     old = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(f"spark.sql.{name}", value)
-        found = substrings.repeated_windows(rows, "doc_id", "text")
+        found = substrings.repeated_stretches(rows)
         assert len(found.collect()) == 3999
         assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
     finally:

@@ -4,15 +4,19 @@ A passage that two documents share may start anywhere in either. Positions are
 taken from a difference cover of a small period: for any two starts there is a
 shift below the period that puts both on the cover. Hashing short anchors at
 cover positions alone (three of seven) is thus enough for every long match to
-share one anchor. Only windows around shared anchors are then compared whole.
+share one anchor. Shared anchors are then extended to stretches of windows that each
+hold one. Most shared passages are copied whole, so equal stretches are compared as
+one, and only unlike stretches window by window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +28,12 @@ WINDOW_WORDS = 13
 PERIOD = 7
 #: Every difference modulo the period is a difference of two of these.
 COVER = (0, 1, 3)
-#: Bits in a filter for each hash that it holds, and its least and largest size. Filters
-#: go to all executors. One that can't grow any more lets more windows through to the
-#: comparison, never fewer.
-BITS_PER_HASH, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
+#: Bits in the filter of shared anchors for each of them, and its least and largest size.
+#: The filter goes to all executors. Once it can't grow any more it lets more windows
+#: through to the comparison, never fewer.
+BITS_PER_ANCHOR, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
+#: Most windows that a stretch holds; longer ones are cut.
+STRETCH_WINDOWS = 4096
 
 
 def _hashed(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -51,31 +57,23 @@ def _anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at, anchors[at] >> np.uint64(16)
 
 
-def _exploded(rows: DataFrame, key: str, text: str, hashes_of, fields: str) -> DataFrame:
-    """One row per distinct hash row of each text, with the text's key."""
-    kind = rows.schema[key].dataType.simpleString()
+def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
+    """Hashes of the anchors that stand in more than one text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, column in slices(batch, batch.column(1)):
-                found = [hashes_of(h) for _, _, h in _hashed(as_bytes(column))]
-                sizes = [len(f) for f in found]
-                table = np.concatenate(found).view(np.int64)
-                owner = part.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in np.ascontiguousarray(table.T)), owner], schema=_schema(fields, owner.type))
-
-    return rows.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, f"{fields}, owner {kind}")
-
+            for _, column in slices(batch, batch.column(0)):
+                found = [np.unique(_anchors(h, window)[1]) for _, _, h in _hashed(as_bytes(column))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
-def _schema(fields: str, kind: pa.DataType) -> pa.Schema:
-    return pa.schema([(f.split()[0], pa.int64()) for f in fields.split(", ")] + [("owner", kind)])
+    return rows.select("text").mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
 
 
-def _filter_of(hashes: DataFrame, column: str) -> np.ndarray:
-    """Bitmap of a column of hashes, combined on the executors."""
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_HASH * hashes.count()).bit_length()))
-    slot = F.pmod(F.col(column), F.lit(bits))
-    words = hashes.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
+def _filter_of(shared: DataFrame) -> np.ndarray:
+    """Bitmap of the shared anchors, combined on the executors."""
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_ANCHOR * shared.count()).bit_length()))
+    slot = F.pmod(F.col("anchor"), F.lit(bits))
+    words = shared.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
     bitmap = np.zeros(bits // 64, dtype=np.int64)
     found = words.toArrow()
     bitmap[found["word"].to_numpy()] = found["set"].to_numpy()
@@ -88,16 +86,6 @@ def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _windows(hashes: np.ndarray, window: int, chosen: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Distinct hashes, 64 and 31 bits, of the windows that ``chosen`` picks by their 64-bit hashes."""
-    if len(hashes) < window:
-        return np.zeros((0, 2), dtype=np.uint64)
-    windows = hash_windows(hashes, window, seed=3)
-    at = np.flatnonzero(chosen(windows))
-    found, first = np.unique(windows[at], return_index=True)
-    return np.stack([found, hash_windows(hashes, window, seed=4)[at[first]] >> np.uint64(33)], axis=1)
-
-
 def _near_anchors(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.ndarray:
     """True for each window that holds an anchor of the filter."""
     at, anchors = _anchors(hashes, window)
@@ -109,35 +97,77 @@ def _near_anchors(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.nda
     return np.cumsum(steps[:n]) > 0
 
 
-def covered(hashes: np.ndarray, removed: np.ndarray, window: int) -> np.ndarray:
-    """True for each word inside a window whose hash is in ``removed``."""
-    steps = np.zeros(len(hashes) + 1, dtype=np.int64)
-    at = np.flatnonzero(np.isin(hash_windows(hashes, window, seed=3), removed))
-    steps[at] += 1
-    np.add.at(steps, at + window, -1)
-    return np.cumsum(steps[: len(hashes)]) > 0
+def _stretches(rows: DataFrame, window: int, anchors: Broadcast) -> DataFrame:
+    """Each text's longest runs of windows with a shared anchor, named by their content."""
+    kind = rows.schema["key"].dataType.simpleString()
 
-
-def repeated_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per key, the hashes of its windows that also start in a text with a smaller key.
-
-    Columns ``key`` and ``windows`` (array of long); keys without any are absent.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, column in slices(batch, batch.column(2)):
+                owners, starts, names, contents, checks = [], [], [], [], []
+                for i, (_, _, hashes) in enumerate(_hashed(as_bytes(column))):
+                    if len(hashes) < window:
+                        continue
+                    edges = np.flatnonzero(np.diff(_near_anchors(hashes, window, anchors.value).astype(np.int8), prepend=0, append=0))
+                    if not len(edges):
+                        continue
+                    content, check = hash_windows(hashes, window, seed=3).view(np.int64), (hash_windows(hashes, window, seed=4) >> np.uint64(33)).astype(np.int32)
+                    for first, end in edges.reshape(-1, 2).tolist():
+                        for at in range(first, end, STRETCH_WINDOWS):
+                            cut = slice(at, min(at + STRETCH_WINDOWS, end))
+                            owners.append(i)
+                            starts.append(at)
+                            names.append(hashlib.md5(content[cut].tobytes() + check[cut].tobytes()).digest())
+                            contents.append(content[cut])
+                            checks.append(check[cut])
+                sizes = np.concatenate(([0], np.cumsum([len(c) for c in contents]))).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(c) if c else np.zeros(0, t), t)) for c, t in ((contents, "int64"), (checks, "int32"))]
+                held = part.take(pa.array(owners, pa.int64()))
+                yield pa.RecordBatch.from_arrays([held.column(0), held.column(1), pa.array(starts, pa.int32()), pa.array(names, pa.binary()), *lists], names=["key", "text_id", "start", "stretch", "windows", "checks"])
+
+    return rows.mapInArrow(run, f"key {kind}, text_id long, start int, stretch binary, windows array<long>, checks array<int>")
+
+
+def repeated_stretches(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Where the windows of each text start that also stand in a text with a smaller key.
+
+    ``rows`` has ``key``, ``text_id`` (tells apart texts of one key) and ``text``. The
+    result has ``key``, ``text_id`` and ``repeats``: structs of the word ``start`` at
+    which a stretch of ``n`` windows begins, and ``at``, the repeated windows in it (all,
+    if null). Texts without any are absent.
     """
     if window < PERIOD:
         raise ValueError(f"a window holds at least {PERIOD} words")
-    context = rows.sparkSession.sparkContext
-    anchored = _exploded(rows, key, text, lambda h: np.unique(_anchors(h, window)[1])[:, None], "anchor long")
-    shared = stored(anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    anchors = context.broadcast(_filter_of(shared, "anchor"))
-    near = _exploded(rows, key, text, lambda h: _windows(h, window, lambda _: _near_anchors(h, window, anchors.value)), "window long, check long")
-    # Aggregated before the shuffle and written, so that Spark can split a passage's documents over many tasks.
-    owned = near.groupBy("window", "check").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
-    firsts = stored(owned.drop("last"), "window-owners")
-    # Few windows are shared. Finding them in the texts again costs less than keeping all that had to be compared.
-    windows = context.broadcast(_filter_of(firsts, "window"))
-    again = _exploded(rows, key, text, lambda h: _windows(h, window, lambda w: _passes(w, windows.value)), "window long, check long")
-    later = stored(again, "windows").join(firsts, ["window", "check"]).where("owner > first")
-    return later.groupBy("owner").agg(F.collect_list("window").alias("windows")).withColumnRenamed("owner", "key")
+    anchors = rows.sparkSession.sparkContext.broadcast(_filter_of(stored(_shared_anchors(rows, window), "shared-anchors")))
+    stretches = stored(_stretches(rows, window, anchors), "stretches")
+    # The first text with a stretch stands for all others that have the same. Minima are aggregated before
+    # they are shuffled, and written, so that Spark can split the texts that share a stretch over many tasks.
+    content = [F.first(c).alias(c) for c in ("windows", "checks")]
+    distinct = stored(stretches.groupBy("stretch").agg(F.min("key").alias("first"), *content), "distinct-stretches")
+    windows = distinct.select("stretch", "first", F.posexplode(F.arrays_zip("windows", "checks")).alias("at", "w")).select("stretch", "first", "at", "w.*")
+    owners = windows.groupBy("windows", "checks").agg(F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last")
+    earlier = windows.join(stored(owners.drop("last"), "window-owners"), ["windows", "checks"]).where("owner < first")
+    partly = earlier.groupBy("stretch").agg(F.collect_list("at").alias("at"))
+    judged = stored(distinct.select("stretch", "first").join(partly, "stretch", "left"), "judged-stretches")
+
+    placed = stretches.select("key", "text_id", "start", "stretch", F.size("windows").alias("n"))
+    copied = F.col("key") > F.col("first")
+    repeat = F.struct("start", "n", F.when(~copied, F.col("at")).alias("at"))
+    return placed.join(judged, "stretch").where(copied | F.col("at").isNotNull()).groupBy("key", "text_id").agg(F.collect_list(repeat).alias("repeats"))
+
+
+def _covered(n_words: int, repeats: list[dict], window: int) -> np.ndarray:
+    """True for each word inside a repeated window."""
+    steps = np.zeros(n_words + 1, dtype=np.int64)
+    for stretch in repeats:
+        if stretch["at"] is None:
+            steps[stretch["start"]] += 1
+            steps[stretch["start"] + stretch["n"] + window - 1] -= 1
+        else:
+            at = np.array(stretch["at"]) + stretch["start"]
+            np.add.at(steps, at, 1)
+            np.add.at(steps, at + window, -1)
+    return np.cumsum(steps[:n_words]) > 0
 
 
 def remove_repeats(rows: DataFrame, key: str, text: str, window: int = WINDOW_WORDS) -> DataFrame:
@@ -149,23 +179,23 @@ def remove_repeats(rows: DataFrame, key: str, text: str, window: int = WINDOW_WO
     null text has no words; a row with a null key is left whole and takes nothing
     from others; rows that repeat a key count as one document.
     """
-    # The lists of windows grow with the corpus, so they are never sent to all executors.
-    repeats = repeated_windows(rows, key, text, window).hint("merge")
-    paired = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).join(repeats, "key", "left")
+    texts = rows.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
+    repeats = stored(repeated_stretches(texts.where("key IS NOT NULL"), window), "repeats")
+    paired = texts.join(repeats, ["key", "text_id"], "left").select("key", "text", "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, column in slices(batch, batch.column("text")):
-                texts, removals = as_bytes(column), part.column("windows")
                 totals, gone, kept = [], [], []
-                for i, (data, (starts, ends, hashes)) in enumerate(zip(texts, _hashed(texts))):
-                    cover = np.zeros(len(hashes), dtype=bool)
-                    if removals[i].is_valid:
-                        cover = covered(hashes, removals[i].values.to_numpy().view(np.uint64), window)
-                    totals.append(len(hashes))
-                    gone.append(int(cover.sum()))
-                    words = data.split()
-                    kept.append(b" ".join(words if not gone[-1] else [w for w, c in zip(words, cover) if not c]))
+                for text, repeats in zip(as_bytes(column), part.column("repeats").to_pylist()):
+                    words, removed = text.split(), 0
+                    totals.append(len(words))
+                    if repeats:
+                        cover = _covered(len(words), repeats, window)
+                        removed = int(cover.sum())
+                        words = [w for w, c in zip(words, cover.tolist()) if not c]
+                    gone.append(removed)
+                    kept.append(b" ".join(words))
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(totals), pa.array(gone), pa.array(kept, pa.binary()).cast(pa.string())], names=["key", "n_words", "n_removed", "kept"])
 
     kind = rows.schema[key].dataType.simpleString()
