@@ -5,8 +5,9 @@ taken from a difference cover of a small period: for any two starts there is a
 shift below the period that puts both on the cover. Hashing short anchors at
 cover positions alone (three of seven) is thus enough for every long match to
 share one anchor. Shared anchors are then extended to stretches of windows that each
-hold one. Most shared passages are copied whole, so equal stretches are compared as
-one, and only unlike stretches window by window.
+hold one. Their content decides where stretches are cut, so edited copies of a text
+have most of them in common. Equal stretches are compared as one, and only unlike
+ones window by window.
 """
 
 from __future__ import annotations
@@ -31,9 +32,13 @@ COVER = (0, 1, 3)
 #: Bits in the filter of shared anchors for each of them, and its least and largest size.
 #: The filter goes to all executors. Once it can't grow any more it lets more windows
 #: through to the comparison, never fewer.
-BITS_PER_ANCHOR, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
-#: Most windows that a stretch holds; longer ones are cut.
-STRETCH_WINDOWS = 4096
+BITS_PER_ANCHOR, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 30
+#: An anchor sets the bits that it names after dropping so many of its own.
+PROBES = (0, 18)
+#: Windows that a stretch holds on average, and at most.
+MEAN_STRETCH, MOST_STRETCH = 32, 4096
+#: Stretches that a task remembers, so as to list the windows of each only once.
+REMEMBERED = 200_000
 
 
 def _hashed(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -72,8 +77,9 @@ def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
 def _filter_of(shared: DataFrame) -> np.ndarray:
     """Bitmap of the shared anchors, combined on the executors."""
     bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_ANCHOR * shared.count()).bit_length()))
-    slot = F.pmod(F.col("anchor"), F.lit(bits))
-    words = shared.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
+    slots = shared.select(F.explode(F.array(*(F.pmod(F.shiftright("anchor", drop), F.lit(bits)) for drop in PROBES))).alias("slot"))
+    slot = F.col("slot")
+    words = slots.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
     bitmap = np.zeros(bits // 64, dtype=np.int64)
     found = words.toArrow()
     bitmap[found["word"].to_numpy()] = found["set"].to_numpy()
@@ -82,8 +88,11 @@ def _filter_of(shared: DataFrame) -> np.ndarray:
 
 def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """True for each hash that the filter may hold; its size is a power of two."""
-    slot = hashes & np.uint64(len(bitmap) * 64 - 1)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    found = np.ones(len(hashes), dtype=bool)
+    for drop in PROBES:
+        slot = (hashes >> np.uint64(drop)) & np.uint64(len(bitmap) * 64 - 1)
+        found &= (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def _near_anchors(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.ndarray:
@@ -98,34 +107,41 @@ def _near_anchors(hashes: np.ndarray, window: int, bitmap: np.ndarray) -> np.nda
 
 
 def _stretches(rows: DataFrame, window: int, anchors: Broadcast) -> DataFrame:
-    """Each text's longest runs of windows with a shared anchor, named by their content."""
+    """Stretches of each text's windows with a shared anchor, named by their content.
+
+    ``windows`` and ``checks`` are null if the task listed the same stretch before.
+    """
     kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
             for part, column in slices(batch, batch.column(2)):
-                owners, starts, names, contents, checks = [], [], [], [], []
+                owners, starts, sizes, names, contents, checks = [], [], [], [], [], []
                 for i, (_, _, hashes) in enumerate(_hashed(as_bytes(column))):
                     if len(hashes) < window:
                         continue
-                    edges = np.flatnonzero(np.diff(_near_anchors(hashes, window, anchors.value).astype(np.int8), prepend=0, append=0))
-                    if not len(edges):
-                        continue
+                    near = _near_anchors(hashes, window, anchors.value)
                     content, check = hash_windows(hashes, window, seed=3).view(np.int64), (hash_windows(hashes, window, seed=4) >> np.uint64(33)).astype(np.int32)
-                    for first, end in edges.reshape(-1, 2).tolist():
-                        for at in range(first, end, STRETCH_WINDOWS):
-                            cut = slice(at, min(at + STRETCH_WINDOWS, end))
+                    begins = near & ((content % MEAN_STRETCH == 0) | ~np.append(False, near[:-1]))
+                    ends = np.flatnonzero(near & np.append(begins[1:] | ~near[1:], True)) + 1
+                    for first, end in zip(np.flatnonzero(begins).tolist(), ends.tolist()):
+                        for at in range(first, end, MOST_STRETCH):
+                            cut = slice(at, min(at + MOST_STRETCH, end))
+                            name = hashlib.md5(content[cut].tobytes() + check[cut].tobytes()).digest()
                             owners.append(i)
                             starts.append(at)
-                            names.append(hashlib.md5(content[cut].tobytes() + check[cut].tobytes()).digest())
-                            contents.append(content[cut])
-                            checks.append(check[cut])
-                sizes = np.concatenate(([0], np.cumsum([len(c) for c in contents]))).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(c) if c else np.zeros(0, t), t)) for c, t in ((contents, "int64"), (checks, "int32"))]
+                            sizes.append(cut.stop - at)
+                            names.append(name)
+                            contents.append(None if name in seen else content[cut])
+                            checks.append(None if name in seen else check[cut])
+                            seen.add(name)
+                    if len(seen) > REMEMBERED:
+                        seen.clear()
                 held = part.take(pa.array(owners, pa.int64()))
-                yield pa.RecordBatch.from_arrays([held.column(0), held.column(1), pa.array(starts, pa.int32()), pa.array(names, pa.binary()), *lists], names=["key", "text_id", "start", "stretch", "windows", "checks"])
+                yield pa.RecordBatch.from_arrays([held.column(0), held.column(1), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(names, pa.binary()), pa.array(contents, pa.list_(pa.int64())), pa.array(checks, pa.list_(pa.int32()))], names=["key", "text_id", "start", "n", "stretch", "windows", "checks"])
 
-    return rows.mapInArrow(run, f"key {kind}, text_id long, start int, stretch binary, windows array<long>, checks array<int>")
+    return rows.mapInArrow(run, f"key {kind}, text_id long, start int, n int, stretch binary, windows array<long>, checks array<int>")
 
 
 def repeated_stretches(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -142,7 +158,7 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     stretches = stored(_stretches(rows, window, anchors), "stretches")
     # The first text with a stretch stands for all others that have the same. Minima are aggregated before
     # they are shuffled, and written, so that Spark can split the texts that share a stretch over many tasks.
-    content = [F.first(c).alias(c) for c in ("windows", "checks")]
+    content = [F.first(c, ignorenulls=True).alias(c) for c in ("windows", "checks")]
     distinct = stored(stretches.groupBy("stretch").agg(F.min("key").alias("first"), *content), "distinct-stretches")
     windows = distinct.select("stretch", "first", F.posexplode(F.arrays_zip("windows", "checks")).alias("at", "w")).select("stretch", "first", "at", "w.*")
     owners = windows.groupBy("windows", "checks").agg(F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last")
@@ -150,7 +166,7 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     partly = earlier.groupBy("stretch").agg(F.collect_list("at").alias("at"))
     judged = stored(distinct.select("stretch", "first").join(partly, "stretch", "left"), "judged-stretches")
 
-    placed = stretches.select("key", "text_id", "start", "stretch", F.size("windows").alias("n"))
+    placed = stretches.select("key", "text_id", "start", "n", "stretch")
     copied = F.col("key") > F.col("first")
     repeat = F.struct("start", "n", F.when(~copied, F.col("at")).alias("at"))
     return placed.join(judged, "stretch").where(copied | F.col("at").isNotNull()).groupBy("key", "text_id").agg(F.collect_list(repeat).alias("repeats"))
@@ -180,7 +196,8 @@ def remove_repeats(rows: DataFrame, key: str, text: str, window: int = WINDOW_WO
     from others; rows that repeat a key count as one document.
     """
     texts = rows.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
-    repeats = stored(repeated_stretches(texts.where("key IS NOT NULL"), window), "repeats")
+    # The list of repeats grows with the corpus, so it is never sent to all executors.
+    repeats = repeated_stretches(texts.where("key IS NOT NULL"), window).hint("merge")
     paired = texts.join(repeats, ["key", "text_id"], "left").select("key", "text", "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
