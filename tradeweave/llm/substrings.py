@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ WINDOW_WORDS = 13
 PERIOD = 7
 #: Every difference modulo the period is a difference of two of these.
 COVER = (0, 1, 3)
-#: Bits in the filter of shared anchors for each of them, and its least and largest size.
-#: The filter goes to all executors. Once it can't grow any more it lets more windows
-#: through to the comparison, never fewer.
-BITS_PER_ANCHOR, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 30
-#: An anchor sets the bits that it names after dropping so many of its own.
+#: Bits in a filter for each hash that it holds, and its least and largest size. Filters
+#: go to all executors. One that can't grow any more lets more windows through to the
+#: comparison, never fewer.
+BITS_PER_HASH, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 30
+#: A hash sets the bits that it names after dropping so many of its own.
 PROBES = (0, 18)
 #: Windows that a stretch holds on average, and at most.
 MEAN_STRETCH, MOST_STRETCH = 32, 4096
@@ -69,15 +70,19 @@ def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for _, column in slices(batch, batch.column(0)):
                 found = [np.unique(_anchors(h, window)[1]) for _, _, h in _hashed(as_bytes(column))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["hash"])
 
-    return rows.select("text").mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    return _repeated(rows.select("text").mapInArrow(run, "hash long"))
 
 
-def _filter_of(shared: DataFrame) -> np.ndarray:
-    """Bitmap of the shared anchors, combined on the executors."""
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_ANCHOR * shared.count()).bit_length()))
-    slots = shared.select(F.explode(F.array(*(F.pmod(F.shiftright("anchor", drop), F.lit(bits)) for drop in PROBES))).alias("slot"))
+def _repeated(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """Bitmap of the column ``hash``, combined on the executors."""
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_HASH * hashes.count()).bit_length()))
+    slots = hashes.select(F.explode(F.array(*(F.pmod(F.shiftright("hash", drop), F.lit(bits)) for drop in PROBES))).alias("slot"))
     slot = F.col("slot")
     words = slots.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("set"))
     bitmap = np.zeros(bits // 64, dtype=np.int64)
@@ -144,6 +149,22 @@ def _stretches(rows: DataFrame, window: int, anchors: Broadcast) -> DataFrame:
     return rows.mapInArrow(run, f"key {kind}, text_id long, start int, n int, stretch binary, windows array<long>, checks array<int>")
 
 
+def _explode_repeated(stretches: DataFrame, windows: Broadcast) -> DataFrame:
+    """One row for each window of the stretches that the filter may hold."""
+    kind = stretches.schema["first"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            window, check = (pc.list_flatten(batch.column(name)) for name in ("windows", "checks"))
+            row = pc.list_parent_indices(batch.column("windows")).to_numpy()
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            chosen = np.flatnonzero(_passes(window.to_numpy().view(np.uint64), windows.value))
+            columns = [batch.column("stretch").take(pa.array(row[chosen])), batch.column("first").take(pa.array(row[chosen])), pa.array(place[chosen].astype(np.int32)), window.take(pa.array(chosen)), check.take(pa.array(chosen))]
+            yield pa.RecordBatch.from_arrays(columns, names=["stretch", "first", "at", "window", "check"])
+
+    return stretches.mapInArrow(run, f"stretch binary, first {kind}, at int, window long, check int")
+
+
 def repeated_stretches(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Where the windows of each text start that also stand in a text with a smaller key.
 
@@ -154,15 +175,17 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     """
     if window < PERIOD:
         raise ValueError(f"a window holds at least {PERIOD} words")
-    anchors = rows.sparkSession.sparkContext.broadcast(_filter_of(stored(_shared_anchors(rows, window), "shared-anchors")))
+    context = rows.sparkSession.sparkContext
+    anchors = context.broadcast(_filter_of(stored(_shared_anchors(rows, window), "shared-anchors")))
     stretches = stored(_stretches(rows, window, anchors), "stretches")
     # The first text with a stretch stands for all others that have the same. Minima are aggregated before
     # they are shuffled, and written, so that Spark can split the texts that share a stretch over many tasks.
     content = [F.first(c, ignorenulls=True).alias(c) for c in ("windows", "checks")]
     distinct = stored(stretches.groupBy("stretch").agg(F.min("key").alias("first"), *content), "distinct-stretches")
-    windows = distinct.select("stretch", "first", F.posexplode(F.arrays_zip("windows", "checks")).alias("at", "w")).select("stretch", "first", "at", "w.*")
-    owners = windows.groupBy("windows", "checks").agg(F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last")
-    earlier = windows.join(stored(owners.drop("last"), "window-owners"), ["windows", "checks"]).where("owner < first")
+    again = stored(_repeated(distinct.select(F.explode("windows").alias("hash"))), "shared-windows")
+    windows = stored(_explode_repeated(distinct, context.broadcast(_filter_of(again))), "windows")
+    owners = windows.groupBy("window", "check").agg(F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last")
+    earlier = windows.join(stored(owners.drop("last"), "window-owners"), ["window", "check"]).where("owner < first")
     partly = earlier.groupBy("stretch").agg(F.collect_list("at").alias("at"))
     judged = stored(distinct.select("stretch", "first").join(partly, "stretch", "left"), "judged-stretches")
 
