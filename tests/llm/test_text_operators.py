@@ -70,8 +70,8 @@ def test_repeats_of_an_empty_table(spark):
 
 
 def test_documents_that_share_a_passage_are_split_over_tasks(spark):
-    """One made-up licence line in every document must not bring them all to one task."""
-    line = " ".join(f"licence{i}" for i in range(20))
+    """A made-up licence in every document must not bring them all to one task."""
+    line = " ".join(f"licence{i}" for i in range(200))
     rows = frame(spark, [f"{line} own{i}" for i in range(4000)]).select(F.col("doc_id").alias("key"), F.lit(0).cast("long").alias("text_id"), "text").repartition(12)
     settings = {"autoBroadcastJoinThreshold": "-1", "files.maxPartitionBytes": "4KB", "adaptive.advisoryPartitionSizeInBytes": "1KB", "adaptive.coalescePartitions.enabled": "false", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB", "adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     old = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
