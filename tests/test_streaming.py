@@ -169,30 +169,75 @@ def test_windowed_reconcile_matches_model(spark, sf001):
     src = split(table_path(sf001, "trade_messages"), "CAST(epoch(publish_ts) // 86400 AS INT) - 20514", 8)
     root = fresh_dir(spark, "test-windowed")
     sr.windowed(spark, src, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root,
-                once=True, finish=False, max_files=1)
+                once=True, max_files=1)
     _drop_last_commit(root)
-    sr.windowed(spark, src, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root, max_files=1)
+    sr.windowed(spark, src, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root, max_files=1, finish=True)
     assert rows(sr.windowed_valid(spark, root)) == sorted(want_valid, key=row_key)
     got_rej = collections.Counter((r.window_start, r.reason, r.trade_id) for r in sr.windowed_rejected(spark, root).collect())
     assert got_rej == want_rej
 
 
-def test_finished_stream_goes_on_with_later_files(spark, sf001):
-    """Two finished runs, the second after new files came, equal one run over all files."""
+def cut_inside_a_window(spark, source):
+    """Two halves of a table of ``publish_ts``, cut in the middle of its fullest window."""
+    from pyspark.sql import functions as F
+
+    rows_ = spark.read.parquet(source)
+    window = F.window("publish_ts", "5 minutes").start
+    fullest = rows_.groupBy(window.alias("w")).agg(F.countDistinct("publish_ts").alias("n"), F.sort_array(F.collect_set("publish_ts")).alias("ts")).orderBy(F.desc("n"), "w").first()
+    at = fullest.ts[len(fullest.ts) // 2]
+    assert fullest.n > 1
+    return rows_.where(F.col("publish_ts") < at), rows_.where(F.col("publish_ts") >= at)
+
+
+def test_windowed_runs_cut_inside_a_window_equal_one_run(spark, sf001):
     d, stored = "2026-03-09", tables.trade_snapshot(spark, sf001)
-    messages = spark.read.parquet(table_path(sf001, "trade_messages"))
-    noon = messages.publish_ts < "2026-03-05"
     source, root = fresh_dir(spark, "test-resumed-source"), fresh_dir(spark, "test-resumed")
-    for part in (messages.where(noon), messages.where(~noon)):
+    for part in cut_inside_a_window(spark, table_path(sf001, "trade_messages")):
         part.coalesce(1).write.mode("append").parquet(source)
         sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00", root=root)
-        sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00", root=root)
-    whole = sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00")
+    sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00", root=root, finish=True)
+    whole = sr.windowed(spark, source, stored, d, "2026-03-09 12:00:00", finish=True)
     assert rows(sr.windowed_valid(spark, root)) == rows(sr.windowed_valid(spark, whole))
     assert rows(sr.windowed_rejected(spark, root)) == rows(sr.windowed_rejected(spark, whole))
     assert runtime.attempts(spark, f"{root}/late") == {}
 
 
+def test_carried_book_cut_inside_a_window_equals_one_run(spark, sf001):
+    book = tables.trade_book(spark, sf001)
+    source, root = fresh_dir(spark, "test-carried-source"), fresh_dir(spark, "test-carried")
+    for part in cut_inside_a_window(spark, table_path(sf001, "trade_events")):
+        part.coalesce(1).write.mode("append").parquet(source)
+        sr.carry_state(spark, source, book, D, "2026-03-09 12:00:00", root=root)
+    sr.carry_state(spark, source, book, D, "2026-03-09 12:00:00", root=root, finish=True)
+    whole = sr.carry_state(spark, source, book, D, "2026-03-09 12:00:00", finish=True)
+    assert rows(sr.carry_state_book(spark, root)) == rows(sr.carry_state_book(spark, whole))
+    assert rows(sr.carry_state_audit(spark, root)) == rows(sr.carry_state_audit(spark, whole))
+
+
+def test_running_stream_takes_in_files_as_they_arrive(spark, sf001):
+    """A stream that keeps running, is stopped inside a window and then resumed, counts every message once."""
+    import threading
+    import time
+
+    folder, root = fresh_dir(spark, "test-running-tables"), fresh_dir(spark, "test-running")
+    first, second = cut_inside_a_window(spark, table_path(sf001, "trade_messages"))
+    first.coalesce(1).write.parquet(f"{folder}/trade_messages.parquet")
+    job = threading.Thread(target=jobs.tumbling_window, args=(spark, folder, root), kwargs={"every": "1 second"})
+    job.start()
+    until = time.time() + 120
+    while not runtime.attempts(spark, f"{root}/emitted") and time.time() < until:
+        time.sleep(1)
+    late_half = second.repartition(2)
+    late_half.write.mode("append").parquet(f"{folder}/trade_messages.parquet")
+    while len(runtime.attempts(spark, f"{root}/emitted")) < 2 and time.time() < until:
+        time.sleep(1)
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert not job.is_alive()
+    assert rows(jobs.tumbling_window(spark, folder, root, finish=True)) == rows(jobs.tumbling_window(spark, sf001))
+
+
 def test_half_written_batch_is_not_read(spark, sf001):
     """What a failed attempt left in a batch's folder counts neither before nor after the retry."""
     source, root = table_path(sf001, "trade_messages"), fresh_dir(spark, "test-half")
@@ -208,7 +253,7 @@ def test_streams_append_to_the_same_tables(spark, sf001):
     names = {"valid_table": fresh_table_name("valid"), "audit_table": fresh_table_name("audit")}
     roots = [fresh_dir(spark, "test-append") for _ in range(2)]
     for root in (*roots, roots[0]):
-        sr.windowed(spark, source, stored, D, "2026-03-09 12:00:00", root=root, **names)
+        sr.windowed(spark, source, stored, D, "2026-03-09 12:00:00", root=root, finish=True, **names)
     valid, rejected = sr.windowed_valid(spark, roots[0]), sr.windowed_rejected(spark, roots[0])
     assert rows(spark.table(names["valid_table"]).select(*valid.columns)) == rows(valid.unionAll(valid))
     assert rows(spark.table(names["audit_table"]).select(*rejected.columns)) == rows(rejected.unionAll(rejected))
@@ -221,10 +266,10 @@ def test_carried_book_does_not_depend_on_files(spark, sf001):
     first = duckdb.sql(f"SELECT min({day}) FROM read_parquet('{source}')").fetchall()[0][0]
     parts = split(source, f"{day} - {first}", 3)
     book = tables.trade_book(spark, sf001)
-    whole = sr.carry_state(spark, source, book, D, "2026-03-09 12:00:00")
-    apart = sr.carry_state(spark, parts, book, D, "2026-03-09 12:00:00", max_files=1, finish=False)
+    whole = sr.carry_state(spark, source, book, D, "2026-03-09 12:00:00", finish=True)
+    apart = sr.carry_state(spark, parts, book, D, "2026-03-09 12:00:00", max_files=1)
     assert len(runtime.attempts(spark, f"{apart}/book")) > 2
-    sr.carry_state(spark, parts, book, D, "2026-03-09 12:00:00", root=apart)
+    sr.carry_state(spark, parts, book, D, "2026-03-09 12:00:00", root=apart, finish=True)
     assert rows(sr.carry_state_book(spark, apart)) == rows(sr.carry_state_book(spark, whole))
     assert rows(sr.carry_state_audit(spark, apart)) == rows(sr.carry_state_audit(spark, whole))
 
@@ -232,14 +277,13 @@ def test_carried_book_does_not_depend_on_files(spark, sf001):
 def test_tumbling_window_resumes(spark, sf001):
     """Windows are counted as they close; a later run adds those of new files."""
     folder, root = fresh_dir(spark, "test-tumbling-tables"), fresh_dir(spark, "test-tumbling")
-    messages = tables.trade_messages(spark, sf001)
-    early = messages.publish_ts < "2026-03-05"
-    messages.where(early).coalesce(1).write.parquet(f"{folder}/trade_messages.parquet")
-    n = jobs.tumbling_window(spark, folder, root, finish=False).count()
-    messages.where(~early).coalesce(1).write.mode("append").parquet(f"{folder}/trade_messages.parquet")
+    early, later = cut_inside_a_window(spark, table_path(sf001, "trade_messages"))
+    early.coalesce(1).write.parquet(f"{folder}/trade_messages.parquet")
+    n = jobs.tumbling_window(spark, folder, root).count()
+    later.coalesce(1).write.mode("append").parquet(f"{folder}/trade_messages.parquet")
     whole = rows(jobs.tumbling_window(spark, sf001))
     assert 0 < n < len(whole)
-    assert rows(jobs.tumbling_window(spark, folder, root)) == whole
+    assert rows(jobs.tumbling_window(spark, folder, root, finish=True)) == whole
 
 
 def test_windowed_jobs_agree(spark, sf001):
@@ -247,6 +291,8 @@ def test_windowed_jobs_agree(spark, sf001):
     table_rows = rows(sr.stream_valid_to_table(spark, sf001))
     assert table_rows == sorted((r[2:] for r in valid), key=row_key)
     counts = sr.stream_rejection_counts(spark, sf001)
+    by_reason = collections.Counter(r.reason for r in sr.stream_rejected_to_table(spark, sf001).collect())
+    assert by_reason == {r[0]: r[1] for r in counts.groupBy("reason").sum("n_rejected").collect()}
     assert counts.agg({"n_rejected": "sum"}).first()[0] > 0
 
 
@@ -283,7 +329,7 @@ def test_carry_state_matches_sequential_windows(spark, data_root, which):
     root = fresh_dir(spark, "test-carry")
     sr.carry_state(spark, src, tables.trade_book(spark, d), D, "2026-03-09 12:00:00", root=root, once=True)
     _drop_last_commit(root)
-    sr.carry_state(spark, src, tables.trade_book(spark, d), D, "2026-03-09 12:00:00", root=root)
+    sr.carry_state(spark, src, tables.trade_book(spark, d), D, "2026-03-09 12:00:00", root=root, finish=True)
     got = rows(sr.carry_state_book(spark, root))
     assert got == sorted((tuple(norm(v[c]) for c in TRADE_COLUMNS) for v in want_book.values()), key=row_key)
     trade_of = {e["seq"]: e["trade_id"] for e in events}
@@ -341,7 +387,7 @@ def test_windowed_drops_rows_for_emitted_windows(spark, sf001):
     os.utime(first, (1_700_000_000, 1_700_000_000))
     os.utime(second, (1_700_000_100, 1_700_000_100))
     root = fresh_dir(spark, "test-late")
-    sr.windowed(spark, out, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root, max_files=1)
+    sr.windowed(spark, out, tables.trade_snapshot(spark, sf001), D, "2026-03-09 12:00:00", root=root, max_files=1, finish=True)
     valid = sr.windowed_valid(spark, root)
     assert valid.where("trade_id = 'TLATE'").count() == 0
     assert rows(valid) == rows(sr.stream_reconcile_windows(spark, sf001))

@@ -17,7 +17,7 @@ closed form, so any number of consecutive windows is reconciled in one pass:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import TRADE_COLUMNS
@@ -28,10 +28,11 @@ from .prefix import AUTO, hot_keys
 ORDER = ("window_start", "updated_at", "version", "seq")
 
 
-def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str = "ingest_seq", hot=AUTO):
+def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str | Column = "ingest_seq", hot=AUTO):
     """Decisions and merged book for consecutive windows.
 
-    ``events`` holds ``window_start``, ``seq`` and the trade columns; ``book``
+    ``events`` holds ``window_start``, ``seq`` (arrival order, a column's name or any
+    orderable expression) and the trade columns; ``book``
     the 11 trade columns. Returns ``(decisions, new_book)``; decisions carry
     ``window_start``. ``hot`` is passed to the rules as ``hot_rows``; by
     default the hot trades are counted once on ``events``.
@@ -58,6 +59,7 @@ def reconcile_windows(events: DataFrame, book: DataFrame, process_date, seq: str
         ),
         None,
         extra=[],
+        seq_type=tagged.schema["seq"].dataType.simpleString(),
     ).select(F.lit(None).cast("timestamp").alias("window_start"), F.lit("A").alias("_kind"),
              F.lit(None).cast("long").alias("_bv"), "*")
     a = tagged.where(F.col("_kind") == "A").unionByName(seeds)

@@ -59,28 +59,44 @@ def _latest(times: list) -> dt.datetime | None:
     return max((t for t in times if t is not None), default=None)
 
 
+def _last_release(spark: SparkSession, emitted: str, batch_id: int | None) -> tuple[str | None, str | None]:
+    """Tag and folder of the release before a micro-batch's, or of the last one for None.
+
+    Micro-batches are numbered without gaps, so the release before is looked up by its
+    name, however many there have been.
+    """
+    if batch_id:
+        for tag in (f"{FINAL}{batch_id - 1}", str(batch_id - 1)):
+            folder = runtime.attempt(spark, runtime.batch_folder(emitted, tag))
+            if folder:
+                return tag, folder
+    releases = runtime.attempts(spark, emitted)
+    last = max(releases, key=release_order, default=None)
+    return last, releases.get(last)
+
+
 def release(
     spark: SparkSession,
     root: str,
     batch_id: int | None,
     on_closed: Callable[[DataFrame, str], None],
     delay_seconds: int = WINDOW_SECONDS,
-    hold: bool = False,
+    complete_to: dt.datetime | None = None,
 ) -> None:
     """Hand the rows of all windows closed since the last release to ``on_closed``.
 
     Call it after landing micro-batch ``batch_id``, or with None when the input has
     ended: every window seen so far then closes. ``on_closed`` gets the rows and the
     release's tag; it may be called again with the same rows and tag after a failure.
-    With ``hold`` the batch is only noted, and its windows close with a later release.
+    A source that knows up to when its rows are complete says so in ``complete_to``;
+    otherwise that is the latest publish time seen less the allowed delay.
     Only landed batches that may still hold rows of open windows are read, so the
     work per release does not grow with the length of the stream.
     """
-    marks = runtime.attempts(spark, f"{root}/emitted")
-    last = max(marks, key=release_order, default=None)
+    last, folder = _last_release(spark, f"{root}/emitted", batch_id)
     seen, passed, still_open = None, None, []
-    if last is not None:
-        mark = spark.read.schema(MARK_SCHEMA).parquet(marks[last]).first()
+    if folder:
+        mark = spark.read.schema(MARK_SCHEMA).parquet(folder).first()
         seen, passed, still_open = mark.max_publish_ts, mark.watermark, [(o.batch, o.max_end) for o in mark.open]
     if batch_id is None:
         if last is None or last.startswith(FINAL):
@@ -90,7 +106,7 @@ def release(
         watermark = _latest([passed, *(end for _, end in still_open)])
     else:
         tag = str(batch_id)
-        if tag in marks:
+        if runtime.attempt(spark, runtime.batch_folder(f"{root}/emitted", tag)):
             return
         landed = spark.read.parquet(runtime.attempt(spark, runtime.batch_folder(f"{root}/landed", tag)))
         late = window_end() <= F.lit(passed).cast("timestamp")
@@ -100,10 +116,10 @@ def release(
         if stats[1] is not None:
             still_open.append((tag, stats[1]))
         seen = _latest([seen, stats[0]])
-        watermark = passed if hold else _latest([passed, seen and seen - dt.timedelta(seconds=delay_seconds)])
+        watermark = _latest([passed, complete_to or (seen and seen - dt.timedelta(seconds=delay_seconds))])
     if still_open and watermark != passed:
-        folders = runtime.attempts(spark, f"{root}/landed")
-        rows = spark.read.parquet(*(folders[b] for b, _ in still_open)).where(window_end() <= F.lit(watermark))
+        folders = (runtime.attempt(spark, runtime.batch_folder(f"{root}/landed", b)) for b, _ in still_open)
+        rows = spark.read.parquet(*folders).where(window_end() <= F.lit(watermark))
         if passed is not None:
             rows = rows.where(window_end() > F.lit(passed))
         if not rows.isEmpty():
@@ -121,15 +137,16 @@ def run(
     keep: Callable[[DataFrame, int], None] | None = None,
     delay_seconds: int = WINDOW_SECONDS,
     once: bool = False,
-    finish: bool = True,
-    hold: bool = False,
+    finish: bool = False,
+    every: str | None = None,
 ) -> None:
     """Land a stream and release its windows as they close, until the input is consumed.
 
     ``keep`` lands a micro-batch by calling ``land``; by default all its rows are kept.
-    With ``finish`` the remaining windows close at the end; with ``hold`` as well, all
-    of them close then, in one release, so that no row of the run is late. A later run
-    with the same root goes on with what has arrived since.
+    A later run with the same root goes on with what has arrived since, also within
+    windows that were still open. ``finish`` says that the input has ended for good:
+    the remaining windows close, and anything that comes for them later is late.
+    With ``every`` the stream keeps running until its query is stopped.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -137,8 +154,8 @@ def run(
             keep(batch, batch_id)
         else:
             land(batch, root, batch_id)
-        release(spark, root, batch_id, on_closed, delay_seconds, hold and finish)
+        release(spark, root, batch_id, on_closed, delay_seconds)
 
-    runtime.run(stream, on_batch, f"{root}/checkpoint", once=once)
+    runtime.run(stream, on_batch, f"{root}/checkpoint", once=once, every=every)
     if finish:
         release(spark, root, None, on_closed, delay_seconds)

@@ -198,12 +198,13 @@ def count_windows(
     keys: list[str],
     counts: list[F.Column],
     root: str,
-    finish: bool = True,
+    finish: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
     """Exact counts of every closed window of a stream, by window and ``keys``.
 
     Each window is counted once, when it closes. A later run with the same root
-    adds the windows that have closed since.
+    adds the windows that have closed since. ``finish`` and ``every`` are those of ``closing.run``.
     """
 
     def on_closed(rows: DataFrame, tag: str) -> None:
@@ -213,28 +214,38 @@ def count_windows(
             runtime.batch_folder(f"{root}/counts", tag),
         )
 
-    closing.run(spark, stream, root, on_closed, finish=finish, hold=True)
+    closing.run(spark, stream, root, on_closed, finish=finish, every=every)
     # The columns of a stream in which no window has closed yet.
     blank = spark.createDataFrame([], stream.schema).withColumn("window_start", F.lit(None).cast("timestamp"))
     blank = blank.withColumn("window_end", F.col("window_start")).groupBy("window_start", "window_end", *keys).agg(*counts)
     return runtime.read_batches(spark, f"{root}/counts", blank.schema).select(*blank.columns)
 
 
-def tumbling_window(spark: SparkSession, tables_dir: str, root: str | None = None, finish: bool = True) -> DataFrame:
-    """Per five-minute publish-time window: messages, distinct messages and distinct keys."""
+def tumbling_window(
+    spark: SparkSession, tables_dir: str, root: str | None = None, finish: bool | None = None, every: str | None = None
+) -> DataFrame:
+    """Per five-minute publish-time window: messages, distinct messages and distinct keys.
+
+    A run without a ``root`` can't be resumed, so its input ends with it. With a root,
+    windows stay open for the next run unless ``finish`` closes them.
+    """
+    finish = root is None if finish is None else finish
     stream = runtime.read_stream(spark, table_path(tables_dir, "trade_messages"), MESSAGE_SCHEMA)
     counts = [
         F.count(F.lit(1)).alias("n_messages"),
         F.countDistinct("msg_id").alias("n_distinct_msgs"),
         F.countDistinct("key").alias("n_keys"),
     ]
-    return count_windows(spark, stream.drop("value"), [], counts, root or fresh_dir(spark, "tumbling-window"), finish)
+    return count_windows(spark, stream.drop("value"), [], counts, root or fresh_dir(spark, "tumbling-window"), finish, every)
 
 
 def stream_window_portfolio_volume(
-    spark: SparkSession, tables_dir: str, root: str | None = None, finish: bool = True
+    spark: SparkSession, tables_dir: str, root: str | None = None, finish: bool | None = None, every: str | None = None
 ) -> DataFrame:
-    """Per five-minute publish-time window and portfolio: events, distinct trades, notional."""
+    """Per five-minute publish-time window and portfolio: events, distinct trades, notional.
+
+    ``root``, ``finish`` and ``every`` are those of ``tumbling_window``."""
+    finish = root is None if finish is None else finish
     stream = runtime.read_stream(spark, table_path(tables_dir, "trade_events"), EVENT_SCHEMA)
     counts = [
         F.count(F.lit(1)).alias("n_events"),
@@ -242,7 +253,7 @@ def stream_window_portfolio_volume(
         exact_sum(F.col("quantity").cast("double") * F.col("price")).alias("notional"),
     ]
     columns = ["publish_ts", "portfolio", "trade_id", "quantity", "price"]
-    return count_windows(spark, stream.select(*columns), ["portfolio"], counts, root or fresh_dir(spark, "portfolio-volume"), finish)
+    return count_windows(spark, stream.select(*columns), ["portfolio"], counts, root or fresh_dir(spark, "portfolio-volume"), finish, every)
 
 
 def approx_distinct_trades_per_window(

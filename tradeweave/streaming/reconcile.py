@@ -85,7 +85,8 @@ def windowed(
     delay_seconds: int = WINDOW_SECONDS,
     root: str | None = None,
     once: bool = False,
-    finish: bool = True,
+    finish: bool = False,
+    every: str | None = None,
     max_files: int | None = None,
     broker_format: str | None = None,
     broker_options: dict | None = None,
@@ -97,7 +98,8 @@ def windowed(
 
     Rows also appear in ``valid_table`` and ``audit_table`` as their windows close, if
     these are named; several streams may append to the same tables. A later run with
-    the same root goes on with what has arrived since."""
+    the same root goes on with what has arrived since. ``finish`` closes the windows
+    left when the input has ended for good; with ``every`` the stream keeps running."""
     root = (root or fresh_dir(spark, "windowed-reconcile")).rstrip("/")
     stored = spark.read.parquet(
         runtime.write_once(rc.latest_stored(snapshot), runtime.batch_folder(f"{root}/stored", 0))
@@ -114,7 +116,7 @@ def windowed(
         decisions.unpersist()
 
     stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
-    closing.run(spark, stream, root, on_closed, lambda batch, i: land_trades(batch, root, i), delay_seconds, once, finish)
+    closing.run(spark, stream, root, on_closed, lambda batch, i: land_trades(batch, root, i), delay_seconds, once, finish, every)
     return root
 
 
@@ -135,7 +137,8 @@ def carry_state(
     root: str | None = None,
     max_files: int | None = None,
     once: bool = False,
-    finish: bool = True,
+    finish: bool = False,
+    every: str | None = None,
     buckets: int | None = None,
     delay_seconds: int = WINDOW_SECONDS,
     broker_format: str | None = None,
@@ -154,14 +157,7 @@ def carry_state(
     runtime.write_once(initial_book.select(*TRADE_COLUMNS), runtime.batch_folder(f"{root}/book", -1), save)
 
     def on_closed(rows: DataFrame, tag: str) -> None:
-        books = runtime.attempts(spark, f"{root}/book")
-        before = max((b for b in books if closing.release_order(b) < closing.release_order(tag)), key=closing.release_order)
-        book, table = read_book_version(spark, books[before], n)
-        decisions, new_book = reconcile_windows(rows, book, process_date)
-        rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
-        runtime.write_once(rejected, runtime.batch_folder(f"{root}/audit", tag))
-        runtime.write_once(new_book, runtime.batch_folder(f"{root}/book", tag), save)
-        spark.sql(f"DROP TABLE {table}")
+        merge_windows(rows, root, tag, process_date, run_ts, n)
 
     if broker_format:
         stream = runtime.message_stream(spark, None, broker_format, broker_options)
@@ -171,11 +167,24 @@ def carry_state(
 
     else:
         stream, keep = runtime.read_stream(spark, source, EVENT_SCHEMA, max_files), None
-    # Every release writes a whole book version, so a run that ends makes one.
-    closing.run(spark, stream, root, on_closed, keep, delay_seconds, once, finish, hold=True)
+    closing.run(spark, stream, root, on_closed, keep, delay_seconds, once, finish, every)
     return root
 
 
+def merge_windows(rows: DataFrame, root: str, tag: str, process_date, run_ts, buckets: int, seq: str | F.Column = "ingest_seq") -> str:
+    """Merge closed windows into the book version before release ``tag``; returns the folder of their rejections."""
+    spark = rows.sparkSession
+    books = runtime.attempts(spark, f"{root}/book")
+    before = max((b for b in books if closing.release_order(b) < closing.release_order(tag)), key=closing.release_order)
+    book, table = read_book_version(spark, books[before], buckets)
+    decisions, new_book = reconcile_windows(rows, book, process_date, seq)
+    rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
+    folder = runtime.write_once(rejected, runtime.batch_folder(f"{root}/audit", tag))
+    runtime.write_once(new_book, runtime.batch_folder(f"{root}/book", tag), bucketed_writer(buckets))
+    spark.sql(f"DROP TABLE {table}")
+    return folder
+
+
 def bucketed_writer(buckets: int):
     """Writes a book version to a folder, bucketed and sorted by trade_id."""
 
@@ -257,7 +266,7 @@ def event_time(
 
     events = runtime.read_stream(spark, source, EVENT_SCHEMA)
     seconds = spark.range(1).select(F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {delay}"))).first()[0]
-    closing.run(spark, events, root, on_closed, keep, seconds)
+    closing.run(spark, events, root, on_closed, keep, seconds, finish=True)
     return runtime.read_batches(spark, f"{root}/out", VALID_SCHEMA).select(*VALID_SCHEMA.fieldNames())
 
 
@@ -267,7 +276,7 @@ def stream_reconcile_windows(spark: SparkSession, tables_dir: str, process_date=
 
     Rejections are appended to the audit table as windows close."""
     root = windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
-                    process_date, run_ts, audit_table=audit_table or fresh_table_name("rejected_trades"))
+                    process_date, run_ts, finish=True, audit_table=audit_table or fresh_table_name("rejected_trades"))
     return windowed_valid(spark, root)
 
 
@@ -275,7 +284,7 @@ def stream_rejection_counts(spark: SparkSession, tables_dir: str, process_date=P
                             run_ts=RUN_TIMESTAMP) -> DataFrame:
     """Rejections of the windowed streaming reconciliation, by window and reason."""
     root = windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
-                    process_date, run_ts)
+                    process_date, run_ts, finish=True)
     return windowed_rejected(spark, root).groupBy("window_start", "reason").agg(
         F.count(F.lit(1)).alias("n_rejected"), F.countDistinct("trade_id").alias("n_trades")
     )
@@ -286,15 +295,24 @@ def stream_valid_to_table(spark: SparkSession, tables_dir: str, table: str | Non
     """Windowed streaming reconciliation appended per closed window to the valid-trades table."""
     table = table or fresh_table_name("valid_trades")
     windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
-             process_date, run_ts, valid_table=table)
+             process_date, run_ts, finish=True, valid_table=table)
     return spark.table(table).select(*TRADE_COLUMNS)
 
 
+def stream_rejected_to_table(spark: SparkSession, tables_dir: str, table: str | None = None,
+                             process_date=PROCESS_DATE, run_ts=RUN_TIMESTAMP) -> DataFrame:
+    """Rejections of the windowed streaming reconciliation, appended per closed window to the audit table."""
+    table = table or fresh_table_name("rejected_trades")
+    windowed(spark, table_path(tables_dir, "trade_messages"), tables.trade_snapshot(spark, tables_dir),
+             process_date, run_ts, finish=True, audit_table=table)
+    return spark.table(table).select(*AUDIT_SCHEMA.fieldNames())
+
+
 def stream_reconcile_carry_state(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE,
                                  run_ts=RUN_TIMESTAMP) -> DataFrame:
     """Micro-batch reconciliation of the event stream against the evolving curated book."""
     root = carry_state(spark, table_path(tables_dir, "trade_events"), tables.trade_book(spark, tables_dir),
-                       process_date, run_ts)
+                       process_date, run_ts, finish=True)
     return carry_state_book(spark, root)
 
 

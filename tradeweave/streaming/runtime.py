@@ -116,21 +116,22 @@ def run(
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
-    available_now: bool = True,
     once: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Run a ``foreachBatch`` stream until it has consumed everything available.
 
-    ``once`` processes a single micro-batch (used to stop mid-stream and
-    resume from the checkpoint).
+    With ``every``, such as "30 seconds", the stream goes on instead: it takes in what
+    has arrived at that interval until its query is stopped. ``once`` processes a
+    single micro-batch (used to stop mid-stream and resume from the checkpoint).
     """
     writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(once=True) if once else writer.trigger(availableNow=available_now)
-    query = writer.start()
+    trigger = {"processingTime": every} if every else {"once": True} if once else {"availableNow": True}
+    query = writer.trigger(**trigger).start()
     query.awaitTermination()
     return query
 
