@@ -50,6 +50,8 @@ PAIRS = {
     "export_book_snapshot": (outputs.export_book_snapshot, outputs.EXPORT_BOOK_SQL),
     "tumbling_window": (streams.tumbling_window, streams.TUMBLING_WINDOW_SQL),
     "stream_window_portfolio_volume": (streams.stream_window_portfolio_volume, streams.PORTFOLIO_VOLUME_SQL),
+    "late_event_drops": (streams.late_event_drops, streams.LATE_DROPS_SQL),
+    "exposure_timeline": (reports.exposure_timeline, reports.EXPOSURE_TIMELINE_SQL),
     "scan_event_stream": (streams.scan_event_stream, streams.SCAN_EVENT_STREAM_SQL),
     "stream_dedupe_messages": (streams.stream_dedupe_messages, streams.DEDUPE_MESSAGES_SQL),
 }

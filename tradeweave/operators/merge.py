@@ -8,7 +8,7 @@ the book are inserted; book trades without source stay; nothing is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import TRADE_COLUMNS
@@ -112,3 +112,16 @@ def merge_runs_in_order(book: DataFrame, staging: DataFrame) -> DataFrame:
         F.when(F.col("_best.v") >= F.col("_first.row.version"), F.col("_best.row")).otherwise(F.col("_first.row"))
     )
     return g.select(final.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in TRADE_COLUMNS])
+
+
+def merge_without(book: DataFrame, staging: DataFrame, faulty: Column) -> DataFrame:
+    """The book as if the ``faulty`` staging rows had never been merged.
+
+    The other runs are merged in order onto the original book, so a row that lost
+    only to a faulty one can now win. ``changed`` tells whether a trade's row differs from
+    that of merging all runs (null equals only null). A trade known only from faulty rows is absent.
+    """
+    rebuilt = merge_runs_in_order(book, staging.where(~F.coalesce(faulty, F.lit(False))))
+    merged = merge_runs_in_order(book, staging).select("trade_id", F.struct(*TRADE_COLUMNS[1:]).alias("_merged"))
+    same = F.struct(*TRADE_COLUMNS[1:]).eqNullSafe(F.col("_merged"))
+    return rebuilt.join(merged, "trade_id").select(*TRADE_COLUMNS, (~same).alias("changed"))

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from ..operators import audit, merge, reconcile as rc, snapshot as snap
 from ..schema import INVALID_MATURITY_DATE, LOWER_VERSION, TRADE_COLUMNS
-from ..session import ensure_checkpoint_dir, fresh_dir
+from ..session import ensure_checkpoint_dir, fresh_dir, fresh_table_name
 from ..sources import sinks, tables
 from . import PROCESS_DATE, RUN_TIMESTAMP
 
 # The days a week of daily runs covers, and the process date of the last one.
 FIRST_DAY = "2026-03-02"
 LAST_DAY = PROCESS_DATE
+# The day whose staged rows the recovery job backs out by default.
+FAULTY_DAY = "2026-03-05"
 
 
 def _run_exists(spark: SparkSession, table: str, run_id: int, on_date=None) -> bool:
@@ -100,6 +102,20 @@ def merge_into_book(spark: SparkSession, book_table: str, staging: DataFrame, ro
     return spark.table(book_table).select(*TRADE_COLUMNS)
 
 
+def back_out_faulty_day(
+    spark: SparkSession, tables_dir: str, day: str = FAULTY_DAY, book_table: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The curated book without what was staged on a faulty day, and which trades that changes.
+
+    The rebuilt book replaces the contents of ``book_table`` in one catalog operation.
+    """
+    table = book_table or fresh_table_name("trade_book")
+    faulty = F.to_date("loaded_at") == F.lit(day).cast("date")
+    rebuilt = merge.merge_without(tables.trade_book(spark, tables_dir), tables.trade_staging(spark, tables_dir), faulty)
+    sinks.replace_table(rebuilt, table, root or fresh_dir(spark, f"{table}-versions"))
+    return spark.table(table)
+
+
 def expire_book(spark: SparkSession, book_table: str, process_date=PROCESS_DATE, root: str | None = None) -> DataFrame:
     """Rewrite the curated book with statuses recomputed from maturity."""
     swept = snap.expire_sweep(spark.table(book_table).select(*TRADE_COLUMNS), process_date)

@@ -118,11 +118,14 @@ def run_batch(
     valid_table: str | None = None,
     rejected_table: str | None = None,
     quarantine_table: str | None = None,
+    quarantine_folder: str | None = None,
+    scope: str = "touched",
 ) -> DataFrame:
     """Reconcile landed event lines with landed stored-trade lines.
 
     Both are frames of (file_name, line_no, line). Only the outputs that are
-    named get written; the valid trades are returned. Each line is decoded once.
+    named get written; the valid trades are returned, with ``scope="all"`` also those
+    that no event touched. Each line is decoded once.
     Decoded lines, decisions and valid trades are checkpointed to the shared
     folder, so every output reads them from there and a lost executor repeats
     only its own tasks.
@@ -140,7 +143,7 @@ def run_batch(
     tagged = rc.tag_events(trades.where("src = 1"), F.col("arrival")).unionByName(seeds)
 
     decisions = rc.decide(tagged, process_date=day).checkpoint()
-    valid = rc.settle_from_decisions(decisions, seeds, process_date=day).checkpoint()
+    valid = rc.settle_from_decisions(decisions, seeds, process_date=day, scope=scope).checkpoint()
     rejected = audit.audit_rows(rc.rejected(decisions), run_ts)
 
     if valid_folder:
@@ -152,8 +155,10 @@ def run_batch(
     if rejected_table:
         rows = audit_with_date(sinks.require_key(rejected))
         sinks.append_table(rows, rejected_table, fresh_dir(spark, rejected_table), partition_by=["rejected_date"])
+    bad = decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    if quarantine_folder:
+        sinks.publish_jsonl(bad, quarantine_folder)
     if quarantine_table:
-        bad = decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
         sinks.append_table(bad, quarantine_table, fresh_dir(spark, quarantine_table))
     return valid
 

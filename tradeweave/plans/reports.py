@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile, reconcile as rc, sketches
+from ..operators.bi import timeline
 from ..operators.prefix import hot_keys, next_value
-from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION
+from ..schema import ACCEPTED, INVALID_MATURITY_DATE, LOWER_VERSION, TRADE_COLUMNS
 from ..sources import tables
 from . import PROCESS_DATE
 from . import books as books_sql
 from . import reconcile as reconcile_sql
-from .reconcile import decisions, reconcile_all_trades, rejection_audit
+from .reconcile import decisions, reconcile_all_trades, rejection_audit, tagged_inputs
 
 
 def dedupe_redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +130,21 @@ def trade_version_history(spark: SparkSession, tables_dir: str, process_date=PRO
     )
 
 
+def exposure_timeline(
+    spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE, first: str = "2026-03-02", last: str = "2026-03-09"
+) -> DataFrame:
+    """Live gross notional per portfolio at every full hour of the week, as trades arrive, change and mature."""
+    tagged = tagged_inputs(spark, tables_dir)
+    accepted = rc.accepted(rc.decide(tagged, process_date=process_date))
+    columns = ["src", "seq", *TRADE_COLUMNS]
+    versions = accepted.select(*columns).unionByName(tagged.where("src = 0").select(*columns))
+    # The stored row comes before every event of its trade, whatever its own time.
+    versions = versions.withColumn("valid_from", F.when(F.col("src") == 1, F.col("updated_at")))
+    order = [F.col(c) for c in ("src", "valid_from", "version", "seq")]
+    chunk = [F.col("src"), F.coalesce(rc.minute_bucket("valid_from"), F.lit(0))]
+    return timeline(next_value(versions, ["trade_id"], chunk, order, F.col("valid_from"), out="valid_to"), first, last)
+
+
 def expired_trades_report(spark: SparkSession, tables_dir: str, process_date=PROCESS_DATE) -> DataFrame:
     """Trades expired after the run, with days since maturity."""
     final = reconcile_all_trades(spark, tables_dir, process_date).where(F.col("status") == "EXPIRED")
@@ -277,3 +293,25 @@ STAGING_RETRIES_SQL = """
 SELECT run_id, count(*) AS n_rows, count(DISTINCT trade_id) AS n_trades, count(*) - count(DISTINCT trade_id) AS n_repeated
 FROM trade_staging GROUP BY run_id
 """
+
+# Looks up every trade's row at every hour, one by one.
+EXPOSURE_TIMELINE_SQL = f"""
+WITH accepted AS (
+  SELECT e.*, d.seq_in_trade FROM ({reconcile_sql.DECISIONS_SQL}) d
+  JOIN (SELECT DISTINCT * FROM trade_events) e USING (ingest_seq) WHERE d.decision IN ('NEW', 'REPLACE', 'UPGRADE')
+), hours AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-03-09 00:00:00+00', INTERVAL 1 HOUR)) AS as_of
+), amended AS (
+  SELECT as_of, accepted.trade_id, arg_max(accepted, seq_in_trade) AS r FROM hours JOIN accepted ON updated_at <= as_of GROUP BY ALL
+), stored AS (
+  SELECT trade_id, arg_max(trade_snapshot, snap_seq) AS r FROM trade_snapshot GROUP BY 1
+), current_rows AS (
+  SELECT as_of, r.portfolio AS portfolio, r.quantity AS quantity, r.price AS price, r.maturity_date AS maturity_date FROM amended
+  UNION ALL
+  SELECT as_of, r.portfolio, r.quantity, r.price, r.maturity_date FROM hours, stored
+  WHERE NOT EXISTS (SELECT 1 FROM amended a WHERE a.as_of = hours.as_of AND a.trade_id = stored.trade_id)
+)
+SELECT as_of, portfolio, count(*) AS n_trades,
+       CAST(sum(CAST(abs(CAST(quantity AS DOUBLE) * price) AS DECIMAL(38, 6))) AS DOUBLE) AS gross_notional
+FROM current_rows WHERE maturity_date >= CAST(as_of AS DATE) GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -256,6 +256,44 @@ def stream_window_portfolio_volume(
     return count_windows(spark, stream.select(*columns), ["portfolio"], counts, root or fresh_dir(spark, "portfolio-volume"), finish, every)
 
 
+def with_watermark(events: DataFrame, delay_seconds: int) -> DataFrame:
+    """Events with the ``watermark`` each one meets: the latest ``updated_at`` published strictly before it, less the delay.
+
+    Maxima are carried over the minutes of publishing first, one small row each, and
+    then within every minute, so no task sees the whole stream.
+    """
+    minute = F.floor(F.unix_seconds("publish_ts") / 60)
+    timed = events.withColumn("_minute", minute).withColumn("_at", F.unix_micros("publish_ts"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = timed.groupBy("_minute").agg(F.max("updated_at").alias("_latest")).select("_minute", F.max("_latest").over(earlier).alias("_before"))
+    within = Window.partitionBy("_minute").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest("_before", F.max("updated_at").over(within))
+    marked = timed.join(minutes, "_minute").withColumn("watermark", latest - F.make_interval(secs=F.lit(delay_seconds)))
+    return marked.drop("_minute", "_at", "_before")
+
+
+def late_event_drops(spark: SparkSession, tables_dir: str, root: str | None = None, delay_seconds: int = 600) -> DataFrame:
+    """Per window of ``updated_at``, the events that a stream drops as later than its watermark.
+
+    The dropped events themselves are kept under ``late/`` in ``root``, one folder for
+    each state of the input. A later run with the same root takes in what has arrived
+    since and judges everything anew.
+    """
+    root = root or fresh_dir(spark, "late-drops")
+    stream = runtime.read_stream(spark, table_path(tables_dir, "trade_events"), EVENT_SCHEMA)
+    runtime.run(stream, runtime.append_sink(f"{root}/landed"), f"{root}/checkpoint")
+    events = runtime.read_batches(spark, f"{root}/landed", EVENT_SCHEMA).select(*EVENT_SCHEMA.fieldNames())
+    marked = with_watermark(events, delay_seconds).withColumn("window_start", closing.window_start("updated_at"))
+    judged = marked.withColumn("dropped", F.coalesce(closing.window_end() <= F.col("watermark"), F.lit(False)))
+    last = max(map(int, runtime.attempts(spark, f"{root}/landed")), default=-1)
+    folder = runtime.write_once(judged.where("dropped").drop("dropped"), runtime.batch_folder(f"{root}/late", last))
+    dropped = spark.read.parquet(folder).groupBy("window_start").agg(F.count("*").alias("n_dropped"), F.countDistinct("trade_id").alias("n_trades"))
+    every = events.groupBy(closing.window_start("updated_at").alias("window_start")).agg(F.count("*").alias("n"))
+    return dropped.join(every, "window_start").select(
+        "window_start", closing.window_end().alias("window_end"), "n_dropped", (F.col("n") - F.col("n_dropped")).alias("n_kept"), "n_trades"
+    )
+
+
 def approx_distinct_trades_per_window(
     spark: SparkSession, tables_dir: str, delay: str = "10 minutes", rsd: float = 0.01
 ) -> DataFrame:
@@ -305,3 +343,15 @@ FROM trade_events GROUP BY 1, 3
 SCAN_EVENT_STREAM_SQL = "SELECT msg_id, publish_ts, key, value FROM trade_messages"
 
 DEDUPE_MESSAGES_SQL = "SELECT DISTINCT msg_id, publish_ts, key, value FROM trade_messages"
+
+LATE_DROPS_SQL = """
+WITH met AS (
+  SELECT *, time_bucket(INTERVAL 5 MINUTE, updated_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         max(updated_at) OVER (ORDER BY epoch_us(publish_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 10 MINUTE AS watermark
+  FROM trade_events
+), judged AS (SELECT *, coalesce(window_start + INTERVAL 5 MINUTE <= watermark, false) AS late FROM met)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) FILTER (late) AS n_dropped,
+       count(*) FILTER (NOT late) AS n_kept, count(DISTINCT trade_id) FILTER (late) AS n_trades
+FROM judged GROUP BY 1 HAVING count(*) FILTER (late) > 0
+"""
