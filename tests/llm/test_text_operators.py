@@ -279,3 +279,12 @@ def test_empty_tables(spark):
     assert not substrings.remove_repeats(none, "doc_id", "text").count()
     assert not simhash.near_duplicates(none, "doc_id", "text").count()
     assert not contamination.find_passages(none, "text", none, "doc_id", "text").count()
+
+
+def test_workers_forget_long_words():
+    """Made-up text without spaces is one word a sentence; none of it stays in memory."""
+    from tradeweave.llm.texts import LONGEST_REMEMBERED, forget_long
+
+    known = {"a" * n: n for n in (1, LONGEST_REMEMBERED, LONGEST_REMEMBERED + 1, 5000)}
+    forget_long(known, [*known, "b" * 100])
+    assert list(known.values()) == [1, LONGEST_REMEMBERED]

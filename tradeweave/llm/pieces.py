@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeweave.llm.tables import read
-from tradeweave.llm.texts import as_strings, map_texts
+from tradeweave.llm.texts import as_strings, forget_long, map_texts
 
 SPACE = "▁"
 #: Words up to this length share one lattice; longer ones are merged one by one.
@@ -144,8 +144,11 @@ class PieceTable:
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn([w for w in {w for words in split for w in words} if w not in self.known])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
+        new = [w for w in {w for words in split for w in words} if w not in self.known]
+        self._learn(new)
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
+        forget_long(self.known, new)
+        return found
 
     def decoder(self) -> list[bytes]:
         """The bytes that each id stands for."""

@@ -157,9 +157,9 @@ def near_duplicates(rows: DataFrame, key: str, text: str, shingle: int = SHINGLE
     marked = stored(fingerprints(rows, text, [key], shingle).withColumnRenamed(key, "key"), "fingerprints")
     nodes = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("first")), "fingerprints")
     roots = components(close_links(nodes.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = stored(nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "components")
     named_first = F.when(F.col("first").isNotNull(), F.struct("first", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min(named_first).alias("least"))
+    smallest = stored(rooted.groupBy("root").agg(F.min(named_first).alias("least")), "components")
     named = stored(rooted.join(smallest, "root").select("fingerprint", F.col("least.first").alias("component"), F.col("least.fingerprint").alias("origin")), "components")
     return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component", "origin")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +12,9 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Bytes of text handed to a worker function at a time (a longer text goes alone).
 SLICE_BYTES = 4 << 20
+#: Longer words are not remembered from one slice to the next. Text without spaces is
+#: full of them, and they rarely come again.
+LONGEST_REMEMBERED = 64
 
 
 def slices(batch: pa.RecordBatch, column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -26,6 +29,13 @@ def slices(batch: pa.RecordBatch, column: pa.Array, most: int = SLICE_BYTES) ->
         yield batch.slice(start), column.slice(start)
 
 
+def forget_long(known: dict, words: Iterable) -> None:
+    """Drop the long ones of newly learnt words, so that what a worker remembers stays small."""
+    for word in words:
+        if len(word) > LONGEST_REMEMBERED:
+            known.pop(word, None)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null is an empty text."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
@@ -69,4 +79,4 @@ def map_texts(
     return rows.select(*(F.col(f"`{c}`") for c in wanted)).mapInArrow(run, schema)
 
 
-__all__ = ["SLICE_BYTES", "as_bytes", "as_strings", "map_texts", "slices"]
+__all__ = ["SLICE_BYTES", "as_bytes", "as_strings", "forget_long", "map_texts", "slices"]

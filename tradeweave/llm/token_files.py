@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from tradeweave.llm.files import open_input, read_files, write_files
 from tradeweave.llm.tables import read
-from tradeweave.llm.texts import as_bytes, slices
+from tradeweave.llm.texts import as_bytes, forget_long, slices
 
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 16
@@ -77,8 +77,12 @@ class WordEncoder:
         split = [(t.lower() if self.lower and b"<|" not in t else t).split() for t in texts]
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        self._learn(list({w for words in split for w in words if w not in self.ids}))
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4") for words in split]
+        new = list({w for words in split for w in words if w not in self.ids})
+        self._learn(new)
+        found = [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4") for words in split]
+        # A word with a final stop was learnt with its stem.
+        forget_long(self.ids, [*new, *(w[:-1] for w in new)])
+        return found
 
 
 _encoders: dict[str, WordEncoder] = {}

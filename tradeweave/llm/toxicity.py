@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradeweave.llm.chains import ChainModel, bucket, marginals, pad, train
 from tradeweave.llm.tables import read
-from tradeweave.llm.texts import as_bytes, map_texts
+from tradeweave.llm.texts import as_bytes, forget_long, map_texts
 
 #: Texts are tagged in chains of this many words.
 CHAIN_WORDS = 64
@@ -123,8 +123,10 @@ class Scorer:
         split = [t.split() for t in texts]
         if len(self.scores) > REMEMBERED:
             self.scores.clear()
-        self._learn(list({w for words in split for w in words if w not in self.scores}))
+        new = list({w for words in split for w in words if w not in self.scores})
+        self._learn(new)
         rows = [np.array([self.scores[w] for w in words], dtype=np.float32) for words in split]
+        forget_long(self.scores, new)
         chains = [r[i : i + CHAIN_WORDS] for r in rows for i in range(0, len(r), CHAIN_WORDS)]
         if chains:
             lead, real = pad(chains)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeweave.llm.files import open_input, read_files, write_files
-from tradeweave.llm.tables import read
+from tradeweave.llm.tables import read, stored
 from tradeweave.llm.texts import SLICE_BYTES
 
 #: Payloads shorter than this are always stored, never referred to.
@@ -106,6 +106,8 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, date: str
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), body.alias("body")).withColumn("digest", F.sha2("body", 256))
     large = rows.where(F.octet_length("body") >= LEAST_SHARED_BYTES).select("key", "digest")
     firsts = large.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written, so that Spark can split the copies of one payload over many tasks.
+    firsts = stored(firsts, "shared-payloads")
     again = large.join(firsts, "digest").where("key is null or key > first").distinct().select(F.col("key").alias("k"), F.col("digest").alias("d"), "first")
     marked = rows.join(again, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")), "left").select("key", "url", "body", "first")
 
