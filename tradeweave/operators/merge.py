@@ -8,7 +8,7 @@ the book are inserted; book trades without source stay; nothing is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import TRADE_COLUMNS
@@ -114,6 +114,36 @@ def merge_runs_in_order(book: DataFrame, staging: DataFrame) -> DataFrame:
     return g.select(final.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in TRADE_COLUMNS])
 
 
+def changes_by_run(book: DataFrame, staging: DataFrame) -> DataFrame:
+    """What merging each staging run in ascending ``run_id`` order changes in the book.
+
+    One row per (run, trade) whose book row the run inserts or alters (null equals only
+    null): run_id, change (INSERT or UPDATE), old_version and the trade's new columns.
+    A row takes the place of the current one if its version reaches the greatest so
+    far, and nothing replaces a first row without a version. Repeats of a staged row are
+    reduced before the shuffle, so a trade has at most one row per run.
+    """
+    row = F.struct(*TRADE_COLUMNS)
+    staged = staging.groupBy("run_id", "trade_id").agg(F.max(row).alias("row"))
+    base = book.select(F.lit(None).cast("long").alias("run_id"), "trade_id", row.alias("row"))
+    in_turn = Window.partitionBy("trade_id").orderBy(F.col("run_id").asc_nulls_first())
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = base.unionByName(staged).select(
+        "*",
+        F.row_number().over(in_turn).alias("_nth"),
+        F.first("row.version").over(in_turn).alias("_first"),
+        F.max("row.version").over(earlier).alias("_current"),
+    )
+    current = ranked.where((F.col("_nth") == 1) | (F.col("_first").isNotNull() & (F.col("row.version") >= F.col("_current"))))
+    compared = current.select("run_id", "row", F.lag("row").over(in_turn).alias("_old"))
+    return compared.where(F.col("run_id").isNotNull() & ~F.col("row").eqNullSafe(F.col("_old"))).select(
+        "run_id",
+        F.when(F.col("_old").isNull(), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("change"),
+        F.col("_old.version").alias("old_version"),
+        "row.*",
+    )
+
+
 def merge_without(book: DataFrame, staging: DataFrame, faulty: Column) -> DataFrame:
     """The book as if the ``faulty`` staging rows had never been merged.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import audit, merge, reconcile as rc, snapshot as snap
 from ..schema import INVALID_MATURITY_DATE, LOWER_VERSION, TRADE_COLUMNS
 from ..session import ensure_checkpoint_dir, fresh_dir, fresh_table_name
-from ..sources import sinks, tables
+from ..sources import parted_book, sinks, tables
 from . import PROCESS_DATE, RUN_TIMESTAMP
 
 # The days a week of daily runs covers, and the process date of the last one.
@@ -116,6 +116,18 @@ def back_out_faulty_day(
     return spark.table(table)
 
 
+def book_change_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the staging runs into the book, rewriting only the parts that change; returns the change feed.
+
+    Called again with the same root, it merges the runs that have come since.
+    """
+    root = root or fresh_dir(spark, "parted-book")
+    if not sinks.published(spark, root):
+        parted_book.create(tables.trade_book(spark, tables_dir).select(*TRADE_COLUMNS), root)
+    parted_book.merge_runs(spark, root, tables.trade_staging(spark, tables_dir))
+    return parted_book.read_changes(spark, root)
+
+
 def expire_book(spark: SparkSession, book_table: str, process_date=PROCESS_DATE, root: str | None = None) -> DataFrame:
     """Rewrite the curated book with statuses recomputed from maturity."""
     swept = snap.expire_sweep(spark.table(book_table).select(*TRADE_COLUMNS), process_date)

@@ -82,26 +82,39 @@ def publish_jsonl(df: DataFrame, folder: str) -> str:
     that it sorts after every earlier one, commits it. Nothing is overwritten or
     deleted, so a reader sees either the previous version or the new one.
     """
-    spark = df.sparkSession
-    stamp = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-    version = f"{folder.rstrip('/')}/v-{stamp}"
+    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     write_jsonl(df, version)
-    _write_text(spark, f"{folder.rstrip('/')}/{POINTER}-{stamp}", version)
+    point_to(df.sparkSession, folder, version)
     return version
 
 
+def point_to(spark: SparkSession, folder: str, text: str) -> None:
+    """Add a pointer file holding one line of text; it sorts after the earlier ones."""
+    stamp = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    _write_text(spark, f"{folder.rstrip('/')}/{POINTER}-{stamp}", text)
+
+
 def read_published_jsonl(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read the current version of a published folder."""
     return read_jsonl(spark, current_version(spark, folder), schema)
 
 
-def current_version(spark: SparkSession, folder: str) -> str:
-    """The version folder named by the newest pointer file."""
+def _pointers(spark: SparkSession, folder: str) -> list[str]:
     fs, pattern = _fs(spark, f"{folder.rstrip('/')}/{POINTER}-*")
-    names = sorted(
+    return sorted(
         (st.getPath().toString() for st in (fs.globStatus(pattern) or []) if not st.getPath().getName().endswith(".tmp")),
         key=lambda p: p.rsplit("/", 1)[-1],
     )
+
+
+def published(spark: SparkSession, folder: str) -> bool:
+    """Whether a pointer file has made anything in ``folder`` visible."""
+    return bool(_pointers(spark, folder))
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """What the newest pointer file says: for a published folder, its version folder."""
+    names = _pointers(spark, folder)
     if not names:
         raise FileNotFoundError(f"nothing published in {folder}")
     return _read_text(spark, names[-1]).strip()
