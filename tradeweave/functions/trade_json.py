@@ -24,6 +24,8 @@ null), ``BAD_VALUE`` (any other violation).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+OFFSET_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\([0-9]+,0\))$"
 _NUMBER_TYPE = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$"
@@ -54,6 +57,12 @@ def strict_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
+def offset_timestamp(text: Column) -> Column:
+    """A time with an optional fraction and ``Z`` or an offset ``+hh:mm``, as whole UTC seconds, else null."""
+    whole = F.regexp_replace(text, r"[.][0-9]+", "")
+    return F.when(text.rlike(OFFSET_TIMESTAMP_TEXT), F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+
+
 def parse_object(df: DataFrame, text: Column) -> DataFrame:
     """Add ``_trimmed``, ``_json`` (variant, null unless a JSON object) and ``parse_ok``."""
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last value counts
@@ -97,7 +106,7 @@ def _json_integer(c: str) -> Column:
     return (t == "BIGINT") | (t.rlike(_INTEGER_TYPE) & token.rlike(INTEGER_TEXT) & _same_number(token, F.col(f"_s_{c}")))
 
 
-def _typed_columns() -> dict[str, Column]:
+def _typed_columns(timestamp: Callable[[Column], Column]) -> dict[str, Column]:
     def t(c: str) -> Column:
         return F.col(f"_t_{c}")
 
@@ -126,7 +135,7 @@ def _typed_columns() -> dict[str, Column]:
         "version": integer("version"),
         "trade_date": F.when(is_string("trade_date"), strict_date(s("trade_date"))),
         "maturity_date": F.when(is_string("maturity_date"), strict_date(s("maturity_date"))),
-        "updated_at": F.when(is_string("updated_at"), strict_timestamp(s("updated_at"))),
+        "updated_at": F.when(is_string("updated_at"), timestamp(s("updated_at"))),
         "status": F.when(t("status").isNull() | (t("status") == "VOID"), F.lit(VALID)).when(
             is_string("status"), s("status")
         ),
@@ -147,9 +156,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df if partitions >= cores else df.repartition(cores)
 
 
-def decode_trades(df: DataFrame, text: Column) -> DataFrame:
+def decode_trades(df: DataFrame, text: Column, timestamp: Callable[[Column], Column] = strict_timestamp) -> DataFrame:
     """Add the 11 typed trade columns, ``reason`` (null for a valid trade) and
-    ``trade_id_is_int`` to ``df``; the input columns are kept.
+    ``trade_id_is_int`` to ``df``; the input columns are kept. ``timestamp`` reads ``updated_at``.
 
     The work is staged in three projections (raw fields, typed values, reason)
     so that each expression is generated once and stays small enough for
@@ -165,7 +174,7 @@ def decode_trades(df: DataFrame, text: Column) -> DataFrame:
         "_trimmed",
         missing.alias("_missing"),
         _json_integer("trade_id").alias("trade_id_is_int"),
-        *[expr.alias(f"_v_{c}") for c, expr in _typed_columns().items()],
+        *[expr.alias(f"_v_{c}") for c, expr in _typed_columns(timestamp).items()],
     )
     bad = F.lit(False)
     for c in TRADE_COLUMNS:

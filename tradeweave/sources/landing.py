@@ -49,6 +49,18 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return decoded(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def repaired(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines read again without their mechanical faults.
+
+    A leading byte-order mark is removed, and ``updated_at`` may have a fraction, which
+    is dropped, or an offset, which is converted to UTC. ``reason`` becomes
+    ``quarantined_for``; the new ``reason`` is null for lines that are valid trades now.
+    """
+    text = F.regexp_replace(trade_json.trim_ws(F.col("line")), "^\ufeff", "")
+    lines = quarantined.withColumnRenamed("reason", "quarantined_for")
+    return trade_json.decode_trades(lines, text, trade_json.offset_timestamp)
+
+
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, blank, valid and invalid counts, invalid split by reason."""
     blank = _blank()
