@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,10 @@ def payload() -> Column:
     return F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("payload")
 
 
-def audit_rows(rejections: DataFrame, rejected_at, reason: str = "decision") -> DataFrame:
-    """Audit log rows: trade_id, version, reason, rejected_at, payload."""
+def audit_rows(rejections: DataFrame, rejected_at, reason: str = "decision", extra: Sequence[str] = ()) -> DataFrame:
+    """Audit log rows: trade_id, version, reason, rejected_at, payload, after any ``extra`` columns."""
     return rejections.select(
+        *extra,
         F.col("trade_id"),
         F.col("version"),
         F.col(reason).alias("reason"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import encode
 from ..operators import audit, reconcile as rc
-from ..session import fresh_dir, fresh_table_name
+from ..session import ensure_checkpoint_dir, fresh_dir, fresh_table_name
 from ..sources import landing, messages, sinks, tables
 from ..schema import TRADE_COLUMNS
 from . import RUN_TIMESTAMP
@@ -125,25 +125,21 @@ def hourly_file_runs(spark: SparkSession, tables_dir: str, root: str | None = No
     of a trade seeds each run that touches it. Each run has its own folder under
     ``valid/`` and ``rejected/``.
     """
-    lines = tables.landing_lines(spark, tables_dir)
-    ev = landing.events(lines)
-    order_seq = F.col("line_no")
-    events = rc.tag_events(ev.withColumn("_seq", order_seq), "_seq", extra=["file_name"])
-    snap = landing.snapshot(lines).withColumn(
-        "_ord", F.struct("file_name", "line_no")
-    )
-    best = snap.groupBy("trade_id").agg(F.max(F.struct("_ord", *[F.col(c) for c in TRADE_COLUMNS])).alias("_b"))
-    stored = best.select(*[F.col(f"_b.{c}").alias(c) for c in TRADE_COLUMNS])
+    ensure_checkpoint_dir(spark)
+    # Each line is decoded once and each event decided once, for both outputs.
+    trades = landing.valid_trades(tables.landing_lines(spark, tables_dir)).checkpoint()
+    ev, snap = (trades.where(F.col("file_name").startswith(p)) for p in (landing.EVENTS_PREFIX, landing.SNAPSHOT_PREFIX))
+    last = F.max(F.struct("file_name", "line_no", F.struct(*TRADE_COLUMNS).alias("row"))).alias("last")
+    stored = snap.groupBy("trade_id").agg(last).select("last.row.*")
     runs = ev.select("file_name", "trade_id").distinct()
     seeds = rc.tag_stored(runs.join(stored, "trade_id"), None, extra=["file_name"])
     run_date = landing.run_date(F.col("file_name"))
     keys = ["file_name", "trade_id"]
-    tagged = events.unionByName(seeds)
-    final = rc.settle(tagged, keys=keys, process_date=run_date, scope="touched")
+    tagged = rc.tag_events(ev, "line_no", extra=["file_name"]).unionByName(seeds)
     # A (file, trade) group is bounded by the file: no hot-key split.
-    rejected = rc.rejected(rc.decide(tagged, keys=keys, process_date=run_date, hot_rows=None)).select(
-        "file_name", "trade_id", "version", F.col("decision").alias("reason"), audit.run_timestamp(run_ts).alias("rejected_at"), audit.payload()
-    )
+    decisions = rc.decide(tagged, keys=keys, process_date=run_date, hot_rows=None).checkpoint()
+    final = rc.settle_from_decisions(decisions, seeds, keys, process_date=run_date)
+    rejected = audit.audit_rows(rc.rejected(decisions), run_ts, extra=["file_name"])
     out = root or fresh_dir(spark, "hourly-runs")
     for name, result in (("valid", final), ("rejected", rejected)):
         # Keeps a run's rows together, and splits a run too large for one task.
