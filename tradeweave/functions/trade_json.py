@@ -24,7 +24,7 @@ null), ``BAD_VALUE`` (any other violation).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,6 +195,22 @@ def decode_trades(df: DataFrame, text: Column, timestamp: Callable[[Column], Col
     )
 
 
+def for_outputs(decoded: DataFrame, valid: Sequence[str], invalid: Sequence[str]) -> DataFrame:
+    """Decoded rows with ``reason`` and only what the two outputs hold of them.
+
+    ``valid`` and ``invalid`` are the outputs' columns. A column of one output is null in
+    the other's rows, so a frame kept for both writes holds no text of valid trades.
+    """
+    bad = F.col("reason").isNotNull()
+    shared = [c for c in valid if c in invalid]
+    return decoded.select(
+        *shared,
+        "reason",
+        *[F.when(~bad, F.col(c)).alias(c) for c in valid if c not in shared],
+        *[F.when(bad, F.col(c)).alias(c) for c in invalid if c not in shared and c != "reason"],
+    )
+
+
 def fence(df: DataFrame, column: str) -> DataFrame:
     """Evaluate ``column`` exactly once per row.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import encode
+from ..functions import encode, trade_json
 from ..operators import audit, reconcile as rc
 from ..session import ensure_checkpoint_dir, fresh_dir, fresh_table_name
 from ..sources import landing, messages, sinks, tables
@@ -16,10 +16,10 @@ from . import RUN_TIMESTAMP
 def _route(decoded: DataFrame, valid_cols: list, bad_cols: list, root: str) -> tuple[str, str]:
     """Write the valid rows and the quarantined rows of one decode pass.
 
-    The decoded frame is kept for the two writes, so every record is decoded
-    once; a bad record never stops the run.
+    What the two outputs need of the decoded rows is kept for both writes, so every
+    record is decoded once; a bad record never stops the run.
     """
-    decoded = decoded.persist()
+    decoded = trade_json.for_outputs(decoded, valid_cols, bad_cols).persist()
     decoded.where(F.col("reason").isNull()).select(*valid_cols).write.mode("errorifexists").parquet(f"{root}/valid")
     decoded.where(F.col("reason").isNotNull()).select(*bad_cols).write.mode("errorifexists").parquet(
         f"{root}/quarantine"
