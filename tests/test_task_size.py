@@ -42,6 +42,7 @@ def small_tables(spark, tmp_path):
 
 JOBS = [
     ingest.normalize_trades,
+    ingest.quarantine_invalid_messages,
 ]
 
 
