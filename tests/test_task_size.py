@@ -43,6 +43,7 @@ def small_tables(spark, tmp_path):
 JOBS = [
     ingest.normalize_trades,
     ingest.quarantine_invalid_messages,
+    jobs.stream_quarantine_messages,
 ]
 
 

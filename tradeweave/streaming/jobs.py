@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import trade_json
 from ..operators import audit, reconcile as rc
 from ..operators.bi import exact_sum
 from ..schema import (
@@ -169,9 +170,10 @@ def route_messages(
     stream = runtime.message_stream(spark, source, broker_format, broker_options, max_files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decoded(batch).persist()
+        valid = ["msg_id", "publish_ts", *TRADE_COLUMNS]
+        decoded = trade_json.for_outputs(messages.decoded(batch), valid, QUARANTINE_SCHEMA.fieldNames()).persist()
         runtime.write_once(
-            decoded.where(F.col("reason").isNull()).select("msg_id", "publish_ts", *TRADE_COLUMNS),
+            decoded.where(F.col("reason").isNull()).select(*valid),
             runtime.batch_folder(f"{root}/valid", batch_id),
         )
         runtime.write_once(
