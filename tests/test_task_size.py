@@ -44,6 +44,7 @@ JOBS = [
     ingest.normalize_trades,
     ingest.quarantine_invalid_messages,
     jobs.stream_quarantine_messages,
+    reconcile.stream_reconcile_windows,
 ]
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import trade_json
 from ..operators import audit, reconcile as rc
 from ..operators.windows import reconcile_windows
 from ..schema import AUDIT_SCHEMA, EVENT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA, WINDOW_SECONDS
@@ -66,7 +67,8 @@ def reconcile_closed(landed: DataFrame, stored: DataFrame, process_date, run_ts)
 
 def land_trades(batch: DataFrame, root: str, batch_id: int, seq: str = "msg_id") -> None:
     """Decode a micro-batch of messages once: valid trades land, the rest go to ``dead_letter/``."""
-    decoded = messages.decoded(batch).persist()
+    columns = ["msg_id", "publish_ts", *TRADE_COLUMNS]
+    decoded = trade_json.for_outputs(messages.decoded(batch), columns, QUARANTINE_SCHEMA.fieldNames()).persist()
     valid = decoded.where(F.col("reason").isNull())
     closing.land(valid.select(F.col("msg_id").alias(seq), "publish_ts", *TRADE_COLUMNS), root, batch_id)
     runtime.write_once(
