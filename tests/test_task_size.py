@@ -45,6 +45,7 @@ JOBS = [
     ingest.quarantine_invalid_messages,
     jobs.stream_quarantine_messages,
     reconcile.stream_reconcile_windows,
+    reconcile.stream_rejected_to_table,
 ]
 
 
