@@ -46,6 +46,7 @@ JOBS = [
     jobs.stream_quarantine_messages,
     reconcile.stream_reconcile_windows,
     reconcile.stream_rejected_to_table,
+    reconcile.stream_rejection_counts,
 ]
 
 
