@@ -47,6 +47,7 @@ JOBS = [
     reconcile.stream_reconcile_windows,
     reconcile.stream_rejected_to_table,
     reconcile.stream_rejection_counts,
+    reconcile.stream_valid_to_table,
 ]
 
 
