@@ -67,3 +67,14 @@ def test_rows_kept_for_two_outputs_hold_no_text_of_valid_trades(spark, small_tab
     for columns, texts in kept:
         assert not {"value", "_trimmed"} & set(columns)
         assert [r.value_text for r in texts] == [None]
+
+
+def test_restated_days_are_spread_out_after_the_comparison(spark):
+    events = spark.createDataFrame(
+        [event(1, dt.datetime(2026, 3, 5, 1), version=2, at=dt.datetime(2026, 3, 4, 23)), event(2, AT, trade_id="B")], EVENT_SCHEMA
+    )
+    found = compare.restated_days(events, spark.createDataFrame([trade("A", 1, at=dt.datetime(2026, 3, 1))], TRADE_SCHEMA))
+    assert [(str(r.business_date), r.trade_id, r.published_version, r.version) for r in found.collect()] == [("2026-03-04", "A", 1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join FullOuter")
+    assert "Generate explode" not in plan[plan.index("Join FullOuter"):]

@@ -11,7 +11,7 @@ from ..session import ensure_checkpoint_dir, fresh_dir
 from ..sources import messages, tables
 from ..streaming.closing import window_start
 from . import PROCESS_DATE
-from .curation import FIRST_DAY, LAST_DAY, daily_states
+from .curation import FIRST_DAY, LAST_DAY, held_states, state_on
 
 
 def last_window_rows(windows: DataFrame) -> DataFrame:
@@ -52,19 +52,25 @@ def restated_days(events: DataFrame, initial: DataFrame, first_day: str = FIRST_
 
     The published states count an event on the day it was published, the restated ones on the
     day of its ``updated_at``, or on the nearest day of the period. A trade that only the
-    published state holds has null trade columns.
+    published state holds has null trade columns. Each trade's rows are compared by the
+    days they hold, and only trades with a difference are spread over the days.
     """
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     events = events.where(F.to_date("publish_ts").between(first, last))
     own_day = F.least(F.greatest(F.to_date("updated_at"), first), last)
     on_time = events.withColumn("publish_ts", own_day.cast("timestamp"))
     published, restated = (
-        daily_states(e, initial, first_day, last_day).select("state_date", "trade_id", F.struct(*TRADE_COLUMNS[1:]).alias(name))
+        held_states(e, initial, first_day, last_day).groupBy("trade_id").agg(F.collect_list(F.struct("from_date", "to_date", "row")).alias(name))
         for e, name in ((events, "published"), (on_time, "restated"))
     )
-    both = published.join(restated, ["state_date", "trade_id"], "full_outer")
-    return both.where(~F.col("published").eqNullSafe(F.col("restated"))).select(
-        F.col("state_date").alias("business_date"), "trade_id", F.col("published.version").alias("published_version"), "restated.*"
+    both = published.join(restated, "trade_id", "full_outer").where(~F.col("published").eqNullSafe(F.col("restated")))
+    days = both.withColumn("business_date", F.explode(F.sequence(first, last)))
+    for name in ("published", "restated"):
+        held = F.filter(name, lambda h: F.col("business_date").between(h.from_date, h.to_date))
+        days = days.withColumn(name, F.get(held, F.lit(0)).row)
+        days = days.withColumn(name, F.when(F.col(name).isNotNull(), F.struct(*state_on(name, "business_date")[1:])))
+    return days.where(~F.col("published").eqNullSafe(F.col("restated"))).select(
+        "business_date", "trade_id", F.col("published.version").alias("published_version"), "restated.*"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import audit, merge, reconcile as rc, snapshot as snap
@@ -175,13 +175,25 @@ def roll_forward(
 def daily_states(
     events: DataFrame, initial: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
 ) -> DataFrame:
-    """The state after every daily run, all days in one pass: state_date plus the 11 columns.
+    """The state after every daily run, all days in one pass: state_date plus the 11 columns."""
+    held = held_states(events, initial, first_day, last_day)
+    days = held.select("row", F.explode(F.sequence("from_date", "to_date")).alias("state_date"))
+    return days.select("state_date", *state_on("row", "state_date"))
+
+
+def state_on(row: str, day: str) -> list[Column]:
+    """The trade columns of a held ``row`` on one of its days, with the status of that day."""
+    return [rc.expiry_status(F.col(f"{row}.maturity_date"), F.col(day)).alias(c) if c == "status" else F.col(f"{row}.{c}").alias(c) for c in TRADE_COLUMNS]
+
+
+def held_states(events: DataFrame, initial: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    """The rows that trades have after the daily runs: trade_id, row, and from_date and to_date, its days.
 
     The state after day ``D`` is the best of the stored row and the events
     accepted on or before ``D``: accepted versions never decrease, so this is a
     running maximum over days. Each trade's day-by-day maxima come from a
     window over at most one row per day, and every state holds until the next
-    day that changes it; its status is recomputed for each day.
+    day that changes it. A row's own status is not that of its days: see ``state_on``.
     """
     tagged, dec = daily_decisions(events, initial, first_day, last_day)
     rank = ["version", "src", "run_date", "updated_at", "seq"]
@@ -196,19 +208,10 @@ def daily_states(
     held = per_day.select(
         "trade_id",
         F.max("_best").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_state"),
-        F.coalesce(F.col("run_date"), first).alias("_from"),
-        F.coalesce(F.date_sub(F.lead("run_date").over(by_day), 1), last).alias("_to"),
-    ).where(F.col("_from") <= F.col("_to"))
-    days = held.select("_state", F.explode(F.sequence("_from", "_to")).alias("state_date"))
-    return days.select(
-        "state_date",
-        *[
-            rc.expiry_status(F.col("_state.row.maturity_date"), F.col("state_date")).alias(c)
-            if c == "status"
-            else F.col(f"_state.row.{c}").alias(c)
-            for c in TRADE_COLUMNS
-        ],
+        F.coalesce(F.col("run_date"), first).alias("from_date"),
+        F.coalesce(F.date_sub(F.lead("run_date").over(by_day), 1), last).alias("to_date"),
     )
+    return held.where(F.col("from_date") <= F.col("to_date")).select("trade_id", F.col("_state.row").alias("row"), "from_date", "to_date")
 
 
 def book_state_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
