@@ -69,6 +69,16 @@ def test_rows_kept_for_two_outputs_hold_no_text_of_valid_trades(spark, small_tab
         assert [r.value_text for r in texts] == [None]
 
 
+def test_staged_rows_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    rows = [(run, AT, *trade(version=version)) for run, version in ((1, 2), (2, 3), (3, None))]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADE_SCHEMA)
+    spark.createDataFrame(rows, f"run_id long, loaded_at timestamp, {fields}").write.parquet(f"{tmp_path}/staged")
+    latest = merge.latest_staged(spark.read.parquet(f"{tmp_path}/staged"))
+    assert [(r.run_id, r.version) for r in latest.collect()] == [(2, 3)]
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange") if "Exchange" in plan else plan.index("Repartition"):]
+
+
 def test_restated_days_are_spread_out_after_the_comparison(spark):
     events = spark.createDataFrame(
         [event(1, dt.datetime(2026, 3, 5, 1), version=2, at=dt.datetime(2026, 3, 4, 23)), event(2, AT, trade_id="B")], EVENT_SCHEMA

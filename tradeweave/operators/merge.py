@@ -18,14 +18,14 @@ def latest_staged(staging: DataFrame) -> DataFrame:
     """The staged row a merge uses per trade: greatest version (null lowest),
     then latest ``loaded_at``, then greatest ``run_id``.
 
-    A struct ``max`` reduces partially before the shuffle, so a trade staged by
-    every run costs one row per input partition.
+    The rows are dealt out by trade first. A struct ``max`` sorts its input, and so it
+    sorts one of many parts at a time, not all that a task has read.
     """
     row = F.struct(*[F.col(c) for c in TRADE_COLUMNS]).alias("row")
     best = F.max(F.struct("version", "loaded_at", "run_id", row)).alias("_best")
     # The grouping key itself is kept (not its copy inside the struct), so the
     # result stays hash-partitioned by trade_id for the merge join.
-    return staging.groupBy("trade_id").agg(best).select(
+    return staging.repartition("trade_id").groupBy("trade_id").agg(best).select(
         F.col("_best.run_id").alias("run_id"),
         F.col("_best.loaded_at").alias("loaded_at"),
         *[F.col("trade_id") if c == "trade_id" else F.col(f"_best.row.{c}").alias(c) for c in TRADE_COLUMNS],
