@@ -8,7 +8,6 @@ import json
 import pytest
 
 from tradeweave.operators import merge
-from tradeweave.operators.windows import reconcile_windows
 from tradeweave.plans import catch_up, compare, ingest
 from tradeweave.schema import EVENT_SCHEMA, TRADE_SCHEMA
 from tradeweave.sources import files
@@ -88,3 +87,12 @@ def test_restated_days_are_spread_out_after_the_comparison(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join FullOuter")
     assert "Generate explode" not in plan[plan.index("Join FullOuter"):]
+
+
+def test_later_runs_read_the_exported_book_as_typed_trades(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "read_landed_files", lambda *a, **b: pytest.fail("the lines of an export need no numbers"))
+    lines = [(f"landing/events/dt=2026-03-0{d}/hr=00/b.jsonl", 1, json.dumps(SENT | {"trade_id": t, "version": d})) for d, t in ((3, "A"), (4, "B"), (5, "A"))]
+    schema = "file_name string, line_no long, line string"
+    stored = spark.createDataFrame([("landing/snapshot/b.jsonl", 1, json.dumps(SENT | {"trade_id": "C"}))], schema)
+    book = catch_up.catch_up(spark, spark.createDataFrame(lines, schema), stored, f"{tmp_path}/book")
+    assert sorted((r.trade_id, r.version) for r in book.collect()) == [("A", 5), ("B", 4), ("C", 1)]

@@ -45,13 +45,14 @@ def catch_up(
     for today in days:
         export = _exported(spark, f"{root}/{today}")
         if export is None:
-            before = files.read_landed_files(spark, last) if last else stored
+            # An export has one typed row for each trade: its lines need no numbers and no checks.
+            before, book = (None, sinks.read_jsonl(spark, last, TRADE_SCHEMA)) if last else (stored, None)
             outputs = {"rejected_folder": rejected_folder, "quarantine_folder": quarantine_folder}
             named = {name: f"{folder.rstrip('/')}/{today}" for name, folder in outputs.items() if folder}
             todays = events.where(day == F.lit(today).cast("date"))
-            book = run_batch(spark, todays, before, today, run_ts, scope="all", **named)
+            result = run_batch(spark, todays, before, today, run_ts, scope="all", book=book, **named)
             # The export comes last: it marks the run as finished.
-            export = sinks.publish_jsonl(book, f"{root}/{today}")
+            export = sinks.publish_jsonl(result, f"{root}/{today}")
         last = export
     if last is None:
         rows = landing.decoded(stored).where(F.col("reason").isNull())

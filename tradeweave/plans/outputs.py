@@ -120,12 +120,14 @@ def run_batch(
     quarantine_table: str | None = None,
     quarantine_folder: str | None = None,
     scope: str = "touched",
+    book: DataFrame | None = None,
 ) -> DataFrame:
     """Reconcile landed event lines with landed stored-trade lines.
 
     Both are frames of (file_name, line_no, line). Only the outputs that are
     named get written; the valid trades are returned, with ``scope="all"`` also those
-    that no event touched. Each line is decoded once.
+    that no event touched. Each line is decoded once. A ``book`` of typed trades, one row
+    for each, can take the place of the stored lines.
     Decoded lines, decisions and valid trades are checkpointed to the shared
     folder, so every output reads them from there and a lost executor repeats
     only its own tasks.
@@ -138,7 +140,10 @@ def run_batch(
     decoded = landing.decoded(lines).select("src", "file_name", "line_no", "line", "reason", *TRADE_COLUMNS).checkpoint()
     trades = decoded.where(F.col("reason").isNull()).withColumn("arrival", F.struct("file_name", "line_no"))
     last = F.max(F.struct("arrival", *TRADE_COLUMNS)).alias("last")
-    latest = trades.where("src = 0").groupBy("trade_id").agg(last).select("last.*")
+    if book is None:
+        latest = trades.where("src = 0").groupBy("trade_id").agg(last).select("last.*")
+    else:
+        latest = book.withColumn("arrival", F.lit(None).cast(trades.schema["arrival"].dataType))
     seeds = rc.tag_stored(latest, F.col("arrival"))
     tagged = rc.tag_events(trades.where("src = 1"), F.col("arrival")).unionByName(seeds)
 
