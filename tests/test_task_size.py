@@ -47,6 +47,7 @@ JOBS = [
     reconcile.stream_rejected_to_table,
     reconcile.stream_rejection_counts,
     reconcile.stream_valid_to_table,
+    broker.stream_broker_log_to_book,
 ]
 
 

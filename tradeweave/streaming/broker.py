@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import trade_json
 from ..plans import PROCESS_DATE, RUN_TIMESTAMP
 from ..schema import AUDIT_SCHEMA, TRADE_COLUMNS
 from ..session import fresh_dir, fresh_table_name
@@ -100,9 +101,10 @@ def broker_to_book(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         before = runtime.attempt(spark, runtime.batch_folder(f"{root}/progress", batch_id - 1))
         progress = spark.read.schema(PROGRESS_SCHEMA).parquet(before) if before else spark.createDataFrame([], PROGRESS_SCHEMA)
-        decoded = messages.decoded(new_records(batch, root, progress)).persist()
-        valid = decoded.where(F.col("reason").isNull())
-        closing.land(valid.select(*RECORD, "publish_ts", *TRADE_COLUMNS), root, batch_id)
+        columns = [*RECORD, "publish_ts", *TRADE_COLUMNS]
+        records = messages.decoded(new_records(batch, root, progress))
+        decoded = trade_json.for_outputs(records, columns, DEAD_LETTER_SCHEMA.fieldNames()).persist()
+        closing.land(decoded.where(F.col("reason").isNull()).select(*columns), root, batch_id)
         dead = decoded.where(F.col("reason").isNotNull()).select(*DEAD_LETTER_SCHEMA.fieldNames())
         runtime.write_once(dead, runtime.batch_folder(f"{root}/dead_letter", batch_id))
         runtime.write_once(decoded.select(*RECORD).sortWithinPartitions(*RECORD), runtime.batch_folder(f"{root}/records", batch_id))
