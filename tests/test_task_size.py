@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeweave.operators import merge
 from tradeweave.plans import catch_up, compare, ingest
@@ -22,6 +23,10 @@ def trade(trade_id="A", version=1, maturity=dt.date(2026, 9, 1), at=AT):
     return (trade_id, "FX", "C", "BOND", 5, 1.5, version, dt.date(2026, 3, 1), maturity, at, "VALID")
 
 
+def fields():
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADE_SCHEMA)
+
+
 def event(seq, published, **changes):
     values = dict(zip(TRADE_SCHEMA.fieldNames(), trade(**changes))) | {"ingest_seq": seq, "publish_ts": published}
     return tuple(values[c] for c in EVENT_SCHEMA.fieldNames())
@@ -69,10 +74,48 @@ def test_rows_kept_for_two_outputs_hold_no_text_of_valid_trades(spark, small_tab
         assert [r.value_text for r in texts] == [None]
 
 
+DEALT_OUT = [
+    ingest.quarantine_invalid_messages,
+]
+
+
+@pytest.fixture
+def many_splits(spark):
+    """Files are cut into splits of 1 KB."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("job", DEALT_OUT, ids=lambda job: job.__name__)
+def test_messages_of_one_row_group_are_decoded_by_many_tasks(spark, tmp_path, monkeypatch, many_splits, job):
+    sent = [(i, AT, f"T{i}", json.dumps(SENT | {"trade_id": f"T{i}"}).encode()) for i in range(1000)]
+    messages = spark.createDataFrame(sent, "msg_id long, publish_ts timestamp, key string, value binary")
+    messages.coalesce(1).write.parquet(f"{tmp_path}/trade_messages.parquet")
+    spark.createDataFrame([(1, *trade())], f"snap_seq long, {fields()}").write.parquet(f"{tmp_path}/trade_snapshot.parquet")
+    scan = spark.read.parquet(f"{tmp_path}/trade_messages.parquet")
+    assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert scan.select(F.spark_partition_id()).distinct().count() == 1
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+
+    def keep(self, *level):
+        if "value_text" in self.columns:
+            kept.append([r["count"] for r in self.groupBy(F.spark_partition_id()).count().collect()])
+        return persist(self, *level)
+
+    monkeypatch.setattr(frame, "persist", keep)
+    job(spark, str(tmp_path)).collect()
+    assert kept
+    for rows in kept:
+        assert sum(rows) == 1000
+        assert max(rows) < 500
+
+
 def test_staged_rows_are_dealt_out_before_they_are_sorted(spark, tmp_path):
     rows = [(run, AT, *trade(version=version)) for run, version in ((1, 2), (2, 3), (3, None))]
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADE_SCHEMA)
-    spark.createDataFrame(rows, f"run_id long, loaded_at timestamp, {fields}").write.parquet(f"{tmp_path}/staged")
+    spark.createDataFrame(rows, f"run_id long, loaded_at timestamp, {fields()}").write.parquet(f"{tmp_path}/staged")
     latest = merge.latest_staged(spark.read.parquet(f"{tmp_path}/staged"))
     assert [(r.run_id, r.version) for r in latest.collect()] == [(2, 3)]
     plan = latest._jdf.queryExecution().sparkPlan().toString()

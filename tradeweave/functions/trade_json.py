@@ -143,17 +143,21 @@ def _typed_columns(timestamp: Callable[[Column], Column]) -> dict[str, Column]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than there are cores before
-    the per-row decode; an input already split that widely is left as it is."""
+    """Deal the rows out evenly before the per-row decode, over every core at least.
+
+    The partitions of a file scan say little about its rows: a Parquet row group is read
+    whole by one task, however many splits the file has. Rows are dealt out by their
+    content, so a retried task deals them alike and only exact copies stay together.
+    """
     if df.isStreaming:
         return df
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
+        parts = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input's partitioning.
         return df
-    return df if partitions >= cores else df.repartition(cores)
+    # A message's bytes also come as text; without them here they need not be shuffled.
+    return df.repartition(parts, *[name for name, kind in df.dtypes if kind != "binary"])
 
 
 def decode_trades(df: DataFrame, text: Column, timestamp: Callable[[Column], Column] = strict_timestamp) -> DataFrame:
