@@ -146,8 +146,7 @@ def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out evenly before the per-row decode, over every core at least.
 
     The partitions of a file scan say little about its rows: a Parquet row group is read
-    whole by one task, however many splits the file has. Rows are dealt out by their
-    content, so a retried task deals them alike and only exact copies stay together.
+    whole by one task, however many splits the file has.
     """
     if df.isStreaming:
         return df
@@ -156,8 +155,7 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input's partitioning.
         return df
-    # A message's bytes also come as text; without them here they need not be shuffled.
-    return df.repartition(parts, *[name for name, kind in df.dtypes if kind != "binary"])
+    return df.repartition(parts)
 
 
 def decode_trades(df: DataFrame, text: Column, timestamp: Callable[[Column], Column] = strict_timestamp) -> DataFrame:
